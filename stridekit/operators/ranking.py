@@ -32,10 +32,21 @@ def latest_per_key(df: DataFrame, key: list[str], order: list[Column]) -> DataFr
     return top_k_per_group(df, key, order, 1, name="_latest").drop("_latest")
 
 
+def payload_order() -> list[Column]:
+    """Newest fetch first, then the higher page; equal fetches of different content
+    fall back to the higher owner id and sync run id, so the choice is deterministic."""
+    return [F.col("fetched_at").desc_nulls_last(), F.col("page").desc_nulls_last(),
+            F.col("athlete_id").desc_nulls_last(), F.col("sync_job_id").desc_nulls_last()]
+
+
+# The same order in SQL, for the reference queries.
+PAYLOAD_ORDER_SQL = "fetched_at DESC NULLS LAST, page DESC NULLS LAST, athlete_id DESC NULLS LAST, " \
+    "sync_job_id DESC NULLS LAST"
+
+
 def latest_payload(payloads: DataFrame) -> DataFrame:
     """One API payload row per non-NULL id: the latest fetch, then the higher page."""
-    return latest_per_key(payloads.filter(F.col("id").isNotNull()), ["id"],
-                          [F.col("fetched_at").desc_nulls_last(), F.col("page").desc_nulls_last()])
+    return latest_per_key(payloads.filter(F.col("id").isNotNull()), ["id"], payload_order())
 
 
 def global_rank(spark: SparkSession, df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
@@ -51,14 +62,14 @@ def global_rank(spark: SparkSession, df: DataFrame, order: list[Column], name: s
 
     checkpoint_root(spark)
     sorted_ = (df.orderBy(*order)
-               .withColumn("_pid", F.spark_partition_id())
-               .withColumn("_pos", F.monotonically_increasing_id()
+               .withColumn("__rank_pid", F.spark_partition_id())
+               .withColumn("__rank_pos", F.monotonically_increasing_id()
                            - F.shiftleft(F.spark_partition_id().cast("bigint"), PARTITION_SHIFT))
                .checkpoint(eager=True))
-    sizes = sorted_.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = sorted_.groupBy("__rank_pid").agg(F.count(F.lit(1)).alias("__rank_n"))
     offsets = sizes.withColumn(
-        "_off", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
+        "__rank_off", F.coalesce(F.sum("__rank_n").over(Window.orderBy("__rank_pid").rowsBetween(Window.unboundedPreceding, -1)),
                            F.lit(0)))
-    return (sorted_.join(F.broadcast(offsets.select("_pid", "_off")), "_pid")
-            .withColumn(name, (F.col("_off") + F.col("_pos") + 1).cast("bigint"))
-            .drop("_pid", "_pos", "_off"))
+    return (sorted_.join(F.broadcast(offsets.select("__rank_pid", "__rank_off")), "__rank_pid")
+            .withColumn(name, (F.col("__rank_off") + F.col("__rank_pos") + 1).cast("bigint"))
+            .drop("__rank_pid", "__rank_pos", "__rank_off"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridekit.operators import reports
+from stridekit.operators.ranking import PAYLOAD_ORDER_SQL
 from stridekit.operators.selection import filter_activities as select_activities
 from stridekit.operators.selection import rows_for_users as select_rows_for_users
 from stridekit.operators.selection import table_counts as count_tables
@@ -191,8 +192,8 @@ FULL JOIN (SELECT athlete_id, count(*) AS n FROM activities GROUP BY athlete_id)
 
 LATEST_ACTIVITY_DATE_SQL = "SELECT athlete_id, max(activity_date) AS latest FROM activities GROUP BY athlete_id"
 
-_LATEST_PAYLOAD = """(SELECT * FROM api_activity_payloads WHERE id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, page DESC) = 1)"""
+_LATEST_PAYLOAD = f"""(SELECT * FROM api_activity_payloads WHERE id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY {PAYLOAD_ORDER_SQL}) = 1)"""
 
 API_TYPE_DISTRIBUTION_SQL = f"SELECT type, count(*) AS activities FROM {_LATEST_PAYLOAD} GROUP BY type"
 
