@@ -39,73 +39,87 @@ def valid_vectors(df: DataFrame, vec: str) -> DataFrame:
         .withColumn("_dim", F.size(vec))
 
 
-def _tile_kernel(key_names: list[str], k: int, threshold: float):
-    def run(_key, q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({n: pd.Series(dtype="int64") for n in key_names}
-                             | {"query_id": pd.Series(dtype="int64"), "activity_id": pd.Series(dtype="int64"),
-                                "similarity": pd.Series(dtype="float64")})
+def _tile_kernel(group: list[str], k: int, threshold: float):
+    """Pandas function over one slot: every tile in it, one matrix product per tile."""
+    tile_cols = group + ["_dim", "_qb", "_cb"]
+
+    def tile_pairs(tile: pd.DataFrame):
+        q = tile[tile["_role"] == 0]
+        c = tile[tile["_role"] == 1]
         if q.empty or c.empty:
-            return empty
-        qm = np.stack(q["qvec"].to_numpy()).astype(np.float64)
-        cm = np.stack(c["cvec"].to_numpy()).astype(np.float64)
+            return None
+        qm = np.stack(q["_vec"].to_numpy()).astype(np.float64)
+        cm = np.stack(c["_vec"].to_numpy()).astype(np.float64)
         qm /= np.linalg.norm(qm, axis=1, keepdims=True)
         cm /= np.linalg.norm(cm, axis=1, keepdims=True)
         sims = qm @ cm.T
-        cids = c["activity_id"].to_numpy()
-        qids = q["query_id"].to_numpy()
-        out_q, out_c, out_s = [], [], []
-        for i in range(len(qids)):
-            row = sims[i]
-            hits = np.nonzero(row > threshold)[0]
-            if hits.size == 0:
-                continue
-            if hits.size > k:
-                # k highest similarities, ties broken by the smaller activity id
-                order = np.lexsort((cids[hits], -row[hits]))[:k]
-                hits = hits[order]
-            out_q.append(np.full(hits.size, qids[i]))
-            out_c.append(cids[hits])
-            out_s.append(row[hits])
-        if not out_q:
-            return empty
-        res = pd.DataFrame({"query_id": np.concatenate(out_q), "activity_id": np.concatenate(out_c),
-                            "similarity": np.concatenate(out_s)})
-        for n in key_names:
-            res[n] = q[n].iloc[0]
-        return res[key_names + ["query_id", "activity_id", "similarity"]]
+        cids = c["_id"].to_numpy()
+        qids = q["_id"].to_numpy()
+        rows, cols = np.nonzero(sims > threshold)
+        if rows.size == 0:
+            return None
+        vals = sims[rows, cols]
+        # per query: highest similarity first, ties to the smaller activity id; keep k
+        order = np.lexsort((cids[cols], -vals, rows))
+        rows, cols, vals = rows[order], cols[order], vals[order]
+        first = np.searchsorted(rows, rows, side="left")
+        keep = (np.arange(rows.size) - first) < k
+        res = pd.DataFrame({"query_id": qids[rows[keep]], "activity_id": cids[cols[keep]],
+                            "similarity": vals[keep]})
+        for n in group:
+            res[n] = tile[n].iloc[0]
+        return res
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        parts = [r for _, t in pdf.groupby(tile_cols, sort=False, dropna=False) if (r := tile_pairs(t)) is not None]
+        cols = group + ["query_id", "activity_id", "similarity"]
+        if not parts:
+            return pd.DataFrame({c: pd.Series(dtype="float64" if c == "similarity" else "int64") for c in cols})
+        return pd.concat(parts, ignore_index=True)[cols]
     return run
 
 
 def top_similar(queries: DataFrame, candidates: DataFrame, group: list[str], k: int, threshold: float,
-                block: int = 512) -> DataFrame:
+                block: int = 512, rows_per_slot: int = 20_000) -> DataFrame:
     """Per query, the k candidates of the same group with the highest cosine strictly above ``threshold``.
 
     ``queries`` has (group..., query_id, qvec); ``candidates`` has
     (group..., activity_id, cvec).  Vectors of different lengths, zero or
     NULL vectors never match.  Ties go to the smaller activity id.
-    Returns (group..., query_id, activity_id, similarity).
+    Returns (group..., query_id, activity_id, similarity, rank).
+
+    Each group is cut into ``nb`` hashed blocks (nb = ceil(size / block)),
+    and every query block meets every candidate block of its group in a
+    tile.  Tiles are hashed into slots of about ``rows_per_slot`` rows, and
+    one pandas call handles a slot, so small groups do not cost a Python
+    call each and a big group spreads over many slots.
     """
     q = valid_vectors(fresh(queries), "qvec")
     c = valid_vectors(fresh(candidates), "cvec")
     keys = group + ["_dim"]
     sizes = (q.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nq"))
              .join(c.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nc")), keys, "inner")
-             .select(*keys, F.greatest(F.ceil(F.greatest("_nq", "_nc") / F.lit(block)), F.lit(1))
-                     .cast("int").alias("_nb")))
+             .withColumn("_nb", F.greatest(F.ceil(F.greatest("_nq", "_nc") / F.lit(block)), F.lit(1)).cast("int")))
+    replicated = sizes.agg(F.sum(F.col("_nb") * (F.col("_nq") + F.col("_nc")))).first()[0] or 0
+    default = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = max(default, int(replicated // rows_per_slot) + 1)
+    sizes = sizes.select(*keys, "_nb")
+    every_block = F.explode(F.sequence(F.lit(0), F.col("_nb") - 1))
     qb = (q.join(sizes, keys).withColumn("_qb", F.pmod(F.xxhash64("query_id"), F.col("_nb")).cast("int"))
-          .withColumn("_cb", F.explode(F.sequence(F.lit(0), F.col("_nb") - 1))).drop("_nb"))
+          .withColumn("_cb", every_block)
+          .select(*keys, "_qb", "_cb", F.lit(0).alias("_role"), F.col("query_id").alias("_id"),
+                  F.col("qvec").alias("_vec")))
     cb = (c.join(sizes, keys).withColumn("_cb", F.pmod(F.xxhash64("activity_id"), F.col("_nb")).cast("int"))
-          .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.col("_nb") - 1))).drop("_nb"))
+          .withColumn("_qb", every_block)
+          .select(*keys, "_qb", "_cb", F.lit(1).alias("_role"), F.col("activity_id").alias("_id"),
+                  F.col("cvec").alias("_vec")))
     tile = keys + ["_qb", "_cb"]
-    key_names = [n for n in group] + ["_dim"]
+    both = qb.unionByName(cb).withColumn("_slot", F.pmod(F.xxhash64(*tile), F.lit(slots)))
     schema_fields = [f for f in q.schema.fields if f.name in group]
-    out_schema = StructType(schema_fields + StructType.fromDDL("_dim int, " + PAIR_FIELDS).fields)
-    pairs = (qb.select(*tile, "query_id", "qvec").groupBy(*tile)
-             .cogroup(cb.select(*tile, "activity_id", "cvec").groupBy(*tile))
-             .applyInPandas(_tile_kernel(key_names, k, threshold), out_schema))
-    best = top_k_per_group(pairs, ["query_id"] + group,
+    out_schema = StructType(schema_fields + StructType.fromDDL(PAIR_FIELDS).fields)
+    pairs = both.groupBy("_slot").applyInPandas(_tile_kernel(group, k, threshold), out_schema)
+    return top_k_per_group(pairs, ["query_id"] + group,
                            [F.col("similarity").desc(), F.col("activity_id").asc()], k)
-    return best.drop("_dim")
 
 
 def lsh_buckets(df: DataFrame, vec: str, tables: int, bits: int, seed: int = 17) -> DataFrame:
@@ -135,12 +149,12 @@ def lsh_buckets(df: DataFrame, vec: str, tables: int, bits: int, seed: int = 17)
 
 
 def approx_top_similar(queries: DataFrame, candidates: DataFrame, k: int, threshold: float,
-                       tables: int = 160, bits: int = 12, block: int = 512) -> DataFrame:
+                       tables: int = 48, bits: int = 10, block: int = 512) -> DataFrame:
     """Near top-k by cosine over all candidates (any group), via LSH buckets and exact tiles."""
     q = lsh_buckets(valid_vectors(queries, "qvec").drop("_dim"), "qvec", tables, bits)
     c = lsh_buckets(valid_vectors(candidates, "cvec").drop("_dim"), "cvec", tables, bits)
     pairs = top_similar(q, c, ["_band", "_bucket"], k, threshold, block)
-    unique = pairs.groupBy("query_id", "activity_id").agg(F.max("similarity").alias("similarity"))
+    unique = pairs.drop("rank").groupBy("query_id", "activity_id").agg(F.max("similarity").alias("similarity"))
     return top_k_per_group(unique, ["query_id"], [F.col("similarity").desc(), F.col("activity_id").asc()], k) \
         .drop("rank")
 

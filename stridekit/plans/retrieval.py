@@ -34,7 +34,7 @@ def match_activities(spark: SparkSession, root: str, threshold: float = THRESHOL
 
 
 def match_activities_approx(spark: SparkSession, root: str, threshold: float = THRESHOLD, k: int = TOP_K,
-                            tables: int = 160, bits: int = 12) -> DataFrame:
+                            tables: int = 48, bits: int = 10) -> DataFrame:
     """Per embedding, near top-k activities of any athlete above the threshold (exact similarities)."""
     emb = read_table(spark, root, "activity_embeddings")
     queries = emb.select(F.col("activity_id").alias("query_id"), F.col("embedding").alias("qvec"))
