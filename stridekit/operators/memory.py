@@ -67,7 +67,10 @@ def kc_size(doc: Column) -> Column:
 
 def current_memory(profiles: DataFrame) -> DataFrame:
     """One memory document per athlete: with several rows, the one with most key conversations."""
-    scored = profiles.withColumn("_kc", kc_size(F.col("core_memory")))
+    parsed = F.try_parse_json(F.col("core_memory"))
+    is_object = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
+    usable = profiles.withColumn("core_memory", F.when(is_object, F.col("core_memory")).otherwise(F.lit("{}")))
+    scored = usable.withColumn("_kc", kc_size(F.col("core_memory")))
     return latest_per_key(scored, ["athlete_id"], [F.col("_kc").desc(), F.col("core_memory").asc_nulls_last()]) \
         .drop("_kc")
 

@@ -166,3 +166,89 @@ def cosine(a: Column, b: Column) -> Column:
     na = F.sqrt(F.aggregate(a, F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double")))
     nb = F.sqrt(F.aggregate(b, F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double")))
     return F.when((F.size(a) == F.size(b)) & (na > 0) & (nb > 0), dot / (na * nb))
+
+
+def embed_texts(rows: DataFrame, embedder, text: str = "text") -> DataFrame:
+    """Add ``embedding`` (array<float>) and ``error`` per row by calling ``embedder`` on Arrow batches.
+
+    ``embedder`` maps a list of texts to a list of vectors.  A failing batch
+    is retried row by row, so one bad text only fails its own row.
+    """
+    out = StructType(rows.schema.fields + StructType.fromDDL("embedding array<float>, error string").fields)
+
+    def call(batches):
+        for pdf in batches:
+            texts = pdf[text].fillna("").tolist()
+            try:
+                vecs, errs = [list(map(float, v)) for v in embedder(texts)], [None] * len(texts)
+                if len(vecs) != len(texts):
+                    raise ValueError("embedder returned a different number of vectors")
+            except Exception:  # retry one text at a time so only failing rows fail
+                vecs, errs = [], []
+                for t in texts:
+                    try:
+                        vecs.append([float(x) for x in embedder([t])[0]])
+                        errs.append(None)
+                    except Exception as exc:  # the row fails, the rest go on
+                        vecs.append(None)
+                        errs.append(f"{type(exc).__name__}: {exc}")
+            res = pdf.copy()
+            res["embedding"] = pd.Series(vecs, dtype="object")
+            res["error"] = pd.Series(errs, dtype="object")
+            yield res
+    return rows.mapInPandas(call, out)
+
+
+def embed_activities(activities: DataFrame, embeddings: DataFrame, embedder, mode: str = "missing",
+                     ids=None, as_of=None) -> tuple[DataFrame, DataFrame]:
+    """(next embeddings table, failed rows) after embedding all, chosen or not-yet-embedded activities.
+
+    The embedded text is the labelled activity text; successful rows are
+    upserted by activity id with the text as ``summary``.
+    """
+    from stridekit.operators.merge import upsert
+    from stridekit.operators.text import embedding_text_expr
+
+    if mode == "missing":
+        todo = activities.join(embeddings.select(F.col("activity_id").alias("id")), "id", "left_anti")
+    elif mode == "chosen":
+        todo = activities.filter(F.col("id").isin(list(ids or [])))
+    elif mode == "all":
+        todo = activities
+    else:
+        raise ValueError(f"unknown mode {mode!r}")
+    texts = todo.select(F.col("id").alias("activity_id"), embedding_text_expr().alias("text"))
+    done = embed_texts(texts, embedder)
+    ok = done.filter(F.col("error").isNull()).select("activity_id", F.col("text").alias("summary"), "embedding")
+    failed = done.filter(F.col("error").isNotNull()).select("activity_id", "error")
+    return upsert(embeddings, ok, ["activity_id"], as_of), failed
+
+
+def relevant_activities(questions: DataFrame, embeddings: DataFrame, activities: DataFrame, k: int = 5,
+                        temporal_k: int = 10, temporal_threshold: float = 0.5,
+                        threshold: float = 0.6) -> DataFrame:
+    """Per question, the relevant activities of its athlete.
+
+    ``questions`` has (id, athlete_id, temporal, qvec).  A temporal question
+    takes the newest k of its ``temporal_k`` most similar activities above
+    ``temporal_threshold``; any other question takes its k most similar
+    above ``threshold``.  Both come from one similarity search at the
+    looser setting.  Returns (question_id, rank, similarity) plus the
+    activity row.
+    """
+    owned = embeddings.join(activities.select(F.col("id").alias("activity_id"), "athlete_id"), "activity_id")
+    cands = owned.select("athlete_id", "activity_id", F.col("embedding").alias("cvec"))
+    qs = questions.select("athlete_id", F.col("id").alias("query_id"), "qvec")
+    hits = top_similar(qs, cands, ["athlete_id"], max(k, temporal_k), min(threshold, temporal_threshold))
+    flags = questions.select(F.col("id").alias("query_id"), "temporal")
+    acts = fresh(activities)
+    j = hits.drop("rank").join(flags, "query_id").join(acts.drop("athlete_id").withColumnRenamed("id", "activity_id"),
+                                                       "activity_id")
+    temporal = top_k_per_group(
+        j.filter(F.col("temporal") & (F.col("similarity") > temporal_threshold)),
+        ["query_id"], [F.col("activity_date").desc(), F.col("activity_id").desc()], k)
+    plain = top_k_per_group(
+        j.filter(~F.col("temporal") & (F.col("similarity") > threshold)),
+        ["query_id"], [F.col("similarity").desc(), F.col("activity_id").asc()], k)
+    return temporal.unionByName(plain).withColumnRenamed("query_id", "question_id") \
+        .withColumnRenamed("activity_id", "id")

@@ -158,3 +158,20 @@ def api_activity_schema(with_landing: bool = True) -> StructType:
     """Schema of landed API activity rows (optionally without landing metadata)."""
     ddl = (API_LANDING_DDL + ", " + API_ACTIVITY_DDL) if with_landing else API_ACTIVITY_DDL
     return StructType.fromDDL(ddl)
+
+
+def column_names(name: str) -> list[str]:
+    """Column names of a known table, in order, without needing a session."""
+    names, depth, current = [], 0, ""
+    for ch in TABLE_DDL[name] + ",":
+        if ch in "<(":
+            depth += 1
+        elif ch in ">)":
+            depth -= 1
+        if ch == "," and depth == 0:
+            if current.strip():
+                names.append(current.strip().split()[0])
+            current = ""
+        else:
+            current += ch
+    return names
