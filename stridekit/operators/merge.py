@@ -78,7 +78,7 @@ def content_ids(rows: DataFrame, columns: list[str] | None = None, name: str = "
     content = F.to_json(F.struct(*cols))
     groups = (rows.withColumn("_json", content).withColumn("_h", F.xxhash64("_json"))
               .groupBy("_h", "_json").agg(F.count(F.lit(1)).alias("_n"), F.first(F.struct(*rows.columns)).alias("_row")))
-    chunks = groups.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), (F.col("_n") - 1) // chunk)))
+    chunks = groups.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_n") - 1) / chunk).cast("bigint"))))
     spread = chunks.repartition("_h", "_chunk")
     lo = F.col("_chunk") * chunk + 1
     hi = F.least(F.col("_n"), (F.col("_chunk") + 1) * chunk)
