@@ -73,3 +73,15 @@ def global_rank(spark: SparkSession, df: DataFrame, order: list[Column], name: s
     return (sorted_.join(F.broadcast(offsets.select("__rank_pid", "__rank_off")), "__rank_pid")
             .withColumn(name, (F.col("__rank_off") + F.col("__rank_pos") + 1).cast("bigint"))
             .drop("__rank_pid", "__rank_pos", "__rank_off"))
+
+
+def smallest_values(df: DataFrame, group: list[str], col: str, n: int, name: str) -> DataFrame:
+    """Per group, an ascending array of its ``n`` smallest distinct non-NULL values of ``col``.
+
+    Values are deduplicated on (group, value), so a group holding a third
+    of all rows spreads over many tasks; the partial top-n then sends at most
+    ``n`` values per task to the group, and only those are collected.
+    """
+    values = df.select(*group, col).filter(F.col(col).isNotNull()).distinct()
+    top = top_k_per_group(values, group, [F.col(col).asc()], n, name="_pos")
+    return top.groupBy(*group).agg(F.array_sort(F.collect_list(col)).alias(name))

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridekit.operators import ingest, merge, quality
-from stridekit.operators.ranking import PAYLOAD_ORDER_SQL, latest_payload, latest_per_key, payload_order
+from stridekit.operators.ranking import PAYLOAD_ORDER_SQL, latest_payload, latest_per_key, payload_order, \
+    smallest_values
 from stridekit.schemas import schema
 from stridekit.session import new_work_path
 from stridekit.sources.files import read_api_json, read_by_month, read_parquet, write_api_json, write_by_month, \
@@ -165,10 +166,14 @@ def latest_valid(checked: DataFrame) -> DataFrame:
 def run_counts(checked: DataFrame) -> DataFrame:
     """Per sync run: processed and failed rows and up to 100 failed ids."""
     ok = F.size("errors") == 0
-    return checked.groupBy("sync_job_id").agg(
-        F.count_if(ok).alias("processed_activities"),
-        F.count_if(~ok).alias("failed_activities"),
-        F.slice(F.array_sort(F.collect_set(F.when(~ok, F.col("id")))), 1, 100).alias("failed_ids"))
+    counts = checked.groupBy("sync_job_id").agg(F.count_if(ok).alias("processed_activities"),
+                                                F.count_if(~ok).alias("failed_activities"))
+    failed = smallest_values(checked.filter(~ok), ["sync_job_id"], "id", 100, "failed_ids") \
+        .withColumnRenamed("sync_job_id", "_run")
+    # a NULL run id is a group of its own, so join null-safely
+    return counts.join(failed, counts["sync_job_id"].eqNullSafe(failed["_run"]), "left").select(
+        "sync_job_id", "processed_activities", "failed_activities",
+        F.coalesce(F.col("failed_ids"), F.array().cast("array<bigint>")).alias("failed_ids"))
 
 
 def sync_payloads(spark: SparkSession, payloads: DataFrame, activities: DataFrame, gear: DataFrame,

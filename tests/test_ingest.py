@@ -32,3 +32,18 @@ def test_matches_reference_sql(spark, root, duck_sf, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=IDS)
 def test_matches_reference_sql_on_odd_rows(spark, odd_root, duck_odd, job, sql):
     assert_same(job(spark, odd_root), duck_odd, sql)
+
+
+def test_run_counts_bound_failed_ids(spark):
+    from stridekit.plans.ingest import run_counts
+
+    rows = [("big", i % 250, ["bad_start_date"]) for i in range(600)]
+    rows += [("big", 1000 + i, []) for i in range(5)]
+    rows += [("clean", 7, []), ("clean", 7, []), (None, 3, ["heart_rate_range"]), (None, 3, [])]
+    checked = spark.createDataFrame(rows, "sync_job_id string, id bigint, errors array<string>")
+    got = {r.sync_job_id: r for r in run_counts(checked).collect()}
+    assert set(got) == {"big", "clean", None}
+    assert (got["big"].processed_activities, got["big"].failed_activities) == (5, 600)
+    assert got["big"].failed_ids == list(range(100))
+    assert got["clean"].failed_ids == [] and got["clean"].failed_activities == 0
+    assert got[None].failed_ids == [3] and got[None].processed_activities == 1
