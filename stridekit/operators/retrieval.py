@@ -39,48 +39,108 @@ def valid_vectors(df: DataFrame, vec: str) -> DataFrame:
         .withColumn("_dim", F.size(vec))
 
 
-def _tile_kernel(group: list[str], k: int, threshold: float):
-    """Pandas function over one slot: every tile in it, one matrix product per tile."""
+SMALL_TILE = 4096        # tiles with at most this many pairs are scored together, not one by one
+PAIR_CHUNK = 262_144     # pairs gathered per vectorised pass
+
+
+def _unit_rows(vecs) -> np.ndarray:
+    m = np.stack(vecs).astype(np.float64)
+    return m / np.linalg.norm(m, axis=1, keepdims=True)
+
+
+def _keep_top(qrow: np.ndarray, cid: np.ndarray, sim: np.ndarray, k: int) -> np.ndarray:
+    """Positions of the k best pairs of each query row: highest similarity, ties to the smaller id."""
+    order = np.lexsort((cid, -sim, qrow))
+    q_sorted = qrow[order]
+    first = np.searchsorted(q_sorted, q_sorted, side="left")
+    return order[(np.arange(order.size) - first) < k]
+
+
+def _tile_kernel(group: list[str], k: int, threshold: float, small_tile: int = SMALL_TILE):
+    """Pandas function over one slot: the top k pairs per query of every tile in it.
+
+    Large tiles get one matrix product each.  Small tiles (most LSH buckets
+    and most athletes) are scored together: their pairs are enumerated with
+    index arithmetic and their dot products taken in vectorised chunks, so a
+    slot of thousands of tiny tiles costs a few NumPy calls, not one each.
+    """
     tile_cols = group + ["_dim", "_qb", "_cb"]
+    out_cols = group + ["query_id", "activity_id", "similarity"]
 
-    def tile_pairs(tile: pd.DataFrame):
-        q = tile[tile["_role"] == 0]
-        c = tile[tile["_role"] == 1]
-        if q.empty or c.empty:
-            return None
-        qm = np.stack(q["_vec"].to_numpy()).astype(np.float64)
-        cm = np.stack(c["_vec"].to_numpy()).astype(np.float64)
-        qm /= np.linalg.norm(qm, axis=1, keepdims=True)
-        cm /= np.linalg.norm(cm, axis=1, keepdims=True)
-        sims = qm @ cm.T
-        cids = c["_id"].to_numpy()
-        qids = q["_id"].to_numpy()
+    def empty() -> pd.DataFrame:
+        return pd.DataFrame({c: pd.Series(dtype="float64" if c == "similarity" else "int64") for c in out_cols})
+
+    def emit(tile_rows: pd.DataFrame, qids, cids, sims) -> pd.DataFrame:
+        res = tile_rows[group].reset_index(drop=True)
+        res["query_id"] = qids
+        res["activity_id"] = cids
+        res["similarity"] = sims
+        return res
+
+    def big_tile(q: pd.DataFrame, c: pd.DataFrame):
+        sims = _unit_rows(q["_vec"].to_numpy()) @ _unit_rows(c["_vec"].to_numpy()).T
         rows, cols = np.nonzero(sims > threshold)
         if rows.size == 0:
             return None
-        vals = sims[rows, cols]
-        # per query: highest similarity first, ties to the smaller activity id; keep k
-        order = np.lexsort((cids[cols], -vals, rows))
-        rows, cols, vals = rows[order], cols[order], vals[order]
-        first = np.searchsorted(rows, rows, side="left")
-        keep = (np.arange(rows.size) - first) < k
-        res = pd.DataFrame({"query_id": qids[rows[keep]], "activity_id": cids[cols[keep]],
-                            "similarity": vals[keep]})
-        for n in group:
-            res[n] = tile[n].iloc[0]
-        return res
+        cids = c["_id"].to_numpy()
+        keep = _keep_top(rows, cids[cols], sims[rows, cols], k)
+        return emit(q.iloc[rows[keep]], q["_id"].to_numpy()[rows[keep]], cids[cols[keep]], sims[rows[keep], cols[keep]])
+
+    def small_tiles(q: pd.DataFrame, c: pd.DataFrame, q_tile: np.ndarray, c_start: np.ndarray,
+                    c_count: np.ndarray):
+        per_q = c_count[q_tile]
+        total = int(per_q.sum())
+        if total == 0:
+            return None
+        qm = _unit_rows(q["_vec"].to_numpy())
+        cm = _unit_rows(c["_vec"].to_numpy())
+        qi = np.repeat(np.arange(len(q)), per_q)
+        within = np.arange(total) - np.repeat(np.cumsum(per_q) - per_q, per_q)
+        ci = np.repeat(c_start[q_tile], per_q) + within
+        sims = np.empty(total)
+        for lo in range(0, total, PAIR_CHUNK):
+            hi = min(total, lo + PAIR_CHUNK)
+            sims[lo:hi] = np.einsum("ij,ij->i", qm[qi[lo:hi]], cm[ci[lo:hi]])
+        hit = sims > threshold
+        qi, ci, sims = qi[hit], ci[hit], sims[hit]
+        if qi.size == 0:
+            return None
+        cids = c["_id"].to_numpy()
+        keep = _keep_top(qi, cids[ci], sims, k)
+        return emit(q.iloc[qi[keep]], q["_id"].to_numpy()[qi[keep]], cids[ci[keep]], sims[keep])
+
+    def one_length(pdf: pd.DataFrame) -> list[pd.DataFrame]:
+        """The tiles of one vector length in the slot."""
+        pdf = pdf.assign(_tile=pdf.groupby(tile_cols, sort=False, dropna=False).ngroup())
+        q = pdf[pdf["_role"] == 0].sort_values("_tile", kind="stable")
+        c = pdf[pdf["_role"] == 1].sort_values("_tile", kind="stable")
+        n_tiles = int(pdf["_tile"].max()) + 1 if len(pdf) else 0
+        nq = np.bincount(q["_tile"].to_numpy(), minlength=n_tiles)
+        nc = np.bincount(c["_tile"].to_numpy(), minlength=n_tiles)
+        c_start = np.cumsum(nc) - nc
+        small = nq * nc <= small_tile
+        parts = []
+        q_small = q[small[q["_tile"].to_numpy()]]
+        if len(q_small):
+            r = small_tiles(q_small, c, q_small["_tile"].to_numpy(), c_start, nc)
+            if r is not None:
+                parts.append(r)
+        for t in np.nonzero(~small & (nq > 0) & (nc > 0))[0]:
+            r = big_tile(q[q["_tile"] == t], c.iloc[c_start[t]:c_start[t] + nc[t]])
+            if r is not None:
+                parts.append(r)
+        return parts
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        parts = [r for _, t in pdf.groupby(tile_cols, sort=False, dropna=False) if (r := tile_pairs(t)) is not None]
-        cols = group + ["query_id", "activity_id", "similarity"]
+        parts = [p for _, sub in pdf.groupby("_dim", sort=False) for p in one_length(sub)]
         if not parts:
-            return pd.DataFrame({c: pd.Series(dtype="float64" if c == "similarity" else "int64") for c in cols})
-        return pd.concat(parts, ignore_index=True)[cols]
+            return empty()
+        return pd.concat(parts, ignore_index=True)[out_cols]
     return run
 
 
 def top_similar(queries: DataFrame, candidates: DataFrame, group: list[str], k: int, threshold: float,
-                block: int = 512, rows_per_slot: int = 20_000) -> DataFrame:
+                block: int = 512, rows_per_slot: int = 20_000, small_tile: int = SMALL_TILE) -> DataFrame:
     """Per query, the k candidates of the same group with the highest cosine strictly above ``threshold``.
 
     ``queries`` has (group..., query_id, qvec); ``candidates`` has
@@ -117,17 +177,20 @@ def top_similar(queries: DataFrame, candidates: DataFrame, group: list[str], k:
     both = qb.unionByName(cb).withColumn("_slot", F.pmod(F.xxhash64(*tile), F.lit(slots)))
     schema_fields = [f for f in q.schema.fields if f.name in group]
     out_schema = StructType(schema_fields + StructType.fromDDL(PAIR_FIELDS).fields)
-    pairs = both.groupBy("_slot").applyInPandas(_tile_kernel(group, k, threshold), out_schema)
+    pairs = both.groupBy("_slot").applyInPandas(_tile_kernel(group, k, threshold, small_tile), out_schema)
     return top_k_per_group(pairs, ["query_id"] + group,
                            [F.col("similarity").desc(), F.col("activity_id").asc()], k)
 
 
-def lsh_buckets(df: DataFrame, vec: str, tables: int, bits: int, seed: int = 17) -> DataFrame:
-    """One row per (vector, band): the band number and its bucket of ``bits`` hyperplane signs.
+def lsh_buckets(df: DataFrame, vec: str, key: str, tables: int, bits: int, seed: int = 17) -> DataFrame:
+    """One row per (vector, band): ``key``, the band number and its bucket of ``bits`` hyperplane signs.
 
-    Hyperplanes come from a fixed seed, so every task draws the same ones.
+    Only the key leaves the Python pass, never the vector, so the output is
+    a narrow table ``tables`` times the input's row count.  Hyperplanes come
+    from a fixed seed, so every task draws the same ones.
     """
-    schema = StructType(df.schema.fields + StructType.fromDDL("_band int, _bucket bigint").fields)
+    key_field = df.schema[key]
+    schema = StructType([key_field] + StructType.fromDDL("_band int, _bucket bigint").fields)
 
     def sign_bits(batches):
         planes = None
@@ -140,19 +203,33 @@ def lsh_buckets(df: DataFrame, vec: str, tables: int, bits: int, seed: int = 17)
                 planes = np.random.default_rng(seed + mat.shape[1]).standard_normal(
                     (tables * bits, mat.shape[1]))
             signs = (mat @ planes.T > 0).reshape(len(pdf), tables, bits).astype(np.int64)
-            codes = signs @ weights
-            rows = pdf.loc[pdf.index.repeat(tables)].reset_index(drop=True)
-            rows["_band"] = np.tile(np.arange(tables, dtype=np.int32), len(pdf))
-            rows["_bucket"] = codes.reshape(-1)
-            yield rows
-    return df.mapInPandas(sign_bits, schema)
+            yield pd.DataFrame({key: np.repeat(pdf[key].to_numpy(), tables),
+                                "_band": np.tile(np.arange(tables, dtype=np.int32), len(pdf)),
+                                "_bucket": (signs @ weights).reshape(-1)})
+    return df.select(key, vec).mapInPandas(sign_bits, schema)
+
+
+def _bucketed(df: DataFrame, vec: str, tables: int, bits: int) -> DataFrame:
+    """Valid vectors with their LSH bands joined back, computing the hash pass only once.
+
+    Vectors are written once to the checkpoint folder with a row id (so copies
+    stay distinct), their (row id, band, bucket) rows are checkpointed too,
+    and the two are joined for the tile shuffle.
+    """
+    from stridekit.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    rows = valid_vectors(df, vec).drop("_dim").withColumn("_rid", F.monotonically_increasing_id()) \
+        .checkpoint(eager=True)
+    bands = lsh_buckets(rows, vec, "_rid", tables, bits).checkpoint(eager=True)
+    return bands.join(rows, "_rid").drop("_rid")
 
 
 def approx_top_similar(queries: DataFrame, candidates: DataFrame, k: int, threshold: float,
                        tables: int = 48, bits: int = 10, block: int = 512) -> DataFrame:
     """Near top-k by cosine over all candidates (any group), via LSH buckets and exact tiles."""
-    q = lsh_buckets(valid_vectors(queries, "qvec").drop("_dim"), "qvec", tables, bits)
-    c = lsh_buckets(valid_vectors(candidates, "cvec").drop("_dim"), "cvec", tables, bits)
+    q = _bucketed(queries, "qvec", tables, bits)
+    c = _bucketed(candidates, "cvec", tables, bits)
     pairs = top_similar(q, c, ["_band", "_bucket"], k, threshold, block)
     unique = pairs.drop("rank").groupBy("query_id", "activity_id").agg(F.max("similarity").alias("similarity"))
     return top_k_per_group(unique, ["query_id"], [F.col("similarity").desc(), F.col("activity_id").asc()], k) \
@@ -180,14 +257,14 @@ def embed_texts(rows: DataFrame, embedder, text: str = "text") -> DataFrame:
         for pdf in batches:
             texts = pdf[text].fillna("").tolist()
             try:
-                vecs, errs = [list(map(float, v)) for v in embedder(texts)], [None] * len(texts)
+                vecs, errs = [np.asarray(v, dtype=np.float32) for v in embedder(texts)], [None] * len(texts)
                 if len(vecs) != len(texts):
                     raise ValueError("embedder returned a different number of vectors")
             except Exception:  # retry one text at a time so only failing rows fail
                 vecs, errs = [], []
                 for t in texts:
                     try:
-                        vecs.append([float(x) for x in embedder([t])[0]])
+                        vecs.append(np.asarray(embedder([t])[0], dtype=np.float32))
                         errs.append(None)
                     except Exception as exc:  # the row fails, the rest go on
                         vecs.append(None)

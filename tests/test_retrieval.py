@@ -1,5 +1,7 @@
 import math
 
+from pyspark.sql import functions as F
+
 import pytest
 
 from stridekit.plans import retrieval
@@ -52,3 +54,40 @@ def test_approx_recall_and_exact_similarities(spark, data_dir, sf):
         assert math.isclose(s, all_sims[pair], abs_tol=1e-6)
     hit = sum(1 for p in exact if p in found)
     assert hit >= 0.95 * len(exact)
+
+
+@pytest.mark.parametrize("small_tile", [0, 4096])
+def test_top_similar_matches_brute_force(spark, small_tile):
+    import numpy as np
+
+    from stridekit.operators.retrieval import top_similar
+
+    rng = np.random.default_rng(3)
+    base = rng.standard_normal((4, 6))
+    rows = []
+    for i in range(120):
+        group = 1 if i < 80 else 2 + i % 3          # one hot group with two thirds of the rows
+        vec = base[i % 4] + 0.3 * rng.standard_normal(6)
+        rows.append((group, i, [float(x) for x in vec]))
+    rows.append((1, 500, [0.0] * 6))                 # zero vector never matches
+    rows.append((1, 501, None))                      # NULL vector never matches
+    rows.append((1, 502, [1.0, 2.0, 3.0]))           # other length never matches
+    rows.append((1, 503, rows[0][2]))                # exact copy of row 0: ties go to the smaller id
+    df = spark.createDataFrame(rows, "g bigint, id bigint, v array<double>")
+    q = df.select("g", F.col("id").alias("query_id"), F.col("v").alias("qvec"))
+    c = df.select("g", F.col("id").alias("activity_id"), F.col("v").alias("cvec"))
+    got = top_similar(q, c, ["g"], 5, 0.6, block=16, small_tile=small_tile).collect()
+
+    want = []
+    for g, qid, qv in rows:
+        if qv is None or not any(qv):
+            continue
+        scored = []
+        for g2, cid, cv in rows:
+            if g2 != g or cv is None or len(cv) != len(qv) or not any(cv):
+                continue
+            sim = float(np.dot(qv, cv) / (np.linalg.norm(qv) * np.linalg.norm(cv)))
+            if sim > 0.6:
+                scored.append((-sim, cid))
+        want += [(qid, cid, round(-s, 9)) for s, cid in sorted(scored)[:5]]
+    assert sorted((r.query_id, r.activity_id, round(r.similarity, 9)) for r in got) == sorted(want)
