@@ -181,15 +181,19 @@ def memory_prompts(pairs: DataFrame) -> DataFrame:
     return pairs.select("id", "athlete_id", prompt.alias("prompt"))
 
 
-def generate_text(prompts: DataFrame, model: Callable[[list[str]], list[str]], text: str = "prompt") -> DataFrame:
+def generate_text(prompts: DataFrame, model: Callable[[list[str]], list[str]], text: str = "prompt",
+                  partitions: int | None = None) -> DataFrame:
     """Batch generation: one response or one error per prompt row.
 
     The model takes a list of prompts and returns one response each; a
     batch that fails is retried row by row so one bad prompt only fails
-    itself.  Calls run in Arrow batches on the executors; the number of
-    concurrent calls is the number of partitions.
+    itself.  Calls run in Arrow batches on the executors.  Prompts are
+    spread round-robin over ``partitions`` tasks (default
+    ``spark.sql.shuffle.partitions``), which is also the bound on concurrent
+    model calls, so a rate-limited model can be given a small number.
     """
     out = StructType(prompts.schema.fields + StructType.fromDDL("response string, error string").fields)
+    n = partitions or int(prompts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def call(batches):
         for pdf in batches:
@@ -211,7 +215,7 @@ def generate_text(prompts: DataFrame, model: Callable[[list[str]], list[str]], t
             res["response"] = pd.Series(responses, dtype="object")
             res["error"] = pd.Series(errors, dtype="object")
             yield res
-    return prompts.mapInPandas(call, out)
+    return prompts.repartition(n).mapInPandas(call, out)
 
 
 def journal_weeks(as_of, weeks: int = 4, start_day: str = "monday") -> tuple[Column, Column]:

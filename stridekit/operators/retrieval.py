@@ -245,13 +245,18 @@ def cosine(a: Column, b: Column) -> Column:
     return F.when((F.size(a) == F.size(b)) & (na > 0) & (nb > 0), dot / (na * nb))
 
 
-def embed_texts(rows: DataFrame, embedder, text: str = "text") -> DataFrame:
+def embed_texts(rows: DataFrame, embedder, text: str = "text", partitions: int | None = None) -> DataFrame:
     """Add ``embedding`` (array<float>) and ``error`` per row by calling ``embedder`` on Arrow batches.
 
     ``embedder`` maps a list of texts to a list of vectors.  A failing batch
-    is retried row by row, so one bad text only fails its own row.
+    is retried row by row, so one bad text only fails its own row.  Rows are
+    first spread round-robin over ``partitions`` tasks (default
+    ``spark.sql.shuffle.partitions``), which bounds concurrent calls: a model
+    call costs far more per row than the scan that produced the rows, and
+    round-robin keeps repeated texts from piling into one task.
     """
     out = StructType(rows.schema.fields + StructType.fromDDL("embedding array<float>, error string").fields)
+    spread = rows.repartition(partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def call(batches):
         for pdf in batches:
@@ -273,7 +278,7 @@ def embed_texts(rows: DataFrame, embedder, text: str = "text") -> DataFrame:
             res["embedding"] = pd.Series(vecs, dtype="object")
             res["error"] = pd.Series(errs, dtype="object")
             yield res
-    return rows.mapInPandas(call, out)
+    return spread.mapInPandas(call, out)
 
 
 def embed_activities(activities: DataFrame, embeddings: DataFrame, embedder, mode: str = "missing",
