@@ -1,8 +1,8 @@
 """Merges and repairs: each function returns the next state of a table.
 
-Parquet has no MERGE, so an upsert is a full outer join of the table with
-the deduplicated batch, carrying a presence marker per side; callers write
-the result to a new folder and never over the folder they read.
+Parquet has no MERGE, so an upsert is a left outer join of the table with
+the deduplicated batch plus the batch's new keys; callers write the result
+to a new folder and never over the folder they read.
 """
 
 from __future__ import annotations
@@ -31,35 +31,49 @@ def upsert(target: DataFrame, source: DataFrame, keys: list[str], as_of=None) ->
     column and ``created_at``; ``updated_at`` becomes ``as_of`` on every
     touched row.  New rows take NULL for columns the source lacks and
     ``as_of`` for both times.  Unmatched target rows pass unchanged.
+
+    The target is left-outer-joined to the batch, so when the batch is
+    small (a sync, a repair) the optimizer broadcasts it after measuring
+    it and the target is scanned once without a shuffle.  New keys come
+    from the batch minus the target keys it hits, which reads only the
+    target's key columns.  A large batch falls back to sort-merge joins.
     """
     carried = [c for c in source.columns if c not in keys]
+    now = ts(as_of) if as_of is not None else None
     s = source.select(*[F.col(c).alias(f"_s_{c}") for c in source.columns], F.lit(True).alias("_s_in"))
-    t = target.withColumn("_t_in", F.lit(True))
+    t = target.select(*[F.col(c).alias(c) for c in target.columns])
     cond = reduce(lambda a, b: a & b, [t[k] == s[f"_s_{k}"] for k in keys])
-    j = t.join(s, cond, "full_outer")
     in_s = F.coalesce(F.col("_s_in"), F.lit(False))
-    in_t = F.coalesce(F.col("_t_in"), F.lit(False))
-    now = ts(as_of) if as_of is not None else None
-    cols = []
+    kept, added = [], []
     for f in target.schema.fields:
         c = f.name
-        if c in keys:
-            expr = F.coalesce(F.col(f"_s_{c}"), t[c])
-        elif c in carried:
-            expr = F.when(in_s, F.col(f"_s_{c}")).otherwise(t[c])
-        elif c == "created_at" and now is not None:
-            expr = F.when(in_t, t[c]).otherwise(now)
-        elif c == "updated_at" and now is not None:
-            expr = F.when(in_s, now).otherwise(t[c])
+        if c in carried:
+            old = F.when(in_s, F.col(f"_s_{c}")).otherwise(t[c])
+            new = F.col(c)
+        elif c in keys:
+            old, new = t[c], F.col(c)
+        elif c in ("created_at", "updated_at") and now is not None:
+            old = F.when(in_s, now).otherwise(t[c]) if c == "updated_at" else t[c]
+            new = now
         else:
-            expr = t[c]
-        cols.append(expr.cast(f.dataType).alias(c))
-    return j.select(*cols)
+            old, new = t[c], F.lit(None)
+        kept.append(old.cast(f.dataType).alias(c))
+        added.append(new.cast(f.dataType).alias(c))
+    updated = t.join(s, cond, "left_outer").select(*kept)
+    hit = target.select(*keys).join(source.select(*keys), keys, "left_semi")
+    inserted = source.join(hit, keys, "left_anti").select(*added)
+    return updated.unionByName(inserted)
 
 
 def insert_missing(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
-    """Append source rows whose keys are absent; never update."""
-    new = source.join(target.select(*keys), keys, "left_anti")
+    """Append source rows whose keys are absent; never update.
+
+    Only the target's key columns are read: the target keys that the
+    source hits (a semi join the optimizer can serve by broadcasting a
+    small source) are removed from the source.
+    """
+    hit = target.select(*keys).join(source.select(*keys), keys, "left_semi")
+    new = source.join(hit, keys, "left_anti")
     return target.unionByName(new, allowMissingColumns=True)
 
 
