@@ -31,7 +31,7 @@ def import_export(spark: SparkSession, raws: dict[str, DataFrame], tables: dict[
     """Load whole exports; returns (folder per written table, report of rows per table).
 
     ``mode="simple"`` loads only athletes, activity types, activities,
-    reactions and follows, skips reference checks and accepts every follow.
+    reactions and follows, skips foreign-key checks and accepts every follow.
     """
     written: dict[str, str] = {}
     owners = reduce(DataFrame.unionByName, [r.select("athlete_id") for r in raws.values()]).distinct()
