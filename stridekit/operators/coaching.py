@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from stridekit.operators.memory import current_memory
 from stridekit.operators.ranking import top_k_per_group
 from stridekit.operators.text import is_user, summary_text
-from stridekit.operators.training import lifetime_totals, week_over_week, weekly_stats
+from stridekit.operators.training import lifetime_totals, weekly_report, weekly_stats
 
 RECENT_DAYS = 14
 RECENT_K = 20
@@ -245,8 +245,7 @@ def journal_prompts(activities: DataFrame, profiles: DataFrame, weeks: DataFrame
     and the week's activity summaries numbered by date."""
     from stridekit.operators.training import week_start
 
-    stats = weekly_stats(activities)
-    change = week_over_week(activities).select("athlete_id", "week_start", "prev_miles", "change_pct")
+    stats = weekly_report(activities)
     rows = activities.withColumn("week_start", week_start("activity_date")) \
         .select("athlete_id", "week_start", "activity_date", "id", summary_text().alias("text"))
     if weeks is not None:
@@ -259,8 +258,7 @@ def journal_prompts(activities: DataFrame, profiles: DataFrame, weeks: DataFrame
         F.array_sort(F.collect_list(F.struct("n", "text"))),
         lambda e: F.concat(e["n"].cast("string"), F.lit(". "), e["text"])), "\n").alias("lines"))
     prof = profile_fields(profiles).select("athlete_id", "p_goal", "p_level")
-    j = stats.join(lines, ["athlete_id", "week_start"]).join(change, ["athlete_id", "week_start"], "left") \
-        .join(prof, "athlete_id", "left")
+    j = stats.join(lines, ["athlete_id", "week_start"]).join(prof, "athlete_id", "left")
     prompt = F.concat_ws(
         "\n\n",
         F.lit("Write a short weekly training journal entry. Start with 'NARRATIVE:' and end with 'INSIGHTS:' "

@@ -93,26 +93,51 @@ def _previous_week(weekly: DataFrame) -> DataFrame:
         F.col("miles").alias("prev_miles"))
 
 
+WEEK_COLUMNS = ["activities", "miles", "hours", "longest_miles", "gain_feet", "avg_hr", "pace"]
+
+
+def _with_previous(activities: DataFrame, start_day: str, bounds: str, keep_first_weeks: bool) -> DataFrame:
+    """Weekly statistics beside the previous calendar week's count and miles.
+
+    With full weeks the weekly table is built once: each row is emitted as
+    itself and, shifted by seven days, as the next week's previous week,
+    and a second grouping on the (small) weekly rows pairs them.  The
+    activities are scanned once and no window runs over an athlete's
+    history.  Short weeks still compare against full previous weeks, so
+    that case joins two weekly tables.
+    """
+    current = weekly_stats(activities, start_day, bounds)
+    if bounds != "full":
+        how = "left" if keep_first_weeks else "inner"
+        return current.join(_previous_week(weekly_stats(activities, start_day, "full")),
+                            ["athlete_id", "week_start"], how)
+    shift = F.explode(F.array(F.lit(0), F.lit(7))).alias("_shift")
+    both = current.select("*", shift).select(
+        "athlete_id", F.date_add("week_start", F.col("_shift")).alias("week_start"),
+        F.when(F.col("_shift") == 0, F.struct(*WEEK_COLUMNS)).alias("_cur"),
+        F.when(F.col("_shift") == 7, F.struct(F.col("activities").alias("prev_activities"),
+                                              F.col("miles").alias("prev_miles"))).alias("_prev"))
+    paired = both.groupBy("athlete_id", "week_start").agg(
+        F.first("_cur", ignorenulls=True).alias("_cur"), F.first("_prev", ignorenulls=True).alias("_prev"))
+    paired = paired.filter(F.col("_cur").isNotNull() if keep_first_weeks
+                           else F.col("_cur").isNotNull() & F.col("_prev").isNotNull())
+    return paired.select("athlete_id", "week_start", "_cur.*", "_prev.*")
+
+
 def week_over_week(activities: DataFrame, start_day: str = "monday", bounds: str = "full") -> DataFrame:
     """Weeks whose preceding calendar week also has activities, with the change in miles.
 
     The previous week is always a full seven days; ``bounds`` applies to the
-    current week only.  An equi-join on (athlete, week) against the weekly
-    table shifted by seven days replaces a per-athlete window, so the plan
-    has no window over a possibly huge athlete.
+    current week only.
     """
-    current = weekly_stats(activities, start_day, bounds)
-    full = current if bounds == "full" else weekly_stats(activities, start_day, "full")
-    joined = current.join(_previous_week(full), ["athlete_id", "week_start"], "inner")
+    joined = _with_previous(activities, start_day, bounds, keep_first_weeks=False)
     return joined.select("athlete_id", "week_start", "activities", "prev_activities", "miles",
                          "prev_miles", change_pct(F.col("miles"), F.col("prev_miles")).alias("change_pct"))
 
 
 def weekly_report(activities: DataFrame, start_day: str = "monday", bounds: str = "full") -> DataFrame:
     """Weekly statistics with the previous week's count, miles and the percent change."""
-    current = weekly_stats(activities, start_day, bounds)
-    full = current if bounds == "full" else weekly_stats(activities, start_day, "full")
-    joined = current.join(_previous_week(full), ["athlete_id", "week_start"], "left")
+    joined = _with_previous(activities, start_day, bounds, keep_first_weeks=True)
     return joined.select(
         "athlete_id", "week_start", "activities", "miles", "hours", "longest_miles", "gain_feet",
         "avg_hr", "pace", "prev_activities", "prev_miles",
