@@ -1,0 +1,85 @@
+"""Keyed state tables that a micro-batch rewrites bucket by bucket.
+
+A stream's state (the activities table, the applied fetch per id) is a
+Parquet folder partitioned by ``_bucket = pmod(xxhash64(key), n)``.  A
+micro-batch reads and rewrites only the buckets its rows hash to, so its
+cost grows with the batch and the bucket size, not with the whole table.
+
+Each batch first writes its new buckets to a stage folder of its epoch.
+The stage is then copied over the state with dynamic partition overwrite
+(only the staged buckets are replaced) and removed.  ``foreachBatch`` is
+at-least-once: a replayed batch whose stage is complete copies the stage
+again, and one whose stage is incomplete recomputes it from the state,
+which that epoch has not touched yet.  Applying a batch twice changes
+nothing.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+BUCKET = "_bucket"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    """True once a write to ``path`` has finished (its _SUCCESS marker exists)."""
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p.suffix("/_SUCCESS")))
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a stage folder this module wrote."""
+    fs, p = _fs(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
+def bucket_of(key: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def with_bucket(schema: StructType) -> StructType:
+    return StructType([f for f in schema.fields if f.name != BUCKET] + [StructField(BUCKET, IntegerType())])
+
+
+def seed(df: DataFrame, root: str, key: str, buckets: int) -> None:
+    """Write the starting state once, bucketed by ``key``; a finished seed is never rewritten."""
+    if not committed(df.sparkSession, root):
+        df.withColumn(BUCKET, bucket_of(key, buckets)).write.mode("overwrite").partitionBy(BUCKET).parquet(root)
+
+
+def read_buckets(spark: SparkSession, root: str, schema: StructType, which: list[int] | None = None) -> DataFrame:
+    """The state rows of the listed buckets (all when ``which`` is None), with ``_bucket``.
+
+    The bucket filter is a partition filter, so other buckets are never listed or read.
+    """
+    df = spark.read.schema(with_bucket(schema)).parquet(root)
+    return df if which is None else df.filter(F.col(BUCKET).isin(which))
+
+
+def touched_buckets(df: DataFrame) -> list[int]:
+    """The distinct buckets of a batch: at most the bucket count, so a bounded list."""
+    return sorted(r[0] for r in df.select(BUCKET).distinct().collect())
+
+
+def stage(df: DataFrame, path: str) -> None:
+    """Write the new content of the touched buckets to the epoch's stage folder."""
+    df.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+
+
+def commit(spark: SparkSession, staged: str, root: str, schema: StructType) -> None:
+    """Replace the staged buckets of ``root`` with the stage; other buckets stay as they are.
+
+    ``root`` must have been seeded: a dynamic overwrite leaves the folder's
+    _SUCCESS marker as it was, and never creates one.
+    """
+    (spark.read.schema(with_bucket(schema)).parquet(staged)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(root))

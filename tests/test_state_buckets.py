@@ -1,0 +1,64 @@
+import os
+import tempfile
+
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+from stridekit.streaming import buckets
+
+SCHEMA = StructType([StructField("id", LongType()), StructField("v", StringType())])
+N = 8
+
+
+def _files_by_bucket(root):
+    out = {}
+    for name in os.listdir(root):
+        if name.startswith(f"{buckets.BUCKET}="):
+            part = os.path.join(root, name)
+            out[int(name.split("=")[1])] = sorted(f for f in os.listdir(part) if f.endswith(".parquet"))
+    return out
+
+
+def _state(spark, root):
+    return sorted(((r.id, r.v) for r in buckets.read_buckets(spark, root, SCHEMA).collect()), key=repr)
+
+
+def test_commit_replaces_only_staged_buckets(spark):
+    work = tempfile.mkdtemp(prefix="state-", dir=spark.conf.get("spark.checkpoint.dir", None))
+    root, staged = f"{work}/state", f"{work}/stage"
+    start = spark.createDataFrame([(i, "old") for i in range(200)] + [(None, "no key")], SCHEMA)
+    buckets.seed(start, root, "id", N)
+    before = _files_by_bucket(root)
+    change = spark.createDataFrame([(7, "new"), (1000, "added")], SCHEMA) \
+        .withColumn(buckets.BUCKET, buckets.bucket_of("id", N))
+    which = buckets.touched_buckets(change)
+    current = buckets.read_buckets(spark, root, SCHEMA, which)
+    merged = current.join(change.select("id"), "id", "left_anti").unionByName(change)
+    buckets.stage(merged, staged)
+    buckets.commit(spark, staged, root, SCHEMA)
+    after = _files_by_bucket(root)
+    for b in range(N):
+        if b not in which:
+            assert after.get(b) == before.get(b)
+    want = sorted([(i, "new" if i == 7 else "old") for i in range(200)] + [(None, "no key"), (1000, "added")],
+                  key=repr)
+    assert _state(spark, root) == want
+
+
+def test_recommit_of_a_finished_stage_changes_nothing(spark):
+    work = tempfile.mkdtemp(prefix="state-", dir=spark.conf.get("spark.checkpoint.dir", None))
+    root, staged = f"{work}/state", f"{work}/stage"
+    buckets.seed(spark.createDataFrame([(i, "a") for i in range(50)], SCHEMA), root, "id", N)
+    change = spark.createDataFrame([(3, "b")], SCHEMA).withColumn(buckets.BUCKET, buckets.bucket_of("id", N))
+    which = buckets.touched_buckets(change)
+    merged = buckets.read_buckets(spark, root, SCHEMA, which).join(change.select("id"), "id", "left_anti") \
+        .unionByName(change)
+    buckets.stage(merged, staged)
+    assert buckets.committed(spark, staged)
+    buckets.commit(spark, staged, root, SCHEMA)
+    once = _state(spark, root)
+    buckets.commit(spark, staged, root, SCHEMA)
+    assert _state(spark, root) == once
+    assert (3, "b") in once and len(once) == 50
+    assert buckets.read_buckets(spark, root, SCHEMA, []).count() == 0
+    assert buckets.read_buckets(spark, root, SCHEMA, which).filter(F.col("id") == 3).count() == 1
