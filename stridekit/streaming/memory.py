@@ -2,8 +2,10 @@
 
 Updates (athlete_id, timestamp, id, update JSON text) arrive as JSON Lines.
 Each micro-batch folds its updates, in (timestamp, id) order per athlete,
-into the profile version of the previous batch and overwrites its own
-version, so a replay gives the same profiles.
+into the profile table.  The profiles are a state table bucketed by
+athlete_id (see ``buckets``): a batch reads and rewrites only the buckets
+its athletes hash to, through a stage folder of its epoch, so a replayed
+batch gives the same profiles.
 """
 
 from __future__ import annotations
@@ -13,33 +15,45 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stridekit.operators.memory import merge_memory
-from stridekit.streaming.versions import latest_version, previous_version, version_path
+from stridekit.streaming.buckets import (BUCKET, bucket_of, commit, committed, read_buckets, remove, seed, stage,
+                                         touched_buckets)
 
 UPDATE_DDL = "athlete_id bigint, timestamp timestamp, id bigint, update string"
+BUCKETS = 64
 
 
 def apply_updates(spark: SparkSession, batch: DataFrame, epoch: int, out_root: str, initial: DataFrame,
-                  as_of) -> None:
-    prev = previous_version(spark, out_root, epoch)
-    profiles = initial if prev is None else spark.read.schema(initial.schema).parquet(version_path(out_root, prev))
-    merged = merge_memory(profiles, batch, as_of, ["timestamp", "id"])
-    untouched = profiles.join(merged.select("athlete_id"), "athlete_id", "left_anti")
-    kept_prefs = profiles.groupBy("athlete_id").agg(F.max("preferences").alias("preferences"))
-    changed = merged.join(kept_prefs, "athlete_id", "left").select(
-        "athlete_id", "core_memory", F.coalesce("preferences", F.lit("{}")).alias("preferences"))
-    untouched.unionByName(changed).write.mode("overwrite").parquet(version_path(out_root, epoch))
+                  as_of, buckets: int = BUCKETS) -> None:
+    """Fold one micro-batch of updates into the touched profile buckets (idempotent for a given epoch)."""
+    table_root, staged = f"{out_root}/profiles", f"{out_root}/stage/epoch={epoch}"
+    seed(initial, table_root, "athlete_id", buckets)
+    if not committed(spark, staged):
+        updates = batch.withColumn(BUCKET, bucket_of("athlete_id", buckets)).persist()
+        profiles = read_buckets(spark, table_root, initial.schema, touched_buckets(updates)).drop(BUCKET)
+        merged = merge_memory(profiles, updates.drop(BUCKET), as_of, ["timestamp", "id"])
+        untouched = profiles.join(merged.select("athlete_id"), "athlete_id", "left_anti")
+        kept_prefs = profiles.groupBy("athlete_id").agg(F.max("preferences").alias("preferences"))
+        changed = merged.join(kept_prefs, "athlete_id", "left").select(
+            "athlete_id", "core_memory", F.coalesce("preferences", F.lit("{}")).alias("preferences"))
+        stage(untouched.unionByName(changed).withColumn(BUCKET, bucket_of("athlete_id", buckets)), staged)
+        updates.unpersist()
+    commit(spark, staged, table_root, initial.schema)
+    remove(spark, staged)
 
 
 def stream_memory(spark: SparkSession, landing: str, out_root: str, checkpoint: str, initial: DataFrame,
-                  as_of, files_per_trigger: int | None = None) -> StreamingQuery:
+                  as_of, files_per_trigger: int | None = None, buckets: int = BUCKETS) -> StreamingQuery:
     reader = spark.readStream.schema(UPDATE_DDL)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return (reader.json(landing).writeStream
-            .foreachBatch(lambda df, epoch: apply_updates(spark, df, epoch, out_root, initial, as_of))
+            .foreachBatch(lambda df, epoch: apply_updates(spark, df, epoch, out_root, initial, as_of, buckets))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def current_profiles(spark: SparkSession, out_root: str, initial: DataFrame) -> DataFrame:
-    v = latest_version(spark, out_root)
-    return initial if v is None else spark.read.schema(initial.schema).parquet(version_path(out_root, v))
+    """The profile table as of the last applied micro-batch."""
+    root = f"{out_root}/profiles"
+    if not committed(spark, root):
+        return initial
+    return read_buckets(spark, root, initial.schema).drop(BUCKET).select(*initial.columns)
