@@ -34,7 +34,11 @@ def import_export(spark: SparkSession, raws: dict[str, DataFrame], tables: dict[
     reactions and follows, skips foreign-key checks and accepts every follow.
     """
     written: dict[str, str] = {}
+    # The owner ids come from every export kind; write them once so the
+    # athlete steps below read one small table instead of re-running all
+    # export plans inside each join.
     owners = reduce(DataFrame.unionByName, [r.select("athlete_id") for r in raws.values()]).distinct()
+    owners = read_parquet(spark, _write(spark, "export_owners", owners))
     profiles = raws.get("profile")
     if profiles is None:
         profiles = spark.createDataFrame([], "athlete_id bigint, source_file string, line_no int, "
@@ -44,6 +48,7 @@ def import_export(spark: SparkSession, raws: dict[str, DataFrame], tables: dict[
                                              "health_consent_date string")
     athletes = merge.insert_missing(tables["athletes"], ingest.normalize_profiles(profiles, owners), ["id"])
     if "follows" in raws:
+        athletes = read_parquet(spark, _write(spark, "athletes_owned", athletes), schema("athletes"))
         athletes = merge.insert_missing(athletes, ingest.stub_athletes(raws["follows"], athletes), ["id"])
     written["athletes"] = _write(spark, "athletes", athletes)
     athletes = read_parquet(spark, written["athletes"], schema("athletes"))
