@@ -66,17 +66,21 @@ class CompressionClassifier:
     def classify(self, text: str | None) -> tuple[str, float]:
         """Language and margin: the share by which the best size is below the second best.
 
-        Sizes are whole bytes, too coarse for a short text, so its endings
-        are measured as well and the sizes added.
+        Sizes are whole bytes, too coarse for a short text or a close call.
+        Then the text is measured again from several places to its end, and
+        the sizes are added.
         """
         words = letters_only(text or "").encode()
         if not words or not self.compressors:
             return UNKNOWN, 0.0
-        parts = [words]
-        if len(words) < SHORT_BYTES:
-            parts += [words[i:] for i in range(1, len(words), max(1, len(words) // 8))]
-        sizes = sorted((sum(len(c.compress(p)) for p in parts), lang) for lang, c in self.compressors)
-        return sizes[0][1], 1.0 - sizes[0][0] / sizes[1][0] if len(sizes) > 1 else 1.0
+        for steps in (0 if len(words) >= SHORT_BYTES else 8, 8, 64):
+            parts = [words, *(words[i:] for i in range(1, len(words), len(words) // steps + 1))] if steps else [words]
+            sizes = sorted((sum(len(c.compress(p)) for p in parts), lang) for lang, c in self.compressors)
+            if len(sizes) == 1:
+                return sizes[0][1], 1.0
+            if sizes[0][0] < sizes[1][0]:
+                break
+        return sizes[0][1], 1.0 - sizes[0][0] / sizes[1][0]
 
 
 def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float = 0.0) -> DataFrame:
