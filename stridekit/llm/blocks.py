@@ -32,6 +32,13 @@ def visits(rows: DataFrame, group: str) -> DataFrame:
     return guests.union(hosts)
 
 
+def slices(batches: Iterable[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that few long texts are unpacked at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """The runs of equal ``key`` in a sorted stream of batches, those of one row left out."""
     held: list[pa.Table] = []

@@ -78,11 +78,13 @@ def deduplicate(docs: DataFrame) -> DataFrame:
 
 def _decide(events: DataFrame, entries: DataFrame, docs: DataFrame) -> DataFrame:
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text")).withColumn("text_sha256", F.sha2("text", 256))
+    entries = stage(entries, "digest-totals")
     hits = entries.filter("group_size > 1").select("text_sha256").distinct()
     compared = (texts.join(hits, "text_sha256", "left_semi").groupBy("text_sha256")
                 .agg((F.min("text") == F.max("text")).alias("same")))
     same = F.when(F.col("same") | F.col("same").isNull(), F.col("doc_id").eqNullSafe(F.col("keep_id")))
-    return (events.join(entries.join(compared, "text_sha256", "left"), ["text_sha256", "n_bytes"])
+    judged = stage(entries.join(compared, "text_sha256", "left"), "digest-entries-compared")
+    return (events.join(judged, ["text_sha256", "n_bytes"])
             .select("doc_id", "keep_id", "group_size",
                     same.otherwise(F.raise_error(F.lit("different texts share a digest"))).alias("kept"),
                     "text_sha256"))

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stridekit.llm.blocks import visits
+from stridekit.llm.blocks import slices, visits
 from stridekit.llm.components import connected_components
 from stridekit.llm.staging import stage
 from stridekit.llm.text_blocks import hash_spans, mix
@@ -98,7 +98,7 @@ def _in_blocks(texts: list[str], most: int) -> Iterator[slice]:
 def text_sets(docs: DataFrame, words: int) -> DataFrame:
     """doc_id, n_shingles, two hashes of the whole set and the signature (null for an empty set)."""
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             texts = batch.column("text").to_pylist()
             for part in _in_blocks(texts, BLOCK_CHARS):
                 shingles, starts = shingle_sets(texts[part], words)
@@ -167,8 +167,8 @@ def postings(classes: DataFrame, counts: np.ndarray) -> DataFrame:
 def families(classes: DataFrame) -> DataFrame:
     """Groups (id, component) of classes that agree with a common neighbour in ``MATCHES`` coordinates."""
     posted = stage(postings(classes, value_counts(classes)), "postings")
-    firsts = (posted.groupBy("key").agg(F.min(F.struct("rep", "short")).alias("first"), F.count(F.lit(1)).alias("n"))
-              .filter("n > 1").select("key", "first"))
+    firsts = stage(posted.groupBy("key").agg(F.min(F.struct("rep", "short")).alias("first"), F.count(F.lit(1)).alias("n"))
+                   .filter("n > 1").select("key", "first"), "first-posted")
     met = posted.join(firsts, "key").filter("rep != first.rep").select(
         "rep", "short", F.col("first.rep").alias("first_rep"), F.col("first.short").alias("first_short")).distinct()
 

@@ -24,6 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stridekit.llm.blocks import slices
 from stridekit.llm.staging import stage
 from stridekit.llm.text_blocks import hash_spans
 
@@ -161,7 +162,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_LE
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(tokenizer_path)
         end = np.array([END_ID], "<u4")
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for doc_ids, texts in _blocks(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
                 for doc_id, ids in zip(doc_ids, tokenizer.encode(texts)):

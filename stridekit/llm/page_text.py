@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stridekit.llm.blocks import slices
 from stridekit.llm.staging import stage
 from stridekit.llm.url_filter import url_host
 
@@ -218,7 +219,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     wrappers = stage(host_wrappers(pages), "wrappers")
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             html, wrapper = batch.column("html").to_pylist(), batch.column("wrapper").to_pylist()
             texts = [main_text(h, w) for h, w in zip(html, wrapper)]
             yield pa.RecordBatch.from_arrays(

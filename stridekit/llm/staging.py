@@ -2,7 +2,8 @@
 
 A staged table is written once and read back.  That cuts the lineage, so a
 lost executor costs a re-read and not a recomputation, and it keeps later
-scans from repeating expensive work.
+scans from repeating expensive work.  A join of two staged tables can also be
+split where a key is frequent, which Spark can't do next to an aggregation.
 """
 
 from __future__ import annotations
