@@ -245,7 +245,9 @@ def _links_of_visitors(words: int, percent: int) -> Callable[[pd.DataFrame], pd.
 
 def confirmed_components(docs: DataFrame, grouped: DataFrame, words: int, percent: int) -> DataFrame:
     """Components (id, component) of the links inside families, all confirmed on whole texts."""
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(grouped.withColumnRenamed("component", "family"), "id")
+    # Always a merge join: its shuffle follows the input, where a broadcast of the ids would stop at some size.
+    texts = docs.select(F.col("doc_id").alias("id"), "text").join(
+        grouped.withColumnRenamed("component", "family").hint("merge"), "id")
     texts = stage(texts, "family-texts")
     cuts = (texts.groupBy("family").agg(F.ceil(F.sum(F.length("text")) / FAMILY_BLOCK_CHARS).alias("blocks"))
             .withColumn("blocks", F.greatest("blocks", F.lit(1))))
