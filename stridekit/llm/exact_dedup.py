@@ -17,8 +17,12 @@ from pyspark.sql import functions as F
 from stridekit.llm.staging import stage
 from stridekit.session import new_work_path
 
-STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk.  Without preallocation, as that takes megabytes for each of many small partitions.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def text_digests(docs: DataFrame) -> DataFrame:
@@ -40,16 +44,18 @@ def fold_stream(spark: SparkSession, events: DataFrame, state_path: str, out_pat
     def store(batch: DataFrame, epoch: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_path}/epoch={epoch}")
 
-    before = spark.conf.get(STATE_PROVIDER, None)
-    spark.conf.set(STATE_PROVIDER, ROCKSDB)
+    before = {k: spark.conf.get(k, None) for k in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         (entries.writeStream.outputMode("update").foreachBatch(store)
          .option("checkpointLocation", state_path).trigger(availableNow=True).start().awaitTermination())
     finally:
-        if before is None:
-            spark.conf.unset(STATE_PROVIDER)
-        else:
-            spark.conf.set(STATE_PROVIDER, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def deduplicate(docs: DataFrame) -> DataFrame:
