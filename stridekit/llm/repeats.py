@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridekit.llm.blocks import sorted_groups
+from stridekit.llm.blocks import slices, sorted_groups
 from stridekit.llm.staging import stage
 from stridekit.llm.text_blocks import hash_spans, mix
 
@@ -165,7 +165,7 @@ def text_stretches(texts: DataFrame) -> DataFrame:
     ``start``, ``strings`` (how many strings start in it) and ``at`` share one number, as :func:`_place` makes it.
     """
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             keys = batch.column("row_key")
             for codes, owners, offsets, begins in segments([t.encode() for t in batch.column("text").to_pylist()]):
                 first, last, at, anchor, content = stretches(codes, begins)
@@ -191,9 +191,9 @@ def repeated_texts(texts: DataFrame) -> DataFrame:
     that is for the index to tell, and ``known`` when it is repeated and also serves the index (one row for all its places).
     """
     every = text_stretches(texts)
-    anchors = (every.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("content").alias("low"),
-                                           F.max("content").alias("high")).filter("n > 1")
-               .select("anchor", (F.col("low") != F.col("high")).alias("mixed")))
+    anchors = stage(every.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("content").alias("low"),
+                                                F.max("content").alias("high")).filter("n > 1")
+                    .select("anchor", (F.col("low") != F.col("high")).alias("mixed")), "anchors")
     found = stage(every.join(anchors, "anchor"), "repeated-anchors")
     mixed = found.filter("mixed")
     contents = stage(mixed.groupBy("anchor", "content").agg(
@@ -241,17 +241,16 @@ def settle(texts: DataFrame, found: DataFrame) -> DataFrame:
         import zstandard
 
         unpack = zstandard.ZstdDecompressor().decompress
-        for batch in batches:
-            if batch.num_rows:
-                packed, pending = batch.column("packed").to_pylist(), batch.column("pending")
-                waits = [bool(p) for p in pending.to_pylist()]
-                marks = [_marks(w) for w in batch.column("whole").to_pylist()]
-                results = _results([b"" if w else unpack(p) for p, w in zip(packed, waits)],
-                                   [[] if w else m for m, w in zip(marks, waits)])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), batch.column("row_key"), *results, batch.column("whole"), pending,
-                     pa.array([p if w else None for p, w in zip(packed, waits)], pa.binary())],
-                    ["doc_id", "row_key", "n_bytes", "n_removed", "n_spans", "kept_sha256", "whole", "pending", "packed"])
+        for batch in slices(batches):
+            packed, pending = batch.column("packed").to_pylist(), batch.column("pending")
+            waits = [bool(p) for p in pending.to_pylist()]
+            marks = [_marks(w) for w in batch.column("whole").to_pylist()]
+            results = _results([b"" if w else unpack(p) for p, w in zip(packed, waits)],
+                               [[] if w else m for m, w in zip(marks, waits)])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("row_key"), *results, batch.column("whole"), pending,
+                 pa.array([p if w else None for p, w in zip(packed, waits)], pa.binary())],
+                ["doc_id", "row_key", "n_bytes", "n_removed", "n_spans", "kept_sha256", "whole", "pending", "packed"])
 
     joined = packed_texts(texts).join(lists, "row_key", "left").select("doc_id", "row_key", "whole", "pending", "packed")
     return joined.mapInArrow(finish, f"doc_id bigint, row_key bigint, {RESULT}, whole array<bigint>, "
@@ -264,7 +263,7 @@ def packed_texts(texts: DataFrame) -> DataFrame:
         import zstandard
 
         compress = zstandard.ZstdCompressor(level=3).compress
-        for batch in batches:
+        for batch in slices(batches):
             packed = pa.array([compress(t.encode()) for t in batch.column("text").to_pylist()], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("row_key"), packed],
                                              ["doc_id", "row_key", "packed"])
@@ -278,7 +277,7 @@ def open_stretches(waiting: DataFrame) -> DataFrame:
         import zstandard
 
         unpack = zstandard.ZstdDecompressor().decompress
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for key, packed, pending in zip(*(batch.column(c).to_pylist() for c in ("row_key", "packed", "pending"))):
                 text = unpack(packed)
@@ -411,13 +410,12 @@ def remove_repeats(docs: DataFrame, anchor_bytes: int = ANCHOR_BYTES) -> DataFra
         import zstandard
 
         unpack = zstandard.ZstdDecompressor().decompress
-        for batch in batches:
-            if batch.num_rows:
-                lists = zip(batch.column("whole").to_pylist(), batch.column("more").to_pylist())
-                results = _results([unpack(p) for p in batch.column("packed").to_pylist()],
-                                   [_marks(a) + _marks(b) for a, b in lists])
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *results],
-                                                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+        for batch in slices(batches):
+            lists = zip(batch.column("whole").to_pylist(), batch.column("more").to_pylist())
+            results = _results([unpack(p) for p in batch.column("packed").to_pylist()],
+                               [_marks(a) + _marks(b) for a, b in lists])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *results],
+                                             ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
     late = (waiting.select("doc_id", "row_key", "whole", "packed").join(marks, "row_key", "left")
             .select("doc_id", "whole", "more", "packed").mapInArrow(finish, f"doc_id bigint, {RESULT}"))
