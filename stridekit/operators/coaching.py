@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -151,16 +151,20 @@ def chat_prompts(questions: DataFrame, log: DataFrame, activities: DataFrame, pr
     ]
     return j.select("id", "athlete_id", F.concat_ws("\n\n", *sections).alias("prompt"),
                     F.size(recent).cast("int").alias("recent"),
-                    (F.size(F.col("rel")) if relevant is not None else F.lit(0)).cast("int").alias("relevant"))
+                    (F.size(F.coalesce(F.col("rel"), F.array())) if relevant is not None else F.lit(0)).cast("int").alias("relevant"))
 
 
 def exchanges(log: DataFrame) -> DataFrame:
-    """User turns paired with the reply stored at the same time in the same thread (if any)."""
-    users = log.filter(is_user()).select("id", "athlete_id", "conversation_id", "timestamp",
-                                          F.col("message").alias("question"), "context_used")
-    replies = log.filter(F.lower("role") == "assistant").groupBy("athlete_id", "conversation_id", "timestamp") \
-        .agg(F.min_by("message", "id").alias("answer"))
-    return users.join(replies, ["athlete_id", "conversation_id", "timestamp"], "left")
+    """User turns paired with the next reply of the same thread (if any); rows without a thread id are one thread.
+
+    Of equal times the question comes first.
+    """
+    is_reply = F.lower("role") == "assistant"
+    later = Window.partitionBy("athlete_id", "conversation_id").orderBy("timestamp", is_reply, "id").rowsBetween(
+        1, Window.unboundedFollowing)
+    answer = F.first(F.when(is_reply, F.col("message")), ignorenulls=True).over(later)
+    return log.withColumn("answer", answer).filter(is_user()).select(
+        "id", "athlete_id", "conversation_id", "timestamp", F.col("message").alias("question"), "context_used", "answer")
 
 
 def memory_prompts(pairs: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from stridekit.functions.parsing import digits_only, export_date, int_prefix, iso_instant, number_prefix, \
     tolerant_bool
 from stridekit.functions.units import present
+from stridekit.schemas import schema
 
 # Activity type names of the remote API and the fixed ids they load as.
 TYPE_IDS = {
@@ -76,12 +77,12 @@ def normalize_export_activities_legacy(raw: DataFrame, km_factor: float = 1000.0
 
     def int_or_null(c: str) -> Column:
         v = num(c)
-        return F.when(present(v), v).cast("int")
+        return F.when(present(v), v).try_cast("int")
 
     return drop_keyless(raw).select(
         "id",
-        elapsed.cast("int").alias("elapsed_time"),
-        F.round(dist, 2).cast("decimal(12,2)").alias("distance"),
+        elapsed.try_cast("int").alias("elapsed_time"),
+        F.round(dist, 2).try_cast("decimal(12,2)").alias("distance"),
         F.coalesce(num("average_speed"), F.lit(0.0)).alias("average_speed"),
         F.coalesce(num("elevation_gain"), F.lit(0.0)).alias("elevation_gain"),
         int_or_null("average_heart_rate").alias("average_heart_rate"),
@@ -97,14 +98,51 @@ def _nonempty(c: str) -> Column:
     return F.when(F.col(c) != "", F.col(c))
 
 
+# Exports give these as percentages or fractions; what the column can't hold stays empty.
+WEATHER_SHARES = {"precipitation_intensity", "precipitation_probability", "cloud_cover"}
+
+
+def export_cells(raw: DataFrame, mapped: set[str]) -> tuple[dict[str, Column], Column]:
+    """The other cells that the activities table has a column for, typed; and whether a number does not fit its column."""
+    cells, lost = {}, F.lit(False)
+    for field in schema("activities").fields:
+        if field.name in mapped or field.name not in raw.columns:
+            continue
+        kind = field.dataType.simpleString()
+        if kind == "string":
+            cells[field.name] = _nonempty(field.name)
+        elif kind == "boolean":
+            cells[field.name] = F.when(F.col(field.name) != "", tolerant_bool(field.name))
+        elif kind == "timestamp":
+            cells[field.name] = export_date(field.name)
+        else:
+            number = number_prefix(field.name)
+            cells[field.name] = number.try_cast(kind)
+            if field.name not in WEATHER_SHARES:
+                lost = lost | (number.isNotNull() & cells[field.name].isNull())
+    return cells, lost
+
+
+EXPORT_MAPPED = {"id", "athlete_id", "name", "activity_date", "start_time", "elapsed_time", "moving_time", "distance",
+                 "max_heart_rate", "average_heart_rate", "has_heartrate", "gear_id"}
+
+
 def normalize_export_activities(raw: DataFrame) -> DataFrame:
     """The current export mapping: typed activity columns of every export row, keyless rows included.
 
     ``id`` is NULL for keyless rows; validation turns that into a 'no_id'
     rejection.  ``activity_type`` keeps the raw type name for the type
-    resolution step.
+    resolution step.  ``out_of_range`` marks rows with a number that its
+    column can't hold.
     """
+    cells, lost = export_cells(raw, EXPORT_MAPPED)
+    distance = number_prefix("distance_1")
+    fitted = F.round(distance, 2).try_cast("decimal(12,2)")
+    start = export_date("start_time") if "start_time" in raw.columns else F.lit(None)
     return raw.select(
+        *[value.alias(name) for name, value in cells.items()],
+        F.coalesce(start, export_date("activity_date")).alias("start_time"),
+        (lost | (distance.isNotNull() & fitted.isNull())).alias("out_of_range"),
         "source_file", "line_no",
         export_id().alias("id"),
         F.col("athlete_id"),
@@ -115,7 +153,7 @@ def normalize_export_activities(raw: DataFrame) -> DataFrame:
         F.coalesce(int_prefix("elapsed_time_1", "int"), int_prefix("elapsed_time", "int"), F.lit(0))
         .alias("elapsed_time"),
         F.coalesce(int_prefix("moving_time", "int"), F.lit(0)).alias("moving_time"),
-        F.round(number_prefix("distance_1"), 2).cast("decimal(12,2)").alias("distance"),
+        fitted.alias("distance"),
         int_prefix("max_heart_rate", "int").alias("max_heart_rate"),
         int_prefix("average_heart_rate", "int").alias("average_heart_rate"),
         ((F.coalesce(F.col("average_heart_rate"), F.lit("")) != "")
@@ -133,7 +171,8 @@ def export_errors() -> Column:
         F.when(F.col("activity_date").isNull(), F.lit("bad_date")),
         F.when((F.col("elapsed_time") < 0) | (F.col("moving_time") < 0), F.lit("negative_time")),
         F.when(F.coalesce(F.col("distance") < 0, F.lit(False)), F.lit("negative_distance")),
-        F.when(hr_bad, F.lit("heart_rate_range"))))
+        F.when(hr_bad, F.lit("heart_rate_range")),
+        F.when(F.col("out_of_range"), F.lit("number_out_of_range"))))
 
 
 def api_start_time() -> Column:
@@ -143,11 +182,11 @@ def api_start_time() -> Column:
 
 def _coord(arr: str, i: int) -> Column:
     v = F.get(F.col(arr), i)
-    return F.when(present(v), v).cast("decimal(10,7)")
+    return F.when(present(v), v).try_cast("decimal(10,7)")
 
 
 def _int_or_null(c: str) -> Column:
-    return F.when(present(c), F.col(c)).cast("int")
+    return F.when(present(c), F.col(c)).try_cast("int")
 
 
 def normalize_api_activities(payloads: DataFrame) -> DataFrame:
@@ -158,20 +197,20 @@ def normalize_api_activities(payloads: DataFrame) -> DataFrame:
     """
     zero = F.lit(0.0)
     return payloads.filter(F.col("id").isNotNull()).select(
-        "id", "athlete_id", "sync_job_id", "page", "fetched_at",
+        "id", "athlete_id", "sync_job_id", "page", "fetched_at", api_out_of_range().alias("out_of_range"),
         type_id("type").alias("activity_type_id"),
         F.coalesce(F.when(F.col("name") != "", F.col("name")), F.lit(UNTITLED)).alias("name"),
         F.col("description"),
         iso_instant("start_date").alias("activity_date"),
         api_start_time().alias("start_time"),
-        F.coalesce(F.col("elapsed_time"), zero).cast("int").alias("elapsed_time"),
-        F.coalesce(F.col("moving_time"), zero).cast("int").alias("moving_time"),
-        F.round(F.coalesce(F.col("distance"), zero), 2).cast("decimal(12,2)").alias("distance"),
-        F.round(F.coalesce(F.col("average_speed"), zero), 3).cast("decimal(6,3)").alias("average_speed"),
-        F.round(F.coalesce(F.col("max_speed"), zero), 3).cast("decimal(6,3)").alias("max_speed"),
-        F.round(F.coalesce(F.col("total_elevation_gain"), zero), 1).cast("decimal(8,1)").alias("elevation_gain"),
-        F.round("elev_high", 1).cast("decimal(8,1)").alias("elevation_high"),
-        F.round("elev_low", 1).cast("decimal(8,1)").alias("elevation_low"),
+        F.coalesce(F.col("elapsed_time"), zero).try_cast("int").alias("elapsed_time"),
+        F.coalesce(F.col("moving_time"), zero).try_cast("int").alias("moving_time"),
+        F.round(F.coalesce(F.col("distance"), zero), 2).try_cast("decimal(12,2)").alias("distance"),
+        F.round(F.coalesce(F.col("average_speed"), zero), 3).try_cast("decimal(6,3)").alias("average_speed"),
+        F.round(F.coalesce(F.col("max_speed"), zero), 3).try_cast("decimal(6,3)").alias("max_speed"),
+        F.round(F.coalesce(F.col("total_elevation_gain"), zero), 1).try_cast("decimal(8,1)").alias("elevation_gain"),
+        F.round("elev_high", 1).try_cast("decimal(8,1)").alias("elevation_high"),
+        F.round("elev_low", 1).try_cast("decimal(8,1)").alias("elevation_low"),
         _int_or_null("average_heartrate").alias("average_heart_rate"),
         _int_or_null("max_heartrate").alias("max_heart_rate"),
         F.coalesce(F.col("has_heartrate"), F.lit(False)).alias("has_heartrate"),
@@ -197,6 +236,22 @@ def normalize_api_activities(payloads: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("filename"))
 
 
+# API numbers and the columns that must hold them.
+API_NUMBERS = {"distance": "distance", "average_speed": "average_speed", "max_speed": "max_speed",
+               "total_elevation_gain": "elevation_gain", "elev_high": "elevation_high", "elev_low": "elevation_low",
+               "elapsed_time": "elapsed_time", "moving_time": "moving_time", "calories": "calories",
+               "average_watts": "average_watts", "max_watts": "max_watts"}
+
+
+def api_out_of_range() -> Column:
+    """True for an API activity with a number that its column can't hold."""
+    types = {f.name: f.dataType.simpleString() for f in schema("activities").fields}
+    lost = F.lit(False)
+    for name, column in API_NUMBERS.items():
+        lost = lost | (F.col(name).isNotNull() & F.col(name).try_cast(types[column]).isNull())
+    return lost
+
+
 def normalize_api_athletes(objects: DataFrame) -> DataFrame:
     """API athlete objects as athlete rows: names renamed, flags defaulted, zero counts as NULL."""
     return objects.filter(F.col("id").isNotNull()).select(
@@ -234,7 +289,7 @@ def normalize_profiles(profiles: DataFrame, owners: DataFrame) -> DataFrame:
         F.when(has, F.col("first_name")).otherwise(F.lit("Imported")).alias("first_name"),
         F.when(has, F.col("last_name")).otherwise(F.lit("Athlete")).alias("last_name"),
         F.when(has, fold_sex("sex")).otherwise(F.lit("O")).alias("sex"),
-        F.col("description"), number_prefix("weight").cast("decimal(5,1)").alias("weight"),
+        F.col("description"), number_prefix("weight").try_cast("decimal(5,1)").alias("weight"),
         "city", "state", "country", F.col("health_consent_status"),
         export_date("health_consent_date").alias("health_consent_date"))
 

@@ -60,6 +60,16 @@ def ensure_profiles(athletes: DataFrame, profiles: DataFrame, as_of) -> DataFram
 TOP_MAP = "map<string,string>"
 
 
+def json_entries(doc) -> Column:
+    """Top-level values of a JSON object by key, each as JSON text (texts quoted, null as ``null``); NULL otherwise."""
+    return F.transform_values(F.from_json(doc, "map<string,variant>"), lambda k, v: F.to_json(v))
+
+
+def json_elements(doc) -> Column:
+    """Elements of a JSON array, each as JSON text; NULL otherwise."""
+    return F.transform(F.from_json(doc, "array<variant>"), lambda v: F.to_json(v))
+
+
 def kc_size(doc: Column) -> Column:
     arr = F.from_json(F.get_json_object(doc, f"$.{KEY_CONVERSATIONS}"), "array<string>")
     return F.coalesce(F.size(arr), F.lit(0))
@@ -87,7 +97,7 @@ def merge_memory(profiles: DataFrame, updates: DataFrame, as_of, order: list[str
     """
     seq = F.struct(*[F.col(c) for c in order])
     ups = updates.select("athlete_id", seq.alias("_seq"),
-                         F.from_json(F.col("update"), TOP_MAP).alias("_top")) \
+                         json_entries(F.col("update")).alias("_top")) \
         .filter(F.col("_top").isNotNull() & (F.size("_top") > 0))
     entries = ups.select("athlete_id", "_seq", F.explode("_top").alias("section", "data"))
     # Prepended key conversations: the newest twenty per athlete survive in any case.
@@ -97,7 +107,7 @@ def merge_memory(profiles: DataFrame, updates: DataFrame, as_of, order: list[str
         F.transform(F.array_sort(F.collect_list(F.struct("_pos", "data"))), lambda e: e["data"]).alias("_kc_new"))
     # Section updates: object values merge key by key; other values replace the section.
     sec = entries.filter(F.col("section") != KEY_CONVERSATION) \
-        .withColumn("_obj", F.from_json("data", TOP_MAP)) \
+        .withColumn("_obj", json_entries("data")) \
         .withColumn("_is_obj", F.col("data").startswith("{") & F.col("_obj").isNotNull())
     replaces = sec.filter(~F.col("_is_obj")).groupBy("athlete_id", "section").agg(
         F.max_by("data", "_seq").alias("_replace"), F.max("_seq").alias("_replace_seq"))
@@ -110,13 +120,13 @@ def merge_memory(profiles: DataFrame, updates: DataFrame, as_of, order: list[str
         F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("_upd"))
     touched = per_section.join(replaces.select("athlete_id", "section", "_replace"), ["athlete_id", "section"], "full")
     touched_ath = ups.select("athlete_id").distinct()
-    base = current_memory(profiles).select("athlete_id", F.from_json("core_memory", TOP_MAP).alias("_doc"))
+    base = current_memory(profiles).select("athlete_id", json_entries("core_memory").alias("_doc"))
     docs = touched_ath.join(base, "athlete_id", "left") \
         .withColumn("_doc", F.coalesce(F.col("_doc"), F.create_map().cast(TOP_MAP)))
     # Rebuild each touched section from its base (the replacing value or the stored section).
     sections = touched.join(docs.select("athlete_id", "_doc"), "athlete_id", "left").select(
         "athlete_id", "section",
-        F.coalesce(F.from_json(F.coalesce(F.col("_replace"), F.col("_doc")[F.col("section")]), TOP_MAP),
+        F.coalesce(json_entries(F.coalesce(F.col("_replace"), F.col("_doc")[F.col("section")])),
                    F.create_map().cast(TOP_MAP)).alias("_base"),
         F.col("_replace"),
         F.coalesce(F.col("_upd"), F.create_map().cast(TOP_MAP)).alias("_upd"))
@@ -128,23 +138,34 @@ def merge_memory(profiles: DataFrame, updates: DataFrame, as_of, order: list[str
     new_sections = sections.groupBy("athlete_id").agg(
         F.map_from_entries(F.collect_list(F.struct("section", sec_text.alias("text")))).alias("_new"))
     out = docs.join(new_sections, "athlete_id", "left").join(kc_new, "athlete_id", "left")
-    old_kc = F.coalesce(F.from_json(F.col("_doc")[KEY_CONVERSATIONS], "array<string>"), F.array().cast("array<string>"))
+    old_kc = F.coalesce(json_elements(F.col("_doc")[KEY_CONVERSATIONS]), F.array().cast("array<string>"))
     new_kc = F.slice(F.concat(F.coalesce(F.col("_kc_new"), F.array().cast("array<string>")), old_kc),
                      1, MAX_KEY_CONVERSATIONS)
     kc_text = F.concat(F.lit("["), F.array_join(new_kc, ","), F.lit("]"))
     new_map = F.coalesce(F.col("_new"), F.create_map().cast(TOP_MAP))
-    doc = F.map_concat(
+    content = F.map_concat(
         F.map_filter("_doc", lambda k, v: ~(F.array_contains(F.map_keys(new_map), k)
                                             | (k == KEY_CONVERSATIONS) | (k == "updated_at"))),
         new_map,
         F.when(F.col("_kc_new").isNotNull() | F.col("_doc").getItem(KEY_CONVERSATIONS).isNotNull(),
-               F.create_map(F.lit(KEY_CONVERSATIONS), kc_text)).otherwise(F.create_map().cast(TOP_MAP)),
-        F.create_map(F.lit("updated_at"), json_string(iso_text(F.lit(as_of).cast("timestamp")))))
+               F.create_map(F.lit(KEY_CONVERSATIONS), kc_text)).otherwise(F.create_map().cast(TOP_MAP)))
+    in_order = lambda entries: F.to_json(F.array_sort(F.map_entries(entries)))
+    unchanged = in_order(content) == in_order(F.map_filter("_doc", lambda k, v: k != "updated_at"))
+    changed_at = F.create_map(F.lit("updated_at"), json_string(iso_text(F.lit(as_of).cast("timestamp"))))
+    doc = F.when(unchanged, F.col("_doc")).otherwise(F.map_concat(content, changed_at))
     return out.select("athlete_id", json_object(F.map_entries(doc)).alias("core_memory"),
                       F.size(new_kc).alias("kc_count"),
                       F.coalesce(F.col("_kc_new"), F.array().cast("array<string>")).alias("prepended"))
 
 
+def with_merged_memory(profiles: DataFrame, merged: DataFrame) -> DataFrame:
+    """The profile table after a merge: new documents for the merged athletes, with the preferences they had."""
+    had = profiles.groupBy("athlete_id").agg(F.max("preferences").alias("preferences"))
+    updated = merged.select("athlete_id", "core_memory").join(had, "athlete_id", "left").withColumn(
+        "preferences", F.coalesce("preferences", F.lit("{}")))
+    return profiles.join(merged.select("athlete_id"), "athlete_id", "left_anti").unionByName(updated)
+
+
 def thread_id(key: Column) -> Column:
     """A UUID-shaped thread id derived from a key, so a replay generates the same id."""
     h = F.md5(key.cast("string"))

@@ -24,9 +24,11 @@ def ts(value) -> Column:
     return value if isinstance(value, Column) else F.lit(value).cast("timestamp")
 
 
-def upsert(target: DataFrame, source: DataFrame, keys: list[str], as_of=None) -> DataFrame:
+def upsert(target: DataFrame, source: DataFrame, keys: list[str], as_of=None, fill: tuple[str, ...] = ()) -> DataFrame:
     """Insert new keys; on a match overwrite only the columns the source carries, NULLs included.
 
+    In the columns of ``fill`` a NULL of the source leaves the stored value.
+
     ``source`` must hold one row per key.  Matched rows keep every other
     column and ``created_at``; ``updated_at`` becomes ``as_of`` on every
     touched row.  New rows take NULL for columns the source lacks and
@@ -48,7 +50,8 @@ def upsert(target: DataFrame, source: DataFrame, keys: list[str], as_of=None) ->
     for f in target.schema.fields:
         c = f.name
         if c in carried:
-            old = F.when(in_s, F.col(f"_s_{c}")).otherwise(t[c])
+            given = F.coalesce(F.col(f"_s_{c}"), t[c]) if c in fill else F.col(f"_s_{c}")
+            old = F.when(in_s, given).otherwise(t[c])
             new = F.col(c)
         elif c in keys:
             old, new = t[c], F.col(c)
@@ -119,8 +122,8 @@ def backfill_map_data(activities: DataFrame, payloads: DataFrame, as_of) -> tupl
     """
     detail = latest_payload(payloads).select(
         "id", F.lit(True).alias("_d"),
-        F.col("map.polyline").alias("_map_polyline"),
-        F.col("map.summary_polyline").alias("_map_summary_polyline"),
+        F.nullif(F.col("map.polyline"), F.lit("")).alias("_map_polyline"),
+        F.nullif(F.col("map.summary_polyline"), F.lit("")).alias("_map_summary_polyline"),
         _latlng("start_latlng", 0).alias("_start_latitude"), _latlng("start_latlng", 1).alias("_start_longitude"),
         _latlng("end_latlng", 0).alias("_end_latitude"), _latlng("end_latlng", 1).alias("_end_longitude"))
     cand = activities.withColumn("_cand", map_backfill_filter())

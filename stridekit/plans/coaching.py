@@ -154,15 +154,16 @@ def answer_questions_batch(spark: SparkSession, questions: DataFrame, log: DataF
     and fold them into the profiles.  ``questions`` has id, athlete_id,
     conversation_id, timestamp and message.
     """
-    from stridekit.operators.memory import chat_turns, merge_memory
+    from stridekit.operators.memory import chat_turns, merge_memory, with_merged_memory
     from stridekit.operators.retrieval import embed_texts, relevant_activities
     from stridekit.operators.text import detailed_text, is_temporal, parse_memory_updates
 
     relevant = None
     if search:
-        qv = embed_texts(questions.select("id", "athlete_id", F.col("message").alias("text")), embedder) \
+        vectors = embed_texts(questions.select("id", "athlete_id", F.col("message").alias("text")), embedder) \
             .select("id", "athlete_id", F.col("embedding").alias("qvec"),
                     is_temporal("text").alias("temporal"))
+        qv = read_parquet(spark, write_parquet(vectors, new_work_path(spark, "question_vectors")))
         rel = relevant_activities(qv, embeddings, activities)
         relevant = rel.select("question_id", "rank", detailed_text().alias("detailed"))
     prompts = coaching.chat_prompts(questions, log, activities, profiles, relevant)
@@ -182,8 +183,5 @@ def answer_questions_batch(spark: SparkSession, questions: DataFrame, log: DataF
     updates = parse_memory_updates(extracted.select("id", "athlete_id", F.col("response").alias("text"))) \
         .filter(F.col("valid")).join(questions.select("id", "timestamp"), "id")
     merged = merge_memory(profiles, updates, as_of, ["timestamp", "id"])
-    untouched = profiles.join(merged.select("athlete_id"), "athlete_id", "left_anti")
-    new_profiles = untouched.unionByName(merged.select("athlete_id", "core_memory",
-                                                       F.lit("{}").alias("preferences")))
-    profiles_path = write_parquet(new_profiles, new_work_path(spark, "ai_profiles"))
+    profiles_path = write_parquet(with_merged_memory(profiles, merged), new_work_path(spark, "ai_profiles"))
     return {"answers": answers_path, "turns": turns_path, "extracted": extracted_path, "profiles": profiles_path}

@@ -99,6 +99,16 @@ def checked_export_rows(export_rows: DataFrame, types: DataFrame) -> DataFrame:
     return rows.join(ids, "activity_type", "left").withColumn("errors", ingest.export_errors())
 
 
+def _table_columns(rows: DataFrame) -> list[str]:
+    """The columns of ``rows`` that the activities table has."""
+    return [f.name for f in schema("activities").fields if f.name in rows.columns]
+
+
+def _beyond(rows: DataFrame, always: list[str]) -> tuple[str, ...]:
+    """The columns in which a missing value must not clear a stored one."""
+    return tuple(c for c in rows.columns if c not in always)
+
+
 def load_export_activities(spark: SparkSession, export_rows: DataFrame, activities: DataFrame, types: DataFrame,
                            gear: DataFrame, as_of=AS_OF) -> dict[str, str]:
     """Load export activity rows into the activities table; returns the folders it wrote.
@@ -117,10 +127,10 @@ def load_export_activities(spark: SparkSession, export_rows: DataFrame, activiti
     report = write_parquet(quality.load_report(checked), new_work_path(spark, "export_load_report"))
     passing = checked.filter(F.size("errors") == 0)
     batch = latest_per_key(passing, ["id"], [F.col("source_file").desc(), F.col("line_no").desc(),
-                                             F.col("athlete_id").desc()]).select(*EXPORT_LOADED)
+                                             F.col("athlete_id").desc()]).select(*_table_columns(passing))
     gear_new = ingest.derive_gear(ingest.export_gear_mentions(export_rows), gear)
     gear_path = write_parquet(gear_new, new_work_path(spark, "gear_appended"), mode="append")
-    merged = merge.upsert(activities, batch, ["id"], as_of)
+    merged = merge.upsert(activities, batch, ["id"], as_of, fill=_beyond(batch, EXPORT_LOADED))
     acts_path = write_parquet(merged, new_work_path(spark, "activities"))
     return {"activities": acts_path, "activity_types": types_path, "rejects": quarantine, "report": report,
             "gear_appended": gear_path, "staged": staged_path}
@@ -150,7 +160,8 @@ def sync_errors() -> F.Column:
     for c in ("max_heart_rate", "average_heart_rate"):
         hr_bad = hr_bad | F.coalesce((F.col(c) < 1) | (F.col(c) > 299), F.lit(False))
     return F.array_compact(F.array(F.when(F.col("activity_date").isNull(), F.lit("bad_start_date")),
-                                   F.when(hr_bad, F.lit("heart_rate_range"))))
+                                   F.when(hr_bad, F.lit("heart_rate_range")),
+                                   F.when(F.col("out_of_range"), F.lit("number_out_of_range"))))
 
 
 def checked_payloads(payloads: DataFrame) -> DataFrame:
@@ -164,7 +175,7 @@ def latest_valid(checked: DataFrame) -> DataFrame:
 
 
 def run_counts(checked: DataFrame) -> DataFrame:
-    """Per sync run: processed and failed rows and up to 100 failed ids."""
+    """Per sync run: processed and failed rows and the first 100 failed ids; :func:`sync_payloads` writes all of them."""
     ok = F.size("errors") == 0
     counts = checked.groupBy("sync_job_id").agg(F.count_if(ok).alias("processed_activities"),
                                                 F.count_if(~ok).alias("failed_activities"))
@@ -188,13 +199,15 @@ def sync_payloads(spark: SparkSession, payloads: DataFrame, activities: DataFram
     checked = read_parquet(spark, staged)
     rejects = write_parquet(checked.filter(F.size("errors") > 0), new_work_path(spark, "sync_rejects"))
     counts = write_parquet(run_counts(checked), new_work_path(spark, "sync_run_counts"))
-    batch = latest_valid(checked).select(*SYNCED)
+    batch = latest_valid(checked).select(*_table_columns(checked))
     gear_new = ingest.derive_gear(batch.select("athlete_id", F.col("gear_id").alias("id"))
                                   .filter(F.col("id").isNotNull()), gear)
     gear_path = write_parquet(gear_new, new_work_path(spark, "gear_appended"), mode="append")
-    merged = merge.upsert(activities, batch, ["id"], as_of)
+    merged = merge.upsert(activities, batch, ["id"], as_of, fill=_beyond(batch, SYNCED))
     acts = write_parquet(merged, new_work_path(spark, "activities"))
-    return {"activities": acts, "rejects": rejects, "run_counts": counts, "gear_appended": gear_path,
+    failed = write_parquet(checked.filter(F.size("errors") > 0).select("sync_job_id", "id"),
+                           new_work_path(spark, "sync_failed_ids"))
+    return {"activities": acts, "rejects": rejects, "run_counts": counts, "failed_ids": failed, "gear_appended": gear_path,
             "staged": staged}
 
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridekit.operators.retrieval import approx_top_similar, fresh, top_similar
-from stridekit.sources.tables import read_table
+from stridekit.operators.retrieval import approx_top_similar, fresh, relevant_activities as relevant, top_similar
+from stridekit.operators.text import is_temporal
+from stridekit.sources.tables import read_table, table_path
 
 THRESHOLD = 0.7
 TOP_K = 10
@@ -33,6 +34,16 @@ def match_activities(spark: SparkSession, root: str, threshold: float = THRESHOL
         "summary", "activity_date", "distance", "moving_time")
 
 
+def relevant_activities(spark: SparkSession, root: str) -> DataFrame:
+    """Per stored question vector, the activities of its athlete that bear on the question."""
+    vectors = spark.read.parquet(table_path(root, "question_embeddings")).filter("embedding is not null")
+    asked = read_table(spark, root, "chat_conversations").filter(F.lower("role") == "user")
+    questions = asked.join(vectors, asked["id"] == vectors["chat_id"]).select(
+        "id", "athlete_id", F.col("embedding").alias("qvec"), is_temporal("message").alias("temporal"))
+    return relevant(questions, read_table(spark, root, "activity_embeddings"), read_table(spark, root, "activities")).select(
+        "question_id", "rank", "similarity", "id", "athlete_id", "activity_date", "name")
+
+
 def match_activities_approx(spark: SparkSession, root: str, threshold: float = THRESHOLD, k: int = TOP_K,
                             tables: int = 48, bits: int = 10) -> DataFrame:
     """Per embedding, near top-k activities of any athlete above the threshold (exact similarities)."""

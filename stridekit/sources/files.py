@@ -50,7 +50,7 @@ def read_by_month(spark: SparkSession, path: str, schema: StructType, months: li
 
 def write_api_json(payloads: DataFrame, path: str) -> str:
     """Write API activity rows as JSON Lines with the API field names and nesting."""
-    payloads.write.json(path)
+    payloads.write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(path)
     return path
 
 
@@ -63,10 +63,3 @@ def owner_from_path(path_col) -> F.Column:
     """The athlete id in an ``athlete_id=<n>`` folder of a file path."""
     return F.regexp_extract(path_col, r"athlete_id=([0-9]+)", 1).try_cast("bigint")
 
-
-def file_name(path_col) -> F.Column:
-    return F.regexp_extract(path_col, r"([^/]+)$", 1)
-
-
-def join_path(*parts: str) -> str:
-    return os.path.join(*parts)
