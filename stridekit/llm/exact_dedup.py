@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 from stridekit.llm.staging import stage
 from stridekit.session import new_work_path
 
-# State on disk.  Without preallocation, as that takes megabytes for each of many small partitions.
+# State on disk.  Without preallocation, and with one bound on memory for all partitions of an executor: each
+# partition would otherwise take megabytes of both, however small it is.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "128",
 }
 
 

@@ -32,8 +32,8 @@ END_ID = 1
 SEQUENCE_LENGTH = 4096
 OPEN_SEQUENCES = 512
 PIECES_PER_TASK = 32_768
-BLOCK_CHARS = 1 << 20
-KNOWN_WORDS = 1_500_000
+BLOCK_CHARS = 1 << 19
+KNOWN_WORDS = 500_000
 SPACE, OTHER, LETTER, DIGIT = range(4)
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 PIECE_NAMES = ["doc_id", "piece", "start", "length", "ids_crc32"]
