@@ -68,15 +68,15 @@ def answered_messages(messages: DataFrame) -> DataFrame:
 def reply_order(answers: DataFrame) -> DataFrame:
     """Root and depth of every message in ``answers``, by doubling the step up the tree until all are at their root."""
     place = F.struct("conv_id", "turn").alias("place")
-    steps = stage(answers.select(place, F.col("parent").alias("root"), F.lit(1).alias("depth")), "reply-steps")
-    while True:
+    steps = stage(answers.select(place, F.col("parent").alias("root"), F.lit(1).alias("depth"), F.lit(True).alias("moved")),
+                  "reply-steps")
+    while steps.filter("moved").limit(1).count():
         up = steps.select(F.col("place").alias("root"), F.col("root").alias("above"), F.col("depth").alias("more"))
-        steps = stage(steps.join(up, "root", "left").select(
+        further = steps.filter("moved").join(up, "root", "left").select(
             "place", F.coalesce("above", "root").alias("root"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("above").isNotNull().alias("moved")),
-            "reply-steps")
-        if not steps.filter("moved").limit(1).count():
-            return steps.select("place.*", "root", "depth")
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("above").isNotNull().alias("moved"))
+        steps = stage(steps.filter("not moved").union(further.select(*steps.columns)), "reply-steps")
+    return steps.select("place.*", "root", "depth")
 
 
 def link_quotes(messages: DataFrame) -> DataFrame:
