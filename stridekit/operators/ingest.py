@@ -253,8 +253,13 @@ def api_out_of_range() -> Column:
 
 
 def normalize_api_athletes(objects: DataFrame) -> DataFrame:
-    """API athlete objects as athlete rows: names renamed, flags defaulted, zero counts as NULL."""
-    return objects.filter(F.col("id").isNotNull()).select(
+    """API athlete objects as athlete rows, one per id: names renamed, flags defaulted, zero counts as NULL.
+
+    Of several objects of an athlete, the one updated last counts.
+    """
+    from stridekit.operators.ranking import latest_per_key
+
+    rows = objects.filter(F.col("id").isNotNull()).select(
         "id", "username", F.col("firstname").alias("first_name"), F.col("lastname").alias("last_name"),
         "city", "state", "country", "sex",
         F.coalesce(F.col("premium"), F.lit(False)).alias("premium"),
@@ -263,6 +268,8 @@ def normalize_api_athletes(objects: DataFrame) -> DataFrame:
         _int_or_null("follower_count").alias("follower_count"),
         _int_or_null("friend_count").alias("friend_count"),
         F.coalesce(F.col("resource_state"), F.lit(2)).alias("resource_state"))
+    return latest_per_key(rows, ["id"], [F.col("updated_at").desc_nulls_last(), F.col("resource_state").desc(),
+                                         F.to_json(F.struct(*rows.columns)).desc()])
 
 
 def fold_sex(c) -> Column:

@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stridekit.operators.ranking import top_k_per_group
+from stridekit.session import new_work_path
+from stridekit.sources.files import read_parquet, write_parquet
 
 PAIR_FIELDS = "query_id bigint, activity_id bigint, similarity double"
 
@@ -300,7 +302,9 @@ def embed_activities(activities: DataFrame, embeddings: DataFrame, embedder, mod
     else:
         raise ValueError(f"unknown mode {mode!r}")
     texts = todo.select(F.col("id").alias("activity_id"), embedding_text_expr().alias("text"))
-    done = embed_texts(texts, embedder)
+    # Stored before its rows are used, so that each text goes to the model once.
+    spark = activities.sparkSession
+    done = read_parquet(spark, write_parquet(embed_texts(texts, embedder), new_work_path(spark, "embedded_texts")))
     ok = done.filter(F.col("error").isNull()).select("activity_id", F.col("text").alias("summary"), "embedding")
     failed = done.filter(F.col("error").isNotNull()).select("activity_id", "error")
     return upsert(embeddings, ok, ["activity_id"], as_of), failed

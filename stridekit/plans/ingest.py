@@ -174,6 +174,18 @@ def latest_valid(checked: DataFrame) -> DataFrame:
     return latest_per_key(checked.filter(F.size("errors") == 0), ["id"], payload_order())
 
 
+def merge_synced(activities: DataFrame, latest: DataFrame, as_of=AS_OF) -> DataFrame:
+    """The activities table with the synced rows (one per id) merged in, every column that they carry."""
+    batch = latest.select(*_table_columns(latest))
+    return merge.upsert(activities, batch, ["id"], as_of, fill=_beyond(batch, SYNCED))
+
+
+def synced_gear(latest: DataFrame, gear: DataFrame) -> DataFrame:
+    """New gear rows for the gear ids that synced rows name and ``gear`` lacks."""
+    return ingest.derive_gear(latest.select("athlete_id", F.col("gear_id").alias("id"))
+                              .filter(F.col("id").isNotNull()), gear)
+
+
 def run_counts(checked: DataFrame) -> DataFrame:
     """Per sync run: processed and failed rows and the first 100 failed ids; :func:`sync_payloads` writes all of them."""
     ok = F.size("errors") == 0
@@ -199,12 +211,9 @@ def sync_payloads(spark: SparkSession, payloads: DataFrame, activities: DataFram
     checked = read_parquet(spark, staged)
     rejects = write_parquet(checked.filter(F.size("errors") > 0), new_work_path(spark, "sync_rejects"))
     counts = write_parquet(run_counts(checked), new_work_path(spark, "sync_run_counts"))
-    batch = latest_valid(checked).select(*_table_columns(checked))
-    gear_new = ingest.derive_gear(batch.select("athlete_id", F.col("gear_id").alias("id"))
-                                  .filter(F.col("id").isNotNull()), gear)
-    gear_path = write_parquet(gear_new, new_work_path(spark, "gear_appended"), mode="append")
-    merged = merge.upsert(activities, batch, ["id"], as_of, fill=_beyond(batch, SYNCED))
-    acts = write_parquet(merged, new_work_path(spark, "activities"))
+    latest = latest_valid(checked)
+    gear_path = write_parquet(synced_gear(latest, gear), new_work_path(spark, "gear_appended"), mode="append")
+    acts = write_parquet(merge_synced(activities, latest, as_of), new_work_path(spark, "activities"))
     failed = write_parquet(checked.filter(F.size("errors") > 0).select("sync_job_id", "id"),
                            new_work_path(spark, "sync_failed_ids"))
     return {"activities": acts, "rejects": rejects, "run_counts": counts, "failed_ids": failed, "gear_appended": gear_path,

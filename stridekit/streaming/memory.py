@@ -1,59 +1,40 @@
-"""Live memory updates: fold landed memory updates into the profile table per micro-batch.
+"""Live memory updates: landed memory updates are stored per micro-batch and folded on reading.
 
 Updates (athlete_id, timestamp, id, update JSON text) arrive as JSON Lines.
-Each micro-batch folds its updates, in (timestamp, id) order per athlete,
-into the profile table.  The profiles are a state table bucketed by
-athlete_id (see ``buckets``): a batch reads and rewrites only the buckets
-its athletes hash to, through a stage folder of its epoch, so a replayed
-batch gives the same profiles.
+Each micro-batch appends its updates to a folder of its own, and a replayed
+batch overwrites that folder only.  The profiles are the starting table with
+all updates folded in (timestamp, id) order per athlete, so an update that
+arrives late still takes its place in time.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stridekit.operators.memory import merge_memory
-from stridekit.streaming.buckets import (BUCKET, bucket_of, commit, committed, read_buckets, remove, seed, stage,
-                                         touched_buckets)
+from stridekit.operators.memory import merge_memory, with_merged_memory
+from stridekit.streaming.versions import BEFORE_FIRST, version_path
 
 UPDATE_DDL = "athlete_id bigint, timestamp timestamp, id bigint, update string"
-BUCKETS = 64
-
-
-def apply_updates(spark: SparkSession, batch: DataFrame, epoch: int, out_root: str, initial: DataFrame,
-                  as_of, buckets: int = BUCKETS) -> None:
-    """Fold one micro-batch of updates into the touched profile buckets (idempotent for a given epoch)."""
-    table_root, staged = f"{out_root}/profiles", f"{out_root}/stage/epoch={epoch}"
-    seed(initial, table_root, "athlete_id", buckets)
-    if not committed(spark, staged):
-        updates = batch.withColumn(BUCKET, bucket_of("athlete_id", buckets)).persist()
-        profiles = read_buckets(spark, table_root, initial.schema, touched_buckets(updates)).drop(BUCKET)
-        merged = merge_memory(profiles, updates.drop(BUCKET), as_of, ["timestamp", "id"])
-        untouched = profiles.join(merged.select("athlete_id"), "athlete_id", "left_anti")
-        kept_prefs = profiles.groupBy("athlete_id").agg(F.max("preferences").alias("preferences"))
-        changed = merged.join(kept_prefs, "athlete_id", "left").select(
-            "athlete_id", "core_memory", F.coalesce("preferences", F.lit("{}")).alias("preferences"))
-        stage(untouched.unionByName(changed).withColumn(BUCKET, bucket_of("athlete_id", buckets)), staged)
-        updates.unpersist()
-    commit(spark, staged, table_root, initial.schema)
-    remove(spark, staged)
-
-
-def stream_memory(spark: SparkSession, landing: str, out_root: str, checkpoint: str, initial: DataFrame,
-                  as_of, files_per_trigger: int | None = None, buckets: int = BUCKETS) -> StreamingQuery:
+
+
+def apply_updates(batch: DataFrame, epoch: int, out_root: str) -> None:
+    """Store one micro-batch of updates; applying it again changes nothing."""
+    batch.write.mode("overwrite").parquet(version_path(f"{out_root}/updates", epoch))
+
+
+def stream_memory(spark: SparkSession, landing: str, out_root: str, checkpoint: str,
+                  files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start the update stream over what has landed; the checkpoint makes a restart resume."""
+    apply_updates(spark.createDataFrame([], UPDATE_DDL), BEFORE_FIRST, out_root)
     reader = spark.readStream.schema(UPDATE_DDL)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return (reader.json(landing).writeStream
-            .foreachBatch(lambda df, epoch: apply_updates(spark, df, epoch, out_root, initial, as_of, buckets))
+    return (reader.json(landing).writeStream.foreachBatch(lambda df, epoch: apply_updates(df, epoch, out_root))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def current_profiles(spark: SparkSession, out_root: str, initial: DataFrame) -> DataFrame:
-    """The profile table as of the last applied micro-batch."""
-    root = f"{out_root}/profiles"
-    if not committed(spark, root):
-        return initial
-    return read_buckets(spark, root, initial.schema).drop(BUCKET).select(*initial.columns)
+def current_profiles(spark: SparkSession, out_root: str, initial: DataFrame, as_of) -> DataFrame:
+    """The profile table as of the last micro-batch; ``initial`` is the table before the stream."""
+    updates = spark.read.schema(UPDATE_DDL).parquet(f"{out_root}/updates").drop("v")
+    return with_merged_memory(initial, merge_memory(initial, updates, as_of, ["timestamp", "id"]))
