@@ -4,8 +4,10 @@
 ``media``, ``reactions``, ``comments``, ``goals``, ``logins``, ``apps``,
 ``routes``, ``challenges``, ``general_preferences``, ``email_preferences``,
 ``social_settings``, ``visibility_settings``) to its all-string rows;
-missing kinds load nothing.  ``tables`` holds the current tables.  Parents
-load first: athletes, then types and activities, then the rest.
+missing kinds load nothing.  ``tables`` holds the current tables; a table
+that it lacks starts empty.  Parents load first: athletes, then types and
+activities, then the rest.  Every load merges with the current table, so
+importing the same exports again changes nothing.
 """
 
 from __future__ import annotations
@@ -22,6 +24,38 @@ from stridekit.session import new_work_path
 from stridekit.sources.files import read_parquet, write_parquet
 
 
+# Tables whose rows replace the stored row of the same key.  Rows of other tables have ids made from
+# their content, and only those that are not stored yet are added.
+KEYS = {
+    "follows": ["follower_id", "following_id"],
+    "reactions": ["id"],
+    "challenge_participations": ["athlete_id", "challenge_id"],
+    "general_preferences": ["athlete_id", "preference_type"],
+    "email_preferences": ["athlete_id", "email_type"],
+    "social_settings": ["athlete_id", "setting_type"],
+    "visibility_settings": ["athlete_id", "setting_type"],
+}
+
+
+def merged(name: str, rows: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """The next state of table ``name`` after loading ``rows`` into its current state."""
+    if name not in tables:
+        return rows
+    if name in KEYS:
+        return merge.upsert(tables[name], rows, KEYS[name])
+    return merge.insert_missing(tables[name], rows, ["id"])
+
+
+def broken_rules() -> dict[str, F.Column]:
+    """Rows that a full load rejects, by table: following oneself; goals without a positive target or with an early end."""
+    return {"follows": F.col("follower_id") == F.col("following_id"),
+            "goals": (F.col("end_date") < F.col("start_date")) | (F.col("target_value") <= 0)}
+
+
+def _as_json(name: str, rows: DataFrame) -> DataFrame:
+    return rows.select(F.lit(name).alias("table_name"), F.to_json(F.struct("*")).alias("row"))
+
+
 def _write(spark: SparkSession, name: str, df: DataFrame) -> str:
     return write_parquet(df, new_work_path(spark, name))
 
@@ -31,13 +65,31 @@ def import_export(spark: SparkSession, raws: dict[str, DataFrame], tables: dict[
     """Load whole exports; returns (folder per written table, report of rows per table).
 
     ``mode="simple"`` loads only athletes, activity types, activities,
-    reactions and follows, skips foreign-key checks and accepts every follow.
+    reactions and follows, skips the checks below and accepts every follow.
+
+    ``mode="full"`` rejects export rows without an owner, follows of oneself
+    and goals whose target is not positive or whose end precedes their start;
+    the folder ``row_rejects`` holds them as JSON with their table.  All other references hold, since owners
+    and followed athletes without a row get one.
     """
     written: dict[str, str] = {}
+    rejects = []
+
+    def load(name: str, rows: DataFrame) -> None:
+        if mode == "full" and name in broken_rules():
+            broken = F.coalesce(broken_rules()[name], F.lit(False))
+            rejects.append(_as_json(name, rows.filter(broken)))
+            rows = rows.filter(~broken)
+        written[name] = _write(spark, name, merged(name, rows, tables))
+
+    if mode == "full":
+        rejects += [_as_json(kind, r.filter("athlete_id is null")) for kind, r in raws.items()]
+        raws = {kind: r.filter("athlete_id is not null") for kind, r in raws.items()}
     # The owner ids come from every export kind; write them once so the
     # athlete steps below read one small table instead of re-running all
     # export plans inside each join.
-    owners = reduce(DataFrame.unionByName, [r.select("athlete_id") for r in raws.values()]).distinct()
+    owners = reduce(DataFrame.unionByName, [r.select("athlete_id") for r in raws.values()]).distinct() \
+        .filter("athlete_id is not null")
     owners = read_parquet(spark, _write(spark, "export_owners", owners))
     profiles = raws.get("profile")
     if profiles is None:
@@ -60,9 +112,9 @@ def import_export(spark: SparkSession, raws: dict[str, DataFrame], tables: dict[
         edges = ingest.follow_edges(raws["follows"])
         if mode == "simple":
             edges = edges.withColumn("follow_status", F.lit("accepted")).drop("is_favorite")
-        written["follows"] = _write(spark, "follows", edges)
+        load("follows", edges)
     if "reactions" in raws:
-        written["reactions"] = _write(spark, "reactions", exports.normalize_reactions(raws["reactions"]))
+        load("reactions", exports.normalize_reactions(raws["reactions"]))
     if mode == "full":
         keyless = {"media": exports.normalize_media, "comments": exports.normalize_comments,
                    "goals": exports.normalize_goals, "logins": exports.normalize_logins,
@@ -71,18 +123,19 @@ def import_export(spark: SparkSession, raws: dict[str, DataFrame], tables: dict[
                  "connected_apps": "apps", "routes": "routes"}
         for table, fn in keyless.items():
             if kinds[table] in raws:
-                written[table] = write_parquet(fn(raws[kinds[table]]), new_work_path(spark, table), mode="append")
+                load(table, fn(raws[kinds[table]]))
         if "challenges" in raws:
             known = tables.get("challenges")
             if known is None:
                 known = spark.createDataFrame([], "id bigint, name string, challenge_type string")
             challenges, parts = exports.normalize_challenges(raws["challenges"], known)
             written["challenges"] = _write(spark, "challenges", challenges)
-            written["challenge_participations"] = _write(spark, "challenge_participations", parts)
+            load("challenge_participations", parts)
         pref_kinds = ["general_preferences", "email_preferences", "social_settings", "visibility_settings"]
         if all(k in raws for k in pref_kinds):
             for name, df in exports.normalize_preferences(*[raws[k] for k in pref_kinds]).items():
-                written[name] = _write(spark, name, df)
+                load(name, df)
+        written["row_rejects"] = _write(spark, "row_rejects", reduce(DataFrame.unionByName, rejects))
     report = reduce(DataFrame.unionByName, [
         spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(name).alias("table_name"), "row_count")
