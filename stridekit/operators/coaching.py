@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from stridekit.operators.memory import current_memory
 from stridekit.operators.ranking import top_k_per_group
-from stridekit.operators.text import is_user, summary_text
+from stridekit.operators.text import detailed_text, is_user, summary_text
 from stridekit.operators.training import lifetime_totals, weekly_report, weekly_stats
 
 RECENT_DAYS = 14
@@ -63,6 +63,24 @@ def chat_context(questions: DataFrame, activities: DataFrame, profiles: DataFram
                     F.coalesce("has_profile", F.lit(False)).alias("has_profile"))
 
 
+def quoted_activities(questions: DataFrame, activities: DataFrame, relevant: DataFrame,
+                      days: int = RECENT_DAYS, k: int = RECENT_K) -> DataFrame:
+    """Every activity line that the prompts of ``questions`` quote: recent training and relevant history.
+
+    ``relevant`` holds the activities found for each ``question_id`` with
+    their ``rank``.  Recent activities are summarised, relevant ones also
+    analysed.
+    """
+    cutoff = since(F.col("timestamp"), days)
+    recent = questions.join(newest_activities(activities, k, with_text=True), "athlete_id").select(
+        F.col("id").alias("question_id"),
+        F.posexplode(F.filter("newest", lambda a: a["activity_date"] >= cutoff)).alias("_pos", "_a"))
+    return recent.select("question_id", F.lit("recent").alias("section"), F.col("_a.id").alias("activity_id"),
+                         (F.col("_pos") + 1).alias("rank"), F.col("_a.text").alias("line")).unionByName(
+        relevant.select("question_id", F.lit("relevant").alias("section"), F.col("id").alias("activity_id"),
+                        F.col("rank").cast("int"), detailed_text().alias("line")))
+
+
 def profile_fields(profiles: DataFrame) -> DataFrame:
     """Coaching profile fields of each athlete's memory document."""
     doc = F.col("core_memory")

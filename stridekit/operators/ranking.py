@@ -85,3 +85,19 @@ def smallest_values(df: DataFrame, group: list[str], col: str, n: int, name: str
     values = df.select(*group, col).filter(F.col(col).isNotNull()).distinct()
     top = top_k_per_group(values, group, [F.col(col).asc()], n, name="_pos")
     return top.groupBy(*group).agg(F.array_sort(F.collect_list(col)).alias(name))
+
+
+def earlier_max(df: DataFrame, group: list[str], time: str, tie: str, value: str, name: str) -> DataFrame:
+    """Adds ``name``: the largest ``value`` among the rows of the group that come before in (time, tie) order.
+
+    Days are reduced to their largest value first, and the running maximum
+    over earlier days is joined back.  Only the rows of one day are ordered
+    in one task, never the whole history of a group.
+    """
+    keyed = df.withColumn("_group", F.struct(*group)).withColumn("_day", F.to_date(time))
+    earlier_days = Window.partitionBy("_group").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = keyed.groupBy("_group", "_day").agg(F.max(value).alias("_top")).select(
+        "_group", "_day", F.max("_top").over(earlier_days).alias("_before"))
+    same_day = Window.partitionBy("_group", "_day").orderBy(time, tie).rowsBetween(Window.unboundedPreceding, -1)
+    return keyed.join(days, ["_group", "_day"]) \
+        .withColumn(name, F.greatest("_before", F.max(value).over(same_day))).drop("_group", "_day", "_before")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridekit.functions.parsing import digits_only
+from stridekit.operators.ranking import top_k_per_group
 
 
 def _keep(df: DataFrame, column: str, values) -> DataFrame:
@@ -82,3 +83,21 @@ def table_counts(tables: dict[str, DataFrame], athletes: list[int] | None = None
         parts.append(df.agg(F.count(F.lit(1)).alias("row_count"))
                      .select(F.lit(name).alias("table_name"), "row_count"))
     return reduce(DataFrame.unionByName, parts)
+
+
+def follow_suggestions(edges: DataFrame, k: int = 10) -> DataFrame:
+    """Per athlete, the k athletes whom most of the athletes that they follow follow too.
+
+    ``edges`` has one row per (follower_id, following_id).  Only accepted
+    edges lead to a suggestion; an edge of any status rules one out.
+    """
+    others = edges.filter(F.col("follower_id") != F.col("following_id"))
+    accepted = others.filter(F.lower("follow_status") == "accepted")
+    followed = accepted.select(F.col("follower_id").alias("athlete_id"), F.col("following_id").alias("via"))
+    reached = accepted.select(F.col("follower_id").alias("via"), F.col("following_id").alias("suggested_id"))
+    counted = followed.join(reached, "via").filter(F.col("athlete_id") != F.col("suggested_id")) \
+        .groupBy("athlete_id", "suggested_id").agg(F.count(F.lit(1)).alias("shared"))
+    known = others.select(F.col("follower_id").alias("athlete_id"), F.col("following_id").alias("suggested_id"))
+    new = counted.join(known, ["athlete_id", "suggested_id"], "left_anti")
+    return top_k_per_group(new, ["athlete_id"], [F.col("shared").desc(), F.col("suggested_id").asc()], k) \
+        .withColumn("rank", F.col("rank").cast("int"))

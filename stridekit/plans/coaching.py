@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from stridekit.operators import coaching, memory
 from stridekit.operators.text import parse_journal_responses
+from stridekit.plans.retrieval import found_for_questions
+from stridekit.plans.text import CLASSIFY_QUESTIONS_SQL, DESCRIBE_ACTIVITIES_DETAILED_SQL, DESCRIBE_ACTIVITIES_SQL
 from stridekit.session import new_work_path
 from stridekit.sources.files import read_parquet, write_parquet
 from stridekit.sources.tables import read_table
@@ -43,6 +45,12 @@ def build_chat_context(spark: SparkSession, root: str) -> DataFrame:
                                  read_table(spark, root, "ai_profiles"))
 
 
+def chat_context_activities(spark: SparkSession, root: str) -> DataFrame:
+    """Per user question, every activity line its prompt quotes: recent training, then relevant history."""
+    return coaching.quoted_activities(coaching.user_questions(read_table(spark, root, "chat_conversations")),
+                                      read_table(spark, root, "activities"), found_for_questions(spark, root))
+
+
 def chat_prompts(spark: SparkSession, root: str) -> DataFrame:
     """Coaching prompt of every user question (relevant-activity search off)."""
     log = read_table(spark, root, "chat_conversations")
@@ -185,3 +193,28 @@ def answer_questions_batch(spark: SparkSession, questions: DataFrame, log: DataF
     merged = merge_memory(profiles, updates, as_of, ["timestamp", "id"])
     profiles_path = write_parquet(with_merged_memory(profiles, merged), new_work_path(spark, "ai_profiles"))
     return {"answers": answers_path, "turns": turns_path, "extracted": extracted_path, "profiles": profiles_path}
+
+CHAT_CONTEXT_ACTIVITIES_SQL = f"""
+WITH short AS ({DESCRIBE_ACTIVITIES_SQL}), long AS ({DESCRIBE_ACTIVITIES_DETAILED_SQL}), t AS ({CLASSIFY_QUESTIONS_SQL}),
+     q AS (SELECT c.id, c.athlete_id, c.timestamp, t.temporal, CAST(v.embedding AS DOUBLE[]) AS v
+           FROM chat_conversations c JOIN t USING (id) LEFT JOIN question_embeddings v ON v.chat_id = c.id),
+     recent AS (SELECT q.id AS question_id, 'recent' AS section, a.id AS activity_id,
+                       row_number() OVER (PARTITION BY q.id ORDER BY a.activity_date DESC, a.id DESC) AS rank
+                FROM q JOIN activities a ON a.athlete_id = q.athlete_id AND a.activity_date >= q.timestamp - INTERVAL 14 DAY
+                QUALIFY rank <= 20),
+     e AS (SELECT a.id, a.athlete_id, a.activity_date, CAST(e.embedding AS DOUBLE[]) AS v
+           FROM activity_embeddings e JOIN activities a ON a.id = e.activity_id),
+     s AS (SELECT q.id AS question_id, q.temporal, e.id AS activity_id, e.activity_date,
+                  list_cosine_similarity(q.v, e.v) AS similarity
+           FROM q JOIN e ON e.athlete_id = q.athlete_id AND len(e.v) = len(q.v)),
+     near AS (SELECT * FROM s WHERE similarity > CASE WHEN temporal THEN 0.5 ELSE 0.6 END
+              QUALIFY row_number() OVER (PARTITION BY question_id ORDER BY similarity DESC, activity_id) <= 10),
+     relevant AS (SELECT question_id, 'relevant' AS section, activity_id, row_number() OVER (PARTITION BY question_id
+                         ORDER BY CASE WHEN temporal THEN activity_date END DESC,
+                                  CASE WHEN temporal THEN activity_id END DESC, similarity DESC, activity_id) AS rank
+                  FROM near QUALIFY rank <= 5)
+SELECT question_id, section, activity_id, CAST(rank AS INTEGER) AS rank, summary AS line
+FROM recent JOIN short ON short.id = activity_id
+UNION ALL SELECT question_id, section, activity_id, CAST(rank AS INTEGER), detailed
+FROM relevant JOIN long ON long.id = activity_id
+"""

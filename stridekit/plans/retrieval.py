@@ -34,13 +34,18 @@ def match_activities(spark: SparkSession, root: str, threshold: float = THRESHOL
         "summary", "activity_date", "distance", "moving_time")
 
 
-def relevant_activities(spark: SparkSession, root: str) -> DataFrame:
-    """Per stored question vector, the activities of its athlete that bear on the question."""
+def found_for_questions(spark: SparkSession, root: str) -> DataFrame:
+    """Whole activity rows that bear on each question with a stored vector, ranked per question."""
     vectors = spark.read.parquet(table_path(root, "question_embeddings")).filter("embedding is not null")
     asked = read_table(spark, root, "chat_conversations").filter(F.lower("role") == "user")
     questions = asked.join(vectors, asked["id"] == vectors["chat_id"]).select(
         "id", "athlete_id", F.col("embedding").alias("qvec"), is_temporal("message").alias("temporal"))
-    return relevant(questions, read_table(spark, root, "activity_embeddings"), read_table(spark, root, "activities")).select(
+    return relevant(questions, read_table(spark, root, "activity_embeddings"), read_table(spark, root, "activities"))
+
+
+def relevant_activities(spark: SparkSession, root: str) -> DataFrame:
+    """Per stored question vector, the activities of its athlete that bear on the question."""
+    return found_for_questions(spark, root).select(
         "question_id", "rank", "similarity", "id", "athlete_id", "activity_date", "name")
 
 

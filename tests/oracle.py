@@ -11,7 +11,8 @@ import duckdb
 
 TABLES = ["activities", "activity_types", "athletes", "gear", "activity_export_rows",
           "api_activity_payloads", "follow_export_rows", "sync_jobs", "activity_embeddings",
-          "chat_conversations", "ai_profiles", "training_journal"]
+          "chat_conversations", "ai_profiles", "training_journal", "question_embeddings",
+          "account_export_rows", "api_athlete_payloads"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
