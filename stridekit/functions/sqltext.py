@@ -41,3 +41,20 @@ def sql_change_pct(m: str, p: str) -> str:
     pct = f"(({cur} - {prev}) / {prev} * 100)"
     return (f"(CASE WHEN {prev} IS NOT NULL AND {prev} <> 0 THEN "
             f"(CASE WHEN {pct} > 0 THEN '+' ELSE '' END) || {sql_fixed(pct, 1)} END)")
+
+
+def sql_int(text: str, kind: str = "BIGINT") -> str:
+    """The leading integer of an export cell."""
+    return rf"TRY_CAST(nullif(regexp_extract({text}, '^\s*([+-]?[0-9]+)', 1), '') AS {kind})"
+
+
+def sql_number(text: str) -> str:
+    """The leading decimal literal of an export cell."""
+    literal = r"'^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)'"
+    return f"TRY_CAST(nullif(regexp_extract({text}, {literal}, 1), '') AS DOUBLE)"
+
+
+def sql_date(text: str) -> str:
+    """An export-style or ISO 8601 date cell as an instant."""
+    return (f"coalesce(try_strptime({text}, '%b %-d, %Y, %-I:%M:%S %p')::TIMESTAMPTZ, "
+            f"TRY_CAST({text} AS TIMESTAMPTZ))")

@@ -16,7 +16,10 @@ from stridekit.functions.parsing import export_date, int_prefix, number_prefix,
 from stridekit.operators.merge import content_ids
 from stridekit.operators.ranking import global_rank, latest_per_key
 
-FILE_ORDER = ["source_file", "line_no"]
+
+def records(rows: DataFrame, kind: str) -> DataFrame:
+    """The export rows that hold a record of ``kind``, its cells as columns."""
+    return rows.filter(F.col(kind).isNotNull()).select("athlete_id", "source_file", "line_no", f"{kind}.*")
 
 
 def _first_rows(raw: DataFrame) -> DataFrame:
@@ -77,7 +80,7 @@ def normalize_reactions(raw: DataFrame) -> DataFrame:
         F.coalesce(F.when(F.col("reaction_type") != "", F.col("reaction_type")), F.lit("Kudos")).alias("reaction_type"),
         export_date("reaction_date").alias("reaction_date"))
     last = latest_per_key(rows, REACTION_KEY, [F.col("source_file").desc(), F.col("line_no").desc()])
-    return last.select(F.abs(F.xxhash64(*REACTION_KEY)).alias("id"), "parent_type", "parent_id", "athlete_id",
+    return last.select(F.md5(F.to_json(F.struct(*REACTION_KEY))).alias("id"), "parent_type", "parent_id", "athlete_id",
                        "reaction_type", "reaction_date")
 
 
@@ -101,7 +104,7 @@ def normalize_goals(raw: DataFrame) -> DataFrame:
 def normalize_logins(raw: DataFrame) -> DataFrame:
     """Logins: IP address, source and time."""
     rows = raw.select("athlete_id", "ip_address", "login_source",
-                      export_date("login_date_time").alias("login_datetime"))
+                      export_date("login_datetime").alias("login_datetime"))
     return content_ids(rows)
 
 

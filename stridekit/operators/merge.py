@@ -100,7 +100,7 @@ def content_ids(rows: DataFrame, columns: list[str] | None = None, name: str = "
     lo = F.col("_chunk") * chunk + 1
     hi = F.least(F.col("_n"), (F.col("_chunk") + 1) * chunk)
     numbered = spread.withColumn("_occ", F.explode(F.sequence(lo, hi)))
-    return numbered.select("_row.*", F.abs(F.xxhash64(F.col("_json"), F.col("_occ"))).alias(name))
+    return numbered.select("_row.*", F.md5(F.concat_ws(" ", "_occ", "_json")).alias(name))
 
 
 MAP_COLUMNS = ["map_polyline", "map_summary_polyline", "start_latitude", "start_longitude", "end_latitude",

@@ -58,6 +58,30 @@ def activity_rules(strict: bool = False, cross_column: bool = False) -> list[tup
     return rules
 
 
+def _up_to(n):
+    return lambda c: F.length(c) <= n
+
+
+def _one_of(*values):
+    return lambda c: c.isin(*values)
+
+
+# Checks of the other tables.  The rows of goals, follows, reactions and challenges are raw export cells.
+ACCOUNT_RULES = {
+    "athletes": [("sex", _one_of("M", "F", "O")), ("email", _up_to(255))]
+    + [(c, _up_to(100)) for c in ("first_name", "last_name", "city", "state", "country")],
+    "gear": [("gear_type", _one_of("bike", "shoe", "other")), ("id", _up_to(100)), ("name", _up_to(200))],
+    "follow_export_rows": [("other_athlete_id", lambda c: int_prefix(c) != F.col("athlete_id")),
+                           ("follow_status", _up_to(20))],
+    "goal": [("goal", lambda c: number_prefix(c) > 0),
+             ("end_date", lambda c: export_date(c) >= export_date("start_date")),
+             ("goal_type", _up_to(50)), ("activity_type", _up_to(50)), ("time_period", _up_to(20))],
+    "reaction": [("parent_id", lambda c: int_prefix(c).isNotNull()), ("parent_type", _up_to(20)),
+                 ("reaction_type", _up_to(20))],
+    "challenge": [("name", lambda c: c.isNotNull() & (c != "") & (F.length(c) <= 200))],
+}
+
+
 def violations(rules) -> Column:
     """Sorted names of the rules a row breaks; a rule whose value is NULL passes."""
     checks = []

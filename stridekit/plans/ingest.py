@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stridekit.functions.sqltext import sql_date, sql_int, sql_number
 from stridekit.operators import ingest, merge, quality
 from stridekit.operators.ranking import PAYLOAD_ORDER_SQL, latest_payload, latest_per_key, payload_order, \
     smallest_values
@@ -289,31 +290,16 @@ ATHLETE_ADDED_DEFAULTS = {"last_sync_at": None, "last_successful_sync_at": None,
 # Map columns added to activities later; all default to NULL.
 ACTIVITY_ADDED_DEFAULTS = {c: None for c in merge.MAP_COLUMNS}
 
-_INT = r"TRY_CAST(nullif(regexp_extract({c}, '^\s*([+-]?[0-9]+)', 1), '') AS {t})"
-_NUM = (r"TRY_CAST(nullif(regexp_extract({c}, '^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)', 1), '')"
-        r" AS DOUBLE)")
-_DATE = ("coalesce(try_strptime({c}, '%b %-d, %Y, %-I:%M:%S %p')::TIMESTAMPTZ, "
-         "TRY_CAST({c} AS TIMESTAMPTZ))")
-
-
-def _int(c: str, t: str = "BIGINT") -> str:
-    return _INT.format(c=c, t=t)
-
-
-def _num(c: str) -> str:
-    return _NUM.format(c=c)
-
-
 COERCE_EXPORT_VALUES_SQL = f"""
-SELECT source_file, line_no, {_int('activity_id')} AS activity_id, {_int('elapsed_time', 'INTEGER')} AS elapsed_time,
-       {_num('distance')} AS distance, coalesce(lower(commute) IN ('true', '1', 'yes'), false) AS commute,
-       {_DATE.format(c='activity_date')} AS activity_date
+SELECT source_file, line_no, {sql_int('activity_id')} AS activity_id, {sql_int('elapsed_time', 'INTEGER')} AS elapsed_time,
+       {sql_number('distance')} AS distance, coalesce(lower(commute) IN ('true', '1', 'yes'), false) AS commute,
+       {sql_date('activity_date')} AS activity_date
 FROM activity_export_rows
 """
 
 DROP_KEYLESS_ROWS_SQL = f"""
-SELECT source_file, line_no, {_int('activity_id')} AS id FROM activity_export_rows
-WHERE {_int('activity_id')} IS NOT NULL AND {_int('activity_id')} <> 0
+SELECT source_file, line_no, {sql_int('activity_id')} AS id FROM activity_export_rows
+WHERE {sql_int('activity_id')} IS NOT NULL AND {sql_int('activity_id')} <> 0
 """
 
 _TYPE_IDS_SQL = "(VALUES " + ", ".join(f"('{k}', {v})" for k, v in ingest.TYPE_IDS.items()) + ") m(name, tid)"
@@ -419,14 +405,14 @@ NORMALIZE_API_ACTIVITIES_SQL = f"SELECT {', '.join(NORMALIZED_API_COLUMNS)} FROM
 
 _EXPORT_NORMALIZED = f"""
 SELECT source_file, line_no, athlete_id, activity_type,
-       nullif({_int('activity_id')}, 0) AS id,
+       nullif({sql_int('activity_id')}, 0) AS id,
        coalesce(nullif(activity_name, ''), 'Untitled Activity') AS name,
-       {_DATE.format(c='activity_date')} AS activity_date,
-       coalesce({_int('elapsed_time_1', 'INTEGER')}, {_int('elapsed_time', 'INTEGER')}, 0) AS elapsed_time,
-       coalesce({_int('moving_time', 'INTEGER')}, 0) AS moving_time,
-       CAST(round({_num('distance_1')}, 2) AS DECIMAL(12,2)) AS distance,
-       {_int('max_heart_rate', 'INTEGER')} AS max_heart_rate,
-       {_int('average_heart_rate', 'INTEGER')} AS average_heart_rate,
+       {sql_date('activity_date')} AS activity_date,
+       coalesce({sql_int('elapsed_time_1', 'INTEGER')}, {sql_int('elapsed_time', 'INTEGER')}, 0) AS elapsed_time,
+       coalesce({sql_int('moving_time', 'INTEGER')}, 0) AS moving_time,
+       CAST(round({sql_number('distance_1')}, 2) AS DECIMAL(12,2)) AS distance,
+       {sql_int('max_heart_rate', 'INTEGER')} AS max_heart_rate,
+       {sql_int('average_heart_rate', 'INTEGER')} AS average_heart_rate,
        coalesce(average_heart_rate, '') <> '' OR coalesce(max_heart_rate, '') <> '' AS has_heartrate,
        coalesce(nullif(gear, ''), nullif(bike, ''), nullif(activity_gear, '')) AS gear_id
 FROM activity_export_rows"""

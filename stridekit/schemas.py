@@ -99,6 +99,24 @@ TABLE_DDL: dict[str, str] = {
         "athlete_id bigint, source_file string, line_no int, other_athlete_id string, follow_status string,"
         "favorite_status string"
     ),
+    "account_export_rows": (
+        "athlete_id bigint, source_file string, line_no int,"
+        "profile struct<profile_athlete_id:string,email_address:string,first_name:string,last_name:string,sex:string,"
+        "description:string,weight:string,city:string,state:string,country:string,health_consent_status:string,"
+        "health_consent_date:string>, media struct<media_filename:string,media_caption:string>,"
+        "reaction struct<parent_type:string,parent_id:string,reaction_type:string,reaction_date:string>,"
+        "comment struct<comment:string,comment_date:string>,"
+        "goal struct<goal_type:string,activity_type:string,goal:string,start_date:string,end_date:string,"
+        "time_period:string>, login struct<ip_address:string,login_source:string,login_datetime:string>,"
+        "connected_app struct<enabled_application_name:string>,"
+        "route struct<route_name:string,route_filename:string>,"
+        "challenge struct<name:string,join_date:string,completed:string>, preference struct<setting:string,value:string>"
+    ),
+    "api_athlete_payloads": (
+        "athlete_id bigint, fetched_at timestamp, id bigint, username string, firstname string, lastname string,"
+        "city string, state string, country string, sex string, premium boolean, summit boolean, created_at string,"
+        "updated_at string, follower_count int, friend_count int, resource_state int"
+    ),
     "sync_jobs": (
         "id string, athlete_id bigint, status string, sync_type string, created_at timestamp,"
         "started_at timestamp, completed_at timestamp, total_activities int, processed_activities int,"

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from stridekit.schemas import column_names
+from stridekit.schemas import column_names, schema
 from stridekit.session import use_utc
 from stridekit.sources.files import owner_from_path
 
@@ -33,29 +33,61 @@ def export_header(columns: list[str]) -> list[str]:
     return [c[:-2] if c.endswith("_1") else c for c in columns]
 
 
-def read_export_csv(spark: SparkSession, base: str, pattern: str = "*/activities.csv",
-                    columns: list[str] | None = None) -> DataFrame:
-    """All export files matching ``pattern`` below ``base`` as one all-string table.
-
-    Adds ``athlete_id`` (from the ``athlete_id=`` folder), ``source_file``
-    (the path below ``base``) and ``line_no``; empty cells are NULL.
-    """
+def _read_cells(spark: SparkSession, base: str, names: list[str], columns: list[str]) -> DataFrame:
+    """Records of all files below ``base`` with one of the ``names``, cells by position; none if there is no such file."""
     use_utc(spark)
-    cols = columns or activity_csv_columns()
-    csv_schema = StructType([StructField(c, StringType()) for c in cols])
+    csv_schema = StructType([StructField(c, StringType()) for c in columns])
     raw = (spark.read.schema(csv_schema)
            .option("header", True).option("multiLine", True).option("escape", '"')
            .option("enforceSchema", True).option("mode", "PERMISSIVE").option("emptyValue", EMPTY_MARKER)
-           .csv(f"{base.rstrip('/')}/{pattern}"))
+           .option("recursiveFileLookup", True).option("pathGlobFilter", "{" + ",".join(names) + "}")
+           .csv(base))
     with_file = raw.withColumn("_path", F.input_file_name()).withColumn("_mid", F.monotonically_increasing_id())
     line = F.row_number().over(Window.partitionBy("_path").orderBy("_mid")) + 1
-    out = with_file.select(
+    return with_file.select(
         owner_from_path(F.col("_path")).alias("athlete_id"),
         F.regexp_replace(F.col("_path"), r"^(.*?)" + _escape(base.rstrip("/").lstrip("/")) + "/", "")
         .alias("source_file"),
         line.cast("int").alias("line_no"),
-        *[F.when(F.col(c) == EMPTY_MARKER, F.lit("")).otherwise(F.col(c)).alias(c) for c in cols])
-    return out
+        *[F.when(F.col(c) == EMPTY_MARKER, F.lit("")).otherwise(F.col(c)).alias(c) for c in columns])
+
+
+def read_export_csv(spark: SparkSession, base: str, name: str = "activities.csv",
+                    columns: list[str] | None = None) -> DataFrame:
+    """All export files called ``name`` below ``base`` as one all-string table.
+
+    Adds ``athlete_id`` (from the ``athlete_id=`` folder), ``source_file``
+    (the path below ``base``) and ``line_no``; empty cells are NULL.
+    """
+    return _read_cells(spark, base, [name], columns or activity_csv_columns())
+
+
+# The other files of an account export and the kind of record that each holds.
+ACCOUNT_FILES = {
+    "profile.csv": "profile", "media.csv": "media", "reactions.csv": "reaction", "comments.csv": "comment",
+    "goals.csv": "goal", "logins.csv": "login", "connected_apps.csv": "connected_app", "routes.csv": "route",
+    "challenges.csv": "challenge", "general_preferences.csv": "preference", "email_preferences.csv": "preference",
+    "social_settings.csv": "preference", "visibility_settings.csv": "preference",
+}
+
+
+def account_cells() -> dict[str, list[str]]:
+    """The cells of each kind of record, in file order."""
+    return {f.name: f.dataType.names for f in schema("account_export_rows").fields if isinstance(f.dataType, StructType)}
+
+
+def read_account_files(spark: SparkSession, base: str) -> DataFrame:
+    """Every record of the other export files below ``base``: owner, kind, line number and cells.
+
+    One scan reads all kinds.  An export that lacks a file has no rows of that kind.
+    """
+    kinds = account_cells()
+    columns = [f"c{i}" for i in range(max(map(len, kinds.values())))]
+    rows = _read_cells(spark, base, list(ACCOUNT_FILES), columns)
+    file_kind = F.create_map(*[F.lit(x) for pair in ACCOUNT_FILES.items() for x in pair])
+    widths = F.create_map(*[F.lit(x) for kind, cells in kinds.items() for x in (kind, len(cells))])
+    return rows.withColumn("kind", file_kind[F.substring_index("source_file", "/", -1)]).select(
+        "athlete_id", "kind", "line_no", F.slice(F.array(*columns), F.lit(1), widths[F.col("kind")]).alias("cells"))
 
 
 def _escape(text: str) -> str:
