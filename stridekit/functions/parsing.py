@@ -19,16 +19,24 @@ EXPORT_DATE_FORMAT = "MMM d, yyyy, h:mm:ss a"
 TRUE_WORDS = ("true", "1", "yes")
 
 
+def int_digits(text) -> Column:
+    """Text of the leading integer: optional sign, then the longest digit run after white space; else NULL."""
+    return F.nullif(F.regexp_extract(col_(text), INT_PREFIX, 1), F.lit(""))
+
+
+def number_literal(text) -> Column:
+    """Text of the longest leading decimal literal (fraction and exponent allowed); else NULL."""
+    return F.nullif(F.regexp_extract(col_(text), NUMBER_PREFIX, 1), F.lit(""))
+
+
 def int_prefix(text, to: str = "bigint") -> Column:
-    """Leading white space, optional sign, then the longest digit run; else NULL."""
-    digits = F.regexp_extract(col_(text), INT_PREFIX, 1)
-    return F.when(digits != "", digits).try_cast(to)
+    """The leading integer of a cell; NULL if there is none or it does not fit."""
+    return int_digits(text).try_cast(to)
 
 
 def number_prefix(text) -> Column:
-    """The longest leading decimal literal (fraction and exponent allowed); else NULL."""
-    lit = F.regexp_extract(col_(text), NUMBER_PREFIX, 1)
-    return F.when(lit != "", lit).try_cast("double")
+    """The longest leading decimal literal of a cell as a double; else NULL."""
+    return number_literal(text).try_cast("double")
 
 
 def tolerant_bool(text) -> Column:

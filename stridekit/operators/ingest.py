@@ -8,15 +8,15 @@ aggregate over the whole input; nothing loops over athletes or files.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridekit.functions.parsing import digits_only, export_date, int_prefix, iso_instant, number_prefix, \
-    tolerant_bool
+from stridekit.functions.parsing import digits_only, export_date, int_digits, int_prefix, iso_instant, \
+    number_literal, number_prefix, tolerant_bool
 from stridekit.functions.units import present
-from stridekit.schemas import schema
+from stridekit.schemas import column_names, schema
 
 # Activity type names of the remote API and the fixed ids they load as.
 TYPE_IDS = {
@@ -98,51 +98,68 @@ def _nonempty(c: str) -> Column:
     return F.when(F.col(c) != "", F.col(c))
 
 
+@cache
+def column_types() -> dict[str, str]:
+    """Type of each column of the activities table."""
+    return {f.name: f.dataType.simpleString() for f in schema("activities").fields}
+
+
 # Exports give these as percentages or fractions; what the column can't hold stays empty.
 WEATHER_SHARES = {"precipitation_intensity", "precipitation_probability", "cloud_cover"}
+FITTED = set(column_names("activities")) - WEATHER_SHARES
+# Columns that take an export cell of another name.
+EXPORT_NAMES = {"description": "activity_description", "weighted_average_watts": "weighted_average_power",
+                "external_id": "filename"}
+
+
+def unfit(values: dict[str, Column], fitted) -> Column:
+    """True for a row with a number that its column, one of ``fitted``, can't hold."""
+    lost = F.lit(False)
+    for name, value in values.items():
+        if name in fitted:
+            lost = lost | (value.isNotNull() & value.try_cast(column_types()[name]).isNull())
+    return lost
 
 
-def export_cells(raw: DataFrame, mapped: set[str]) -> tuple[dict[str, Column], Column]:
-    """The other cells that the activities table has a column for, typed; and whether a number does not fit its column."""
-    cells, lost = {}, F.lit(False)
-    for field in schema("activities").fields:
-        if field.name in mapped or field.name not in raw.columns:
+def export_cells(raw: DataFrame, mapped) -> tuple[dict[str, Column], dict[str, Column]]:
+    """The other cells that the activities table has a column for: typed ones, and the texts of the numbers."""
+    cells, numbers = {}, {}
+    for name, kind in column_types().items():
+        cell = EXPORT_NAMES.get(name, name)
+        if name in mapped or cell not in raw.columns:
             continue
-        kind = field.dataType.simpleString()
         if kind == "string":
-            cells[field.name] = _nonempty(field.name)
+            cells[name] = _nonempty(cell)
         elif kind == "boolean":
-            cells[field.name] = F.when(F.col(field.name) != "", tolerant_bool(field.name))
+            cells[name] = F.when(F.col(cell) != "", tolerant_bool(cell))
         elif kind == "timestamp":
-            cells[field.name] = export_date(field.name)
+            cells[name] = export_date(cell)
         else:
-            number = number_prefix(field.name)
-            cells[field.name] = number.try_cast(kind)
-            if field.name not in WEATHER_SHARES:
-                lost = lost | (number.isNotNull() & cells[field.name].isNull())
-    return cells, lost
+            numbers[name] = int_digits(cell) if kind == "int" else number_literal(cell)
+    return cells, numbers
 
 
-EXPORT_MAPPED = {"id", "athlete_id", "name", "activity_date", "start_time", "elapsed_time", "moving_time", "distance",
-                 "max_heart_rate", "average_heart_rate", "has_heartrate", "gear_id"}
+EXPORT_MAPPED = {"id", "athlete_id", "name", "activity_date", "start_time", "has_heartrate", "gear_id"}
 
 
-def normalize_export_activities(raw: DataFrame) -> DataFrame:
+def normalize_export_activities(raw: DataFrame, fitted=FITTED) -> DataFrame:
     """The current export mapping: typed activity columns of every export row, keyless rows included.
 
     ``id`` is NULL for keyless rows; validation turns that into a 'no_id'
     rejection.  ``activity_type`` keeps the raw type name for the type
     resolution step.  ``out_of_range`` marks rows with a number that its
-    column can't hold.
+    column, one of ``fitted``, can't hold.
     """
-    cells, lost = export_cells(raw, EXPORT_MAPPED)
-    distance = number_prefix("distance_1")
-    fitted = F.round(distance, 2).try_cast("decimal(12,2)")
+    cells, numbers = export_cells(raw, EXPORT_MAPPED)
+    numbers["elapsed_time"] = F.coalesce(int_digits("elapsed_time_1"), int_digits("elapsed_time"), F.lit("0"))
+    numbers["moving_time"] = F.coalesce(int_digits("moving_time"), F.lit("0"))
+    numbers["distance"] = number_literal("distance_1")
     start = export_date("start_time") if "start_time" in raw.columns else F.lit(None)
     return raw.select(
         *[value.alias(name) for name, value in cells.items()],
+        *[value.try_cast(column_types()[name]).alias(name) for name, value in numbers.items()],
         F.coalesce(start, export_date("activity_date")).alias("start_time"),
-        (lost | (distance.isNotNull() & fitted.isNull())).alias("out_of_range"),
+        unfit(numbers, fitted).alias("out_of_range"),
         "source_file", "line_no",
         export_id().alias("id"),
         F.col("athlete_id"),
@@ -150,12 +167,6 @@ def normalize_export_activities(raw: DataFrame) -> DataFrame:
         F.coalesce(_nonempty("activity_name"), F.lit(UNTITLED)).alias("name"),
         export_date("activity_date").alias("activity_date"),
         F.col("activity_date").alias("_raw_date"),
-        F.coalesce(int_prefix("elapsed_time_1", "int"), int_prefix("elapsed_time", "int"), F.lit(0))
-        .alias("elapsed_time"),
-        F.coalesce(int_prefix("moving_time", "int"), F.lit(0)).alias("moving_time"),
-        fitted.alias("distance"),
-        int_prefix("max_heart_rate", "int").alias("max_heart_rate"),
-        int_prefix("average_heart_rate", "int").alias("average_heart_rate"),
         ((F.coalesce(F.col("average_heart_rate"), F.lit("")) != "")
          | (F.coalesce(F.col("max_heart_rate"), F.lit("")) != "")).alias("has_heartrate"),
         F.coalesce(_nonempty("gear"), _nonempty("bike"), _nonempty("activity_gear")).alias("gear_id"))
@@ -186,18 +197,21 @@ def _coord(arr: str, i: int) -> Column:
 
 
 def _int_or_null(c: str) -> Column:
-    return F.when(present(c), F.col(c)).try_cast("int")
+    return F.nullif(F.col(c).try_cast("int"), F.lit(0))
 
 
-def normalize_api_activities(payloads: DataFrame) -> DataFrame:
+def normalize_api_activities(payloads: DataFrame, fitted=FITTED) -> DataFrame:
     """API activity objects as activity columns: renamed, flattened, truncated, zero as missing.
 
+    ``out_of_range`` marks rows with a number that its column, one of
+    ``fitted``, can't hold.
+
     Landing columns (``fetched_at``, ``page``, ``sync_job_id``) are kept
     for ordering and bookkeeping.
     """
     zero = F.lit(0.0)
     return payloads.filter(F.col("id").isNotNull()).select(
-        "id", "athlete_id", "sync_job_id", "page", "fetched_at", api_out_of_range().alias("out_of_range"),
+        "id", "athlete_id", "sync_job_id", "page", "fetched_at", unfit(api_numbers(), fitted).alias("out_of_range"),
         type_id("type").alias("activity_type_id"),
         F.coalesce(F.when(F.col("name") != "", F.col("name")), F.lit(UNTITLED)).alias("name"),
         F.col("description"),
@@ -236,20 +250,21 @@ def normalize_api_activities(payloads: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("filename"))
 
 
-# API numbers and the columns that must hold them.
+# API numbers by the column that must hold them.
 API_NUMBERS = {"distance": "distance", "average_speed": "average_speed", "max_speed": "max_speed",
-               "total_elevation_gain": "elevation_gain", "elev_high": "elevation_high", "elev_low": "elevation_low",
+               "elevation_gain": "total_elevation_gain", "elevation_high": "elev_high", "elevation_low": "elev_low",
                "elapsed_time": "elapsed_time", "moving_time": "moving_time", "calories": "calories",
-               "average_watts": "average_watts", "max_watts": "max_watts"}
+               "average_watts": "average_watts", "max_watts": "max_watts",
+               "weighted_average_watts": "weighted_average_watts", "average_cadence": "average_cadence",
+               "max_cadence": "max_cadence", "average_temperature": "average_temp",
+               "average_heart_rate": "average_heartrate", "max_heart_rate": "max_heartrate"}
 
 
-def api_out_of_range() -> Column:
-    """True for an API activity with a number that its column can't hold."""
-    types = {f.name: f.dataType.simpleString() for f in schema("activities").fields}
-    lost = F.lit(False)
-    for name, column in API_NUMBERS.items():
-        lost = lost | (F.col(name).isNotNull() & F.col(name).try_cast(types[column]).isNull())
-    return lost
+def api_numbers() -> dict[str, Column]:
+    """The numbers of an API activity by the column that takes them."""
+    return {column: F.col(name) for column, name in API_NUMBERS.items()} | {
+        "start_latitude": F.get("start_latlng", F.lit(0)), "start_longitude": F.get("start_latlng", F.lit(1)),
+        "end_latitude": F.get("end_latlng", F.lit(0)), "end_longitude": F.get("end_latlng", F.lit(1))}
 
 
 def normalize_api_athletes(objects: DataFrame) -> DataFrame:
@@ -396,7 +411,3 @@ def select_sync_window(payloads: DataFrame, runs: DataFrame, cap: int | None = N
     if cap is not None:
         kept = top_k_per_group(kept, ["sync_job_id"], [F.col("start_date").desc(), F.col("id").asc()], cap)
     return kept.select("sync_job_id", "id", "start_date")
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

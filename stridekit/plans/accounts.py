@@ -138,7 +138,7 @@ def validate_account_tables(spark: SparkSession, root: str) -> DataFrame:
 
 def _faults(table: str, key: str, source: str, checks: dict[str, str]) -> str:
     faults = ", ".join(f"CASE WHEN NOT ({ok}) THEN '{field}' END" for field, ok in checks.items())
-    return (f"SELECT '{table}' AS table_name, {key} AS row_key, list_sort(list_filter([{faults}], x -> x IS NOT NULL)) "
+    return (f"SELECT '{table}' AS table_name, {key} AS row_key, list_sort(list_filter([{faults}], lambda x: x IS NOT NULL)) "
             f"AS violations FROM {source}")
 
 

@@ -93,13 +93,19 @@ EXPORT_LOADED = ["id", "athlete_id", "activity_type_id", "name", "activity_date"
                  "distance", "max_heart_rate", "average_heart_rate", "has_heartrate", "gear_id"]
 
 
-def checked_export_rows(export_rows: DataFrame, types: DataFrame) -> DataFrame:
+def checked_export_rows(export_rows: DataFrame, types: DataFrame, fitted=ingest.FITTED) -> DataFrame:
     """Normalised export rows with their type id and the list of load errors."""
-    rows = ingest.normalize_export_activities(export_rows)
+    rows = ingest.normalize_export_activities(export_rows, fitted)
     ids = types.select(F.col("name").alias("activity_type"), F.col("id").alias("activity_type_id"))
     return rows.join(ids, "activity_type", "left").withColumn("errors", ingest.export_errors())
 
 
+def last_valid_export(checked: DataFrame) -> DataFrame:
+    """Per id the last valid export row in file order."""
+    return latest_per_key(checked.filter(F.size("errors") == 0), ["id"],
+                          [F.col("source_file").desc(), F.col("line_no").desc(), F.col("athlete_id").desc()])
+
+
 def _table_columns(rows: DataFrame) -> list[str]:
     """The columns of ``rows`` that the activities table has."""
     return [f.name for f in schema("activities").fields if f.name in rows.columns]
@@ -126,9 +132,7 @@ def load_export_activities(spark: SparkSession, export_rows: DataFrame, activiti
     checked = read_parquet(spark, staged_path)
     quarantine = write_parquet(checked.filter(F.size("errors") > 0), new_work_path(spark, "export_rejects"))
     report = write_parquet(quality.load_report(checked), new_work_path(spark, "export_load_report"))
-    passing = checked.filter(F.size("errors") == 0)
-    batch = latest_per_key(passing, ["id"], [F.col("source_file").desc(), F.col("line_no").desc(),
-                                             F.col("athlete_id").desc()]).select(*_table_columns(passing))
+    batch = last_valid_export(checked).select(*_table_columns(checked))
     gear_new = ingest.derive_gear(ingest.export_gear_mentions(export_rows), gear)
     gear_path = write_parquet(gear_new, new_work_path(spark, "gear_appended"), mode="append")
     merged = merge.upsert(activities, batch, ["id"], as_of, fill=_beyond(batch, EXPORT_LOADED))
@@ -165,9 +169,9 @@ def sync_errors() -> F.Column:
                                    F.when(F.col("out_of_range"), F.lit("number_out_of_range"))))
 
 
-def checked_payloads(payloads: DataFrame) -> DataFrame:
+def checked_payloads(payloads: DataFrame, fitted=ingest.FITTED) -> DataFrame:
     """Normalised API rows (NULL ids dropped) with their rejection reasons."""
-    return ingest.normalize_api_activities(payloads).withColumn("errors", sync_errors())
+    return ingest.normalize_api_activities(payloads, fitted).withColumn("errors", sync_errors())
 
 
 def latest_valid(checked: DataFrame) -> DataFrame:
