@@ -8,14 +8,14 @@
    frequent values, with their long lists, are skipped.  How rare a value is
    comes from a count sketch of fixed size.  Any order would do for the
    result; a good one keeps the lists short.
-3. Each posted class is compared with the first one of its list.  Those that
-   agree in enough coordinates form families, far wider than the links.
+3. All classes of a list are compared with each other.  Those that agree in
+   enough coordinates form families, far wider than the links.
 4. Within a family the links are confirmed on the full sets.  Families are
    cut into blocks of bounded size that share some pilot texts.  What the
    blocks leave apart is compared with all blocks, so no link is lost.
 
-Lists and families are reduced to their first member or searched from seed
-to seed; pairs within a group are never written out.
+Of the pairs within a list or family, only as many are written out as
+connect its groups.
 """
 
 from __future__ import annotations
@@ -28,15 +28,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stridekit.llm.blocks import slices, visits
+from stridekit.llm.blocks import slices, sorted_groups, visits
 from stridekit.llm.components import connected_components
 from stridekit.llm.staging import stage
 from stridekit.llm.text_blocks import hash_spans, mix
+from stridekit.llm.vector_dedup import connecting_links
 
 COORDINATES = 32
 MATCHES = 13
 PREFIX = COORDINATES - MATCHES + 1
 SKETCH_BITS = 18
+LIST_ROWS = 2048
 BLOCK_CHARS = 1 << 20
 FAMILY_BLOCK_CHARS = 1 << 22
 PILOTS = 8
@@ -164,22 +166,61 @@ def postings(classes: DataFrame, counts: np.ndarray) -> DataFrame:
     return classes.select("rep", "signature").mapInArrow(post, "key bigint, rep bigint, short binary")
 
 
-def families(classes: DataFrame) -> DataFrame:
-    """Groups (id, component) of classes that agree with a common neighbour in ``MATCHES`` coordinates."""
-    posted = stage(postings(classes, value_counts(classes)), "postings")
-    firsts = stage(posted.groupBy("key").agg(F.min(F.struct("rep", "short")).alias("first"), F.count(F.lit(1)).alias("n"))
-                   .filter("n > 1").select("key", "first"), "first-posted")
-    met = posted.join(firsts, "key").filter("rep != first.rep").select(
-        "rep", "short", F.col("first.rep").alias("first_rep"), F.col("first.short").alias("first_short")).distinct()
+def agreeing(one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """Table of which rows of ``one`` and ``two`` have the same byte in ``MATCHES`` coordinates or more."""
+    step = 1 + (1 << 19) // len(two)
+    return np.concatenate([(one[i:i + step, None] == two).sum(axis=2, dtype=np.uint8) >= MATCHES
+                           for i in range(0, len(one), step)])
 
-    def agree(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            one, two = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, COORDINATES)
-                        for c in ("short", "first_short"))
-            near = pa.array((one == two).sum(axis=1) >= MATCHES)
-            yield pa.RecordBatch.from_arrays([batch.column(c).filter(near) for c in ("rep", "first_rep")], ["a", "b"])
 
-    return connected_components(met.mapInArrow(agree, "a bigint, b bigint"))
+def _coordinates(short: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(short), np.uint8).reshape(-1, COORDINATES)
+
+
+def _links_in_list(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links that connect all agreeing classes of each block of a list."""
+    for tile in sorted_groups(batches, "tile"):
+        short, reps = _coordinates(tile.column("short").to_pylist()), tile.column("rep").to_numpy()
+        near = agreeing(short, short)
+        if near.sum() > len(near):
+            links = reps[connecting_links(near)]
+            yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
+
+
+def _links_across_blocks(met: pd.DataFrame) -> pd.DataFrame:
+    """Links between the groups of visiting classes and the other groups that agree with them in a block."""
+    guests, hosts = met[met.visits], met[~met.visits]
+    near = agreeing(_coordinates(guests.short.tolist()), _coordinates(hosts.short.tolist()))
+    a, b = (near & (guests.label.to_numpy()[:, None] != hosts.label.to_numpy())).nonzero()
+    return pd.DataFrame({"a": guests.label.to_numpy()[a], "b": hosts.label.to_numpy()[b]}).drop_duplicates()
+
+
+def families(classes: DataFrame) -> DataFrame:
+    """Groups (id, component) of classes connected by agreement in ``MATCHES`` coordinates.
+
+    All classes of a list are compared with each other.  A list of more than
+    ``LIST_ROWS`` is cut into blocks.  Classes that the blocks have linked are
+    one group from then on, and whatever is outside the list's largest group
+    meets all of its blocks.
+    """
+    posted = stage(postings(classes, value_counts(classes)), "postings")
+    long = stage(posted.groupBy("key").count().filter(F.col("count") > LIST_ROWS)
+                 .select("key", F.ceil(F.col("count") / LIST_ROWS).alias("blocks")), "long-lists")
+    block = F.pmod(F.xxhash64("key", "rep"), F.coalesce("blocks", F.lit(1).cast("bigint")))
+    dealt = posted.join(long, "key", "left").select(F.xxhash64("key", block).alias("tile"), "rep", "short")
+    links = stage(dealt.repartition("tile").sortWithinPartitions("tile").mapInArrow(_links_in_list, "a bigint, b bigint")
+                  .distinct(), "agreeing")
+    found = connected_components(links)
+    if not long.limit(1).count():
+        return found
+    rows = stage(posted.join(long, "key").withColumn("block", block)
+                 .join(found.withColumnRenamed("component", "label"), F.col("rep") == F.col("id"), "left")
+                 .select("key", "short", "block", "blocks", F.coalesce("label", "rep").alias("label")), "long-list-members")
+    main = (rows.groupBy("key", "label").count().groupBy("key")
+            .agg(F.max(F.struct("count", "label")).alias("main")).select("key", F.col("main.label").alias("main")))
+    met = visits(rows.join(main, "key").withColumn("visits", F.col("label") != F.col("main")).drop("main"), "key")
+    more = met.groupBy("key", "at", "party").applyInPandas(_links_across_blocks, "a bigint, b bigint")
+    return connected_components(links.union(more))
 
 
 class SetIndex:

@@ -64,6 +64,17 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch, block_chars):
     assert got == {i: (len(sets[i]), of[i], of[i] == i) for i in range(len(texts))}
 
 
+@pytest.mark.parametrize("list_rows", [near_dedup.LIST_ROWS, 2])
+def test_families_hold_pairs_that_come_first_in_no_list(spark, monkeypatch, list_rows):
+    """Each value that the last two share is also in an earlier signature, unlike both."""
+    monkeypatch.setattr(near_dedup, "LIST_ROWS", list_rows)
+    signs = np.random.default_rng(5).integers(0, 2**32, (34, 32), dtype=np.uint32)
+    signs[33, :26] = signs[32, :26]
+    signs[range(26), range(26)] = signs[32, :26]
+    classes = spark.createDataFrame([(i, bytearray(s.tobytes())) for i, s in enumerate(signs)], "rep bigint, signature binary")
+    assert {tuple(r) for r in near_dedup.families(classes).collect()} == {(32, 32), (33, 32)}
+
+
 def brute_cut(texts, length):
     data = [(t or "").encode() for t in texts]
     seen = {}
