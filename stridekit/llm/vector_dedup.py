@@ -79,6 +79,13 @@ def unit_rows(vectors: list[bytes], dtype: str) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def by_width(vectors: list[bytes]) -> Iterator[np.ndarray]:
+    """Places of the vectors of each width."""
+    sizes = np.array([len(v) for v in vectors])
+    for size in np.unique(sizes):
+        yield np.flatnonzero(sizes == size)
+
+
 def packed_vectors(embeddings: DataFrame, dtype: str) -> DataFrame:
     """vec_id and the vector's bytes; null for a vector that is null, zero, or not finite throughout."""
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,13 +108,11 @@ def bucket_posts(classes: DataFrame, dtype: str) -> DataFrame:
     def post(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors = batch.column("vector").to_pylist()
-            sizes = np.array([len(v) for v in vectors])
-            for size in np.unique(sizes):
-                rows = np.flatnonzero(sizes == size)
+            for rows in by_width(vectors):
                 for part in np.array_split(rows, len(rows) // 4096 + 1):
                     unit = unit_rows([vectors[i] for i in part], dtype)
                     for table in range(TABLES):
-                        codes = buckets(unit, table, HASHES, PROBES) * 1024 + table + 64 * (int(size) % 16)
+                        codes = buckets(unit, table, HASHES, PROBES) * 64 + table
                         which = pa.array(np.repeat(part, codes.shape[1]))
                         yield pa.RecordBatch.from_arrays(
                             [pa.array(codes.ravel()), batch.column("rep").take(which), batch.column("vector").take(which)],
@@ -134,28 +139,27 @@ def found_links(classes: DataFrame, dtype: str, cosine: float) -> DataFrame:
 
     A bucket of more than ``BLOCK_ROWS`` is cut into blocks, and each pair of blocks meets in a task of its own.
     """
-    posts = stage(bucket_posts(classes, dtype), "bucket-posts")
-    large = stage(posts.groupBy("bucket").count().filter(F.col("count") > BLOCK_ROWS)
-                  .select("bucket", F.ceil(F.col("count") / BLOCK_ROWS).alias("blocks")), "large-buckets")
+    posts = stage(bucket_posts(classes, dtype).withColumn("width", F.octet_length("vector")), "bucket-posts")
+    large = stage(posts.groupBy("bucket", "width").count().filter(F.col("count") > BLOCK_ROWS)
+                  .select("bucket", "width", F.ceil(F.col("count") / BLOCK_ROWS).alias("blocks")), "large-buckets")
     blocks = F.coalesce("blocks", F.lit(1).cast("bigint"))
     own = F.pmod(F.xxhash64("rep"), blocks)
-    dealt = (posts.join(large, "bucket", "left")
-             .select("bucket", "rep", "vector", own.alias("own"),
+    dealt = (posts.join(large, ["bucket", "width"], "left")
+             .select("bucket", "width", "rep", "vector", own.alias("own"),
                      F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)).alias("other"))
-             .select(F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("tile"),
+             .select(F.xxhash64("bucket", "width", F.least("own", "other"), F.greatest("own", "other")).alias("tile"),
                      "rep", "vector"))
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in sorted_groups(batches, "tile"):
-            vectors = tile.column("vector").to_pylist()
-            if len(set(map(len, vectors))) > 1:
-                continue
-            unit, reps = unit_rows(vectors, dtype), tile.column("rep").to_numpy()
-            linked = unit @ unit.T >= cosine
-            some = np.flatnonzero(linked.sum(axis=1) > 1)
-            if len(some):
-                links = reps[some[connecting_links(linked[np.ix_(some, some)])]]
-                yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
+            vectors, reps = tile.column("vector").to_pylist(), tile.column("rep").to_numpy()
+            for rows in by_width(vectors):
+                unit = unit_rows([vectors[i] for i in rows], dtype)
+                linked = unit @ unit.T >= cosine
+                some = np.flatnonzero(linked.sum(axis=1) > 1)
+                if len(some):
+                    links = reps[rows[some[connecting_links(linked[np.ix_(some, some)])]]]
+                    yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
 
     return (dealt.repartition("tile").sortWithinPartitions("tile").mapInArrow(compare, "a bigint, b bigint")
             .distinct())
@@ -169,9 +173,13 @@ def count_links(members: DataFrame, dtype: str, cosine: float) -> DataFrame:
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                one, two = (unit_rows(batch.column(c).to_pylist(), dtype) for c in ("vector", "first"))
+                vectors, firsts = (batch.column(c).to_pylist() for c in ("vector", "first"))
+                outer = np.zeros(len(vectors), bool)
+                for rows in by_width(vectors):
+                    one, two = (unit_rows([side[i] for i in rows], dtype) for side in (vectors, firsts))
+                    outer[rows] = (one * two).sum(axis=1) < inner
                 yield pa.RecordBatch.from_arrays(
-                    [*batch.columns[:4], pa.array((one * two).sum(axis=1) < inner)],
+                    [*batch.columns[:4], pa.array(outer)],
                     ["id", "component", "vector", "weight", "visits"])
 
     placed = stage(members.join(first, "component").select("id", "component", "vector", "weight", "first").mapInArrow(

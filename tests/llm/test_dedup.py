@@ -135,6 +135,14 @@ def test_vectors_match_all_pairs(spark, monkeypatch, block_rows):
     assert got == {i: (count[i], of[i], of[i] == i) for i in range(len(rows))}
 
 
+def test_vectors_of_two_widths_keep_their_links(spark):
+    """Axis vectors of both widths fall into the same buckets."""
+    rows = [[float(k == i // 2) + 0.01 * (i % 2) * (k == 9) for k in range(width)] for width in (64, 128) for i in range(8)]
+    table = spark.createDataFrame(list(enumerate(rows)), "vec_id bigint, embedding array<float>").coalesce(1)
+    got = {r.vec_id: (r.n_links, r.component_id) for r in near_duplicate_vectors(table).collect()}
+    assert got == {i: (1, i - i % 2) for i in range(16)}
+
+
 @pytest.mark.parametrize("job", [deduplicate, near_duplicates, remove_repeats])
 def test_empty_tables_give_empty_results(spark, job):
     assert job(documents(spark, ["x"]).limit(0)).count() == 0
