@@ -21,6 +21,9 @@ EXCERPTS = 400
 EXCERPT_CHARS = 200
 LEVEL = 3
 SHORT_BYTES = 400
+# Of labelled documents that were neither held out nor in the dictionaries, 98% have a larger margin; of documents in a
+# language without a dictionary, 27%, and hardly any of those over 4,000 characters.
+MIN_MARGIN = 0.01
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -83,7 +86,7 @@ class CompressionClassifier:
         return sizes[0][1], 1.0 - sizes[0][0] / sizes[1][0]
 
 
-def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float = 0.0) -> DataFrame:
+def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float = MIN_MARGIN) -> DataFrame:
     """Predict the language of every row of ``docs`` from its text alone.
 
     Returns doc_id, held_out, lang_pred, score (the margin, 0 to 1) and
@@ -105,7 +108,7 @@ def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], min_margi
     return rows.mapInArrow(judge, "doc_id bigint, held_out boolean, lang_pred string, score double, rejected boolean")
 
 
-def keep_identified(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float = 0.0) -> DataFrame:
+def keep_identified(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float = MIN_MARGIN) -> DataFrame:
     """The rows of ``docs`` whose language is clear, with all their columns as they are."""
     judged = F.pandas_udf(_clear(dictionaries, min_margin), "boolean")
     return docs.filter(judged(docs["text"]))

@@ -110,3 +110,13 @@ def test_quotes_name_what_is_answered(spark):
     assert [(got[k].parent_conv, got[k].parent_turn, got[k].depth, got[k].thread_turn) for k in sorted(got)] == [
         (None, None, 0, 0), (1, 0, 1, 0), (1, 1, 2, 0), (1, 1, 2, 0), (None, None, 0, 1)]
     assert got[1, 2].text == "See you there then" and got[2, 1].text == ""
+
+
+def test_unknown_languages_and_random_letters_are_rejected(spark, docs):
+    known = learn_dictionaries(docs.filter(~held_out(docs["doc_id"]) & (docs["lang"] != "es")))
+    unknown = identify_language(docs.filter("lang = 'es' and length(text) > 1000"), known)
+    assert unknown.agg(F.avg(F.col("rejected").cast("int"))).first()[0] > 0.8
+    # Made-up letters without any language.
+    draw = np.random.default_rng(2)
+    noise = [(i, "".join(draw.choice(list("abcdefghijklmnopqrstuvwxyz    "), 3000))) for i in range(20)]
+    assert keep_identified(spark.createDataFrame(noise, "doc_id bigint, text string"), known).count() == 0
