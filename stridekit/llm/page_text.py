@@ -1,33 +1,33 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host share a template.  A few pages per host are parsed and
-their trees aligned by simple tree matching.  Aligned nodes with the same
-text are template; those whose text differs are slots.  The smallest subtree
-that holds nearly all text of the slots is the host's content area, and its
-path is the wrapper that is applied to every page of the host.  Menus,
-adverts, forms, comments and the like are left out by tag and class name.
+Pages of one host share templates.  The trees of all its pages are aligned by
+path: the tags and names from the root to a block.  A text that four fifths of
+the pages with a path have there, and at least three, is template; all else
+there is a slot, and slots are content.  Since the path has the names, each layout of a host is judged by
+its own pages.
+
+Menus, adverts, comments and the like vary too.  Their tags and class names
+are hints: such an element is left out unless it holds most of the varying
+text of the pages that have it.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from hashlib import blake2b
 from html import unescape
 
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridekit.llm.blocks import slices
 from stridekit.llm.staging import stage
 from stridekit.llm.url_filter import url_host
 
-PAGES_PER_HOST = 6
-SAMPLE_CHARS = 40_000
 DEEPEST = 256
-CONTENT_SHARE = 0.9
 RAW = "script|style|textarea|title|noscript|template|svg|iframe"
 TOKEN = re.compile(
     rf"<!--.*?(?:-->|$)|<({RAW})\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</\1\s*>|$)"
@@ -37,7 +37,8 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
           "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time",
           "tt", "u", "var", "wbr"}
-BOILERPLATE_TAGS = {"nav", "header", "footer", "aside", "form", "head", "button", "select", "dialog", "menu"}
+BOILERPLATE_TAGS = {"nav", "footer", "aside", "head", "button", "select", "dialog", "menu"}
+HINT_TAGS = {"header", "form"}
 BOILERPLATE_NAMES = {
     "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
     "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "header", "menu", "nav",
@@ -48,24 +49,31 @@ CLOSES_P = {"p", "div", "ul", "ol", "dl", "table", "section", "article", "main",
 
 
 class Node:
-    """An element: its tag, whether it is boilerplate, and its children (elements and texts) in order."""
+    """An element and its children (elements and texts) in order.
 
-    __slots__ = ("tag", "skip", "parts")
+    ``path`` stands for the tags and names from the root, ``hints`` for the
+    paths of the elements around it, itself included, that look like boilerplate.
+    """
+
+    __slots__ = ("tag", "path", "hints", "parts")
+
+    def __init__(self, tag: str, path: int = 0, hints: tuple[int, ...] = ()):
+        self.tag, self.path, self.hints, self.parts = tag, path, hints, []
 
-    def __init__(self, tag: str, skip: bool = False):
-        self.tag, self.skip, self.parts = tag, skip, []
 
-    def elements(self) -> list[Node]:
-        return [p for p in self.parts if isinstance(p, Node) and not p.skip]
+def path_hash(above: int, name: str) -> int:
+    return int.from_bytes(blake2b(f"{above} {name}".encode(errors="replace"), digest_size=8).digest(), "little", signed=True)
 
 
-def _is_boilerplate(tag: str, attributes: str) -> bool:
-    if tag in BOILERPLATE_TAGS:
-        return True
-    if tag in ("html", "body", "main", "article"):
-        return False
+element_path = lru_cache(1 << 16)(path_hash)
+
+
+def _child(parent: Node, tag: str, attributes: str) -> Node:
     names = " ".join(m.strip("\"'") for m in NAMES.findall(attributes)) if "=" in attributes else ""
-    return bool(names) and not BOILERPLATE_NAMES.isdisjoint(re.split(r"[^a-z]+", names.lower()))
+    words = [w for w in re.split(r"[^a-z]+", names.lower()) if w]
+    path = element_path(parent.path, " ".join([tag, *words]))
+    hinted = tag in HINT_TAGS or tag not in ("main", "article") and not BOILERPLATE_NAMES.isdisjoint(words)
+    return Node(tag, path, (*parent.hints, path) if hinted else parent.hints)
 
 
 def parse(html: str) -> Node:
@@ -101,7 +109,7 @@ def parse(html: str) -> Node:
                     break
         elif tag in ("li", "tr", "td", "th", "dt", "dd", "option") and open_[-1].tag == tag:
             open_.pop()
-        node = Node(tag, _is_boilerplate(tag, m[4]))
+        node = _child(open_[-1], tag, m[4])
         open_[-1].parts.append(node)
         if tag not in VOID and not m[4].endswith("/") and len(open_) < DEEPEST:
             open_.append(node)
@@ -109,103 +117,90 @@ def parse(html: str) -> Node:
     return top
 
 
-def blocks(top: Node) -> list[str]:
-    """Texts of the blocks below ``top`` in page order; white space inside a block is one space."""
-    out: list[str] = []
+def blocks(top: Node) -> list[tuple[str, Node]]:
+    """Texts below ``top`` in page order, each with the element it stands in; white space inside a block is one space.
+
+    Elements that never hold content, such as menus, are left out, as are
+    inline ones that look like boilerplate and hold no blocks.
+    """
+    out: list[tuple[str, Node]] = []
     run: list[str] = []
+    inside = top
 
     def close() -> None:
         text = " ".join(unescape("".join(run)).split())
         run.clear()
         if text:
-            out.append(text)
+            out.append((text, inside))
 
     stack: list = [top]
     while stack:
         part = stack.pop()
-        if part is None:
+        if isinstance(part, tuple):
             close()
+            inside, = part
         elif isinstance(part, str):
             run.append(part)
-        elif not part.skip or part is top:
-            if part.tag == "br":
-                run.append(" ")
-            elif part.tag not in INLINE:
+        elif part.tag == "br":
+            run.append(" ")
+        elif part.tag not in BOILERPLATE_TAGS:
+            hinted = part.hints != inside.hints
+            if part.tag not in INLINE or hinted and any(isinstance(p, Node) and p.tag not in INLINE for p in part.parts):
                 close()
-                stack.append(None)
+                stack.append((inside,))
+                inside = part
+            elif hinted:
+                continue
             stack.extend(reversed(part.parts))
     close()
     return out
 
 
-def match_children(a: Node, b: Node) -> list[tuple[Node, Node]]:
-    """Pairs of children that simple tree matching aligns: equal tags, in order, as many nodes as possible."""
-    left, right = a.elements(), b.elements()
-    best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
-    for i, x in enumerate(left):
-        for j, y in enumerate(right):
-            same = 1 + min(len(x.parts), len(y.parts)) if x.tag == y.tag else 0
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + same)
-    pairs, i, j = [], len(left), len(right)
-    while i and j:
-        if best[i][j] == best[i - 1][j]:
-            i -= 1
-        elif best[i][j] == best[i][j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            pairs.append((left[i], right[j]))
-    return pairs[::-1]
-
-
-def slot_text(a: Node, b: Node, path: str, found: Counter) -> int:
-    """Characters of ``a`` that differ from their aligned counterpart in ``b``, summed by path into ``found``."""
-    own = lambda node: " ".join("".join(p for p in node.parts if isinstance(p, str)).split())
-    pairs = match_children(a, b)
-    varying = len(own(a)) * (own(a) != own(b)) + sum(slot_text(x, y, f"{path}/{x.tag}", found) for x, y in pairs)
-    aligned = {id(x) for x, _ in pairs}
-    varying += sum(sum(map(len, blocks(x))) for x in a.elements() if id(x) not in aligned)
-    found[path] += varying
-    return varying
-
-
-def induce_wrapper(pages: list[str]) -> str:
-    """Path of the content area shared by ``pages``: the deepest one that holds nearly all varying text."""
-    trees = [parse(p) for p in pages]
-    found: Counter = Counter()
-    for a, b in zip(trees, trees[1:]):
-        slot_text(a, b, "", found)
-    path = ""
-    while True:
-        inner = [p for p in found if p.startswith(path + "/") and "/" not in p[len(path) + 1:]
-                 and p.rpartition("/")[2] not in INLINE | {"p", "li", "h1", "h2", "h3"}]
-        best = max(inner, key=lambda p: (found[p], p), default=None)
-        if best is None or found[best] < CONTENT_SHARE * found[""] or not found[""]:
-            return path
-        path = best
-
-
-def main_text(html: str | None, wrapper: str | None) -> str:
-    """Text of the content area that ``wrapper`` names; all of the page but boilerplate where it does not fit."""
-    top = parse(html or "")
-    areas = [top]
-    for tag in (wrapper or "").split("/")[1:]:
-        areas = [x for a in areas for x in a.elements() if x.tag == tag]
-    text = "\n".join(b for a in areas for b in blocks(a))
-    return text or "\n".join(blocks(top))
-
-
-def host_wrappers(pages: DataFrame, per_host: int = PAGES_PER_HOST) -> DataFrame:
-    """One wrapper per host, learned from ``per_host`` pages chosen by hash, those under ``SAMPLE_CHARS`` first."""
-    order = Window.partitionBy("host").orderBy(F.length("html") > SAMPLE_CHARS, F.xxhash64("html"))
-    sample = (pages.filter("html is not null").select(url_host(F.col("url")).alias("host"), "html")
-              .withColumn("n", F.row_number().over(order)).filter(F.col("n") <= per_host))
-
-    def induce(group: pd.DataFrame) -> pd.DataFrame:
-        distinct = sorted(set(h[:SAMPLE_CHARS] for h in group.html))
-        return pd.DataFrame({"host": group.host[:1], "wrapper": [induce_wrapper(distinct)]})
-
-    return sample.select("host", "html").groupBy("host").applyInPandas(induce, "host string, wrapper string")
+def main_text(html: str | None, template: set[int] = frozenset(), content: set[int] = frozenset()) -> str:
+    """Text of a page without its host's template.
+
+    ``template`` has the texts (``path_hash`` of path and text) that are
+    constant, ``content`` the paths that hold content though they look like
+    boilerplate.  Where nothing is left, the template stays, and then what
+    looks like boilerplate.
+    """
+    found = blocks(parse(html or ""))
+    likely = [(text, node) for text, node in found if content.issuperset(node.hints)]
+    slots = [(text, node) for text, node in likely if path_hash(node.path, text) not in template]
+    return "\n".join(text for text, _ in slots or likely or found)
+
+
+def page_blocks(pages: DataFrame) -> DataFrame:
+    """The distinct blocks of each distinct page: host, page, path, said, n_chars and hints."""
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            rows = []
+            for host, page, html in zip(*(batch.column(c).to_pylist() for c in ("host", "page", "html"))):
+                found = {path_hash(node.path, text): (node.path, len(text), node.hints) for text, node in blocks(parse(html))}
+                rows += [(host, page, path, said, n, hints) for said, (path, n, hints) in found.items()]
+            kinds = [pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
+            columns = zip(*rows) if rows else [[]] * 6
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
+                                             ["host", "page", "path", "said", "n_chars", "hints"])
+
+    rows = pages.filter("html is not null").select(url_host(F.col("url")).alias("host"), F.xxhash64("html").alias("page"), "html")
+    return rows.mapInArrow(read, "host string, page bigint, path bigint, said bigint, n_chars bigint, hints array<bigint>").distinct()
+
+
+def host_wrappers(pages: DataFrame) -> DataFrame:
+    """What ``main_text`` needs to know of each host, from all of its pages: host, template and content."""
+    found = stage(page_blocks(pages), "page-blocks")
+    having = found.groupBy("host", "path").agg(F.count_distinct("page").alias("pages"))
+    constant = stage(found.groupBy("host", "path", "said").count().filter("count > 2").join(having, ["host", "path"])
+                     .filter("5 * count >= 4 * pages").select("host", "said"), "template")
+    varying = found.join(constant, ["host", "said"], "left_anti")
+    whole = varying.groupBy("host", "page").agg(F.sum("n_chars").alias("whole"))
+    held = (varying.select("host", "page", "n_chars", F.explode("hints").alias("hint"))
+            .groupBy("host", "page", "hint").agg(F.sum("n_chars").alias("part")))
+    content = (held.join(whole, ["host", "page"]).groupBy("host", "hint")
+               .agg(F.sum("part").alias("part"), F.sum("whole").alias("whole")).filter("2 * part > whole"))
+    return (constant.groupBy("host").agg(F.collect_set("said").alias("template"))
+            .join(content.groupBy("host").agg(F.collect_set("hint").alias("content")), "host", "full"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -213,19 +208,19 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Returns page_id, url, text and n_chars.  Blocks stand in page order, one
     per line.  A null or empty page has an empty text.  A page whose host has
-    no wrapper is read as a whole, without boilerplate.  Repeated rows are
+    no template is read as a whole, without boilerplate.  Repeated rows are
     read each; other columns are ignored; an empty table gives an empty result.
     """
     wrappers = stage(host_wrappers(pages), "wrappers")
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            html, wrapper = batch.column("html").to_pylist(), batch.column("wrapper").to_pylist()
-            texts = [main_text(h, w) for h, w in zip(html, wrapper)]
+            html, template, content = (batch.column(c).to_pylist() for c in ("html", "template", "content"))
+            texts = [main_text(h, set(t or ()), set(c or ())) for h, t, c in zip(html, template, content)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()),
                  pa.array(map(len, texts), pa.int64())], ["page_id", "url", "text", "n_chars"])
 
     rows = pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host")).join(wrappers, "host", "left")
-    return rows.select("page_id", "url", "html", "wrapper").mapInArrow(
+    return rows.select("page_id", "url", "html", "template", "content").mapInArrow(
         extract, "page_id bigint, url string, text string, n_chars bigint")

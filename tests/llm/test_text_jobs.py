@@ -83,7 +83,24 @@ def test_page_text_is_the_article(spark):
         text = f"Title {i}\nOne & two three {i}\nFour {i}"
         assert got[i] == (text, len(text))
     assert got[5] == got[6] == ("", 0)
-    assert main_text("<div>" * 5000 + "deep", None) == "deep"
+    assert main_text("<div>" * 5000 + "deep") == "deep"
+
+
+def test_page_text_keeps_content_whatever_its_element_is_called(spark):
+    form = ('<body><form id="aspnetForm"><div class="search">Find {0}</div><div class="content no-sidebar"><p>All rights reserved'
+            '<p>A long report about day {0} and all that came of it</div></form>')
+    rows = [(i, "http://a.example/x", form.format(i)) for i in range(5)]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert got == {i: f"A long report about day {i} and all that came of it" for i in range(5)}
+
+
+def test_page_text_keeps_every_slot_of_every_layout(spark):
+    article = "<article><h1>Title {0}</h1><p>Lead {0}</p><div>" + "<p>Body {0} " + "word " * 80 + "</div></article>"
+    other = "<article><div>Note {0}</div><section>" + "Report {0} " + "term " * 80 + "</section></article><div>Imprint</div>"
+    rows = [(i, "http://a.example/x", (other if i > 8 else article).format(i)) for i in range(12)]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert got == {i: f"Note {i}\nReport {i} " + " ".join(["term"] * 80) if i > 8 else
+                   f"Title {i}\nLead {i}\nBody {i} " + " ".join(["word"] * 80) for i in range(12)}
 
 
 def test_url_rules_and_learned_verdicts(spark):
