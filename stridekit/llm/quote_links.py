@@ -1,10 +1,12 @@
 """Linking quotations to the messages they come from.
 
 Lines that start with ``>`` quote an earlier message; more marks quote a
-deeper level.  Every quoted line is normalised and hashed, and joined to the
-message that first said it in its own words.  The first level names the
-message that is answered, which gives each message its place in a tree of
-replies.  The quotes can then be dropped without losing who answers whom.
+deeper level.  Consecutive lines of one level are a passage.  Every passage is
+normalised and hashed as a whole, by line and by sentence, and joined to the
+message that first said it in its own words, so a quote that was re-wrapped
+still finds its origin.  The first level names the message that is answered,
+which gives each message its place in a tree of replies; where that message
+is missing, the next level takes its place.  The quotes can then be dropped without losing who answers whom.
 """
 
 from __future__ import annotations
@@ -14,7 +16,10 @@ from pyspark.sql import functions as F
 
 from stridekit.llm.staging import stage
 
-MARKS = r"^[\t ]*((?:>[\t ]*)*)"
+LOOSE_MARKS = r"(?dm)^[\t ]+(?=>)|(?<=>)[\t ]+(?=>)|\r(?=\n)"
+EMPTY_LINES = r"(?dm)^[>\t ]*\n"
+PASSAGE = r"(?dm)^(>*+)[^\n]*+(?:\n\1(?!>)[^\n]*+)*+"
+SENTENCE_END = r"(?<=[.!?…])\s+|(?<=[。！？])"
 MIN_LETTERS = 8
 
 
@@ -23,13 +28,23 @@ def normalised(line: Column) -> Column:
     return F.lower(F.regexp_replace(line, r"[^\p{L}\p{N}]+", ""))
 
 
-def message_lines(messages: DataFrame) -> DataFrame:
-    """One row per line: conv_id, turn, position, level (0: own words) and the line without its marks."""
-    lines = F.posexplode(F.split(F.coalesce("text", F.lit("")), r"\r?\n")).alias("position", "raw")
-    marks = F.regexp_extract("raw", MARKS, 1)
-    return (messages.select("conv_id", "turn", lines)
-            .select("conv_id", "turn", "position", F.regexp_count(marks, F.lit(">")).alias("level"),
-                    F.regexp_replace("raw", MARKS, "").alias("line")))
+def _units(parts: Column, kind: str, lines: Column) -> Column:
+    """Hash and number of letters of each part; a part that is found counts for ``lines`` lines."""
+    return F.transform(F.transform(parts, normalised), lambda said: F.struct(
+        F.lit(kind).alias("kind"), F.xxhash64(said).alias("hash"), F.length(said).alias("letters"), lines.alias("lines")))
+
+
+def message_units(messages: DataFrame) -> DataFrame:
+    """Passages, lines and sentences of each message: conv_id, turn, level (0: own words), kind, hash, letters, lines."""
+    text = F.regexp_replace(F.regexp_replace(F.coalesce("text", F.lit("")), LOOSE_MARKS, ""), EMPTY_LINES, "")
+    passages = messages.select("conv_id", "turn", F.explode(F.regexp_extract_all(text, F.lit(PASSAGE), F.lit(0))).alias("passage"))
+    lines = F.split("passage", "\n")
+    sentences = F.split(F.regexp_replace("passage", r"\n>*", " "), SENTENCE_END)
+    one = F.lit(1)
+    units = F.concat(_units(F.array("passage"), "passage", F.size(lines)), _units(lines, "line", one),
+                     _units(sentences, "sentence", one))
+    return (passages.select("conv_id", "turn", F.length(F.regexp_extract("passage", "^>*", 0)).alias("level"), F.inline(units))
+            .filter("letters > 0"))
 
 
 def own_words(text: Column) -> Column:
@@ -41,27 +56,27 @@ def own_words(text: Column) -> Column:
 def answered_messages(messages: DataFrame) -> DataFrame:
     """The message that each message answers: conv_id, turn, parent (conv_id, turn) and quoted_lines.
 
-    A quoted line counts for the first message of its conversation that has
-    it as own words, or else for the first of all conversations.  Origins are
-    reduced to one row per line before the join, so a line that a third of
-    all messages share joins like any other.  The parent is the earlier
-    message with the most quoted lines of the first level; ties go to the
-    latest.
+    What is quoted counts for the first message of its conversation that has
+    it as own words, or else, from ``MIN_LETTERS`` letters on, for the first
+    of all conversations.  Origins are reduced to one row per hash before the
+    join, so a line that a third of all messages share joins like any other.
+    The parent is the earlier message with the most quoted lines of the first
+    level that is found; ties go to the latest.  Where lines were re-wrapped,
+    whole passages or sentences count instead.
     """
-    said = normalised(F.col("line"))
-    lines = (message_lines(messages).filter("level < 2")
-             .select("conv_id", "turn", "level", F.xxhash64(said).alias("hash"), F.length(said).alias("n"))
-             .filter(F.col("n") >= MIN_LETTERS).drop("n"))
+    units = stage(message_units(messages), "message-units")
     place = F.struct("conv_id", "turn")
-    near = lines.filter("level = 0").groupBy("conv_id", "hash").agg(F.min("turn").alias("near_turn"))
-    far = lines.filter("level = 0").groupBy("hash").agg(F.min(place).alias("far"))
-    quoted = lines.filter("level = 1").groupBy("conv_id", "turn", "hash").count()
+    own = units.filter("level = 0")
+    near = own.groupBy("conv_id", "hash").agg(F.min("turn").alias("near_turn"))
+    far = own.filter(F.col("letters") >= MIN_LETTERS).groupBy("hash").agg(F.min(place).alias("far"))
+    quoted = units.filter("level > 0").groupBy("conv_id", "turn", "level", "kind", "hash").agg(F.sum("lines").alias("lines"))
     in_conversation = F.when(F.col("near_turn") < F.col("turn"), F.struct("conv_id", F.col("near_turn").alias("turn")))
     found = (quoted.join(near, ["conv_id", "hash"], "left").join(far, "hash", "left")
-             .select("conv_id", "turn", "count", F.coalesce(in_conversation, "far").alias("parent"))
+             .select("conv_id", "turn", "level", "kind", "lines", F.coalesce(in_conversation, "far").alias("parent"))
              .filter(F.col("parent") < place))
-    votes = found.groupBy("conv_id", "turn", "parent").agg(F.sum("count").alias("quoted_lines"))
-    best = F.max(F.struct("quoted_lines", "parent")).alias("best")
+    votes = (found.groupBy("conv_id", "turn", "level", "parent", "kind").agg(F.sum("lines").alias("lines"))
+             .groupBy("conv_id", "turn", "level", "parent").agg(F.max("lines").alias("quoted_lines")))
+    best = F.max(F.struct((-F.col("level")).alias("nearness"), "quoted_lines", "parent")).alias("best")
     return votes.groupBy("conv_id", "turn").agg(best).select("conv_id", "turn", "best.parent", "best.quoted_lines")
 
 

@@ -129,6 +129,18 @@ def test_quotes_name_what_is_answered(spark):
     assert got[1, 2].text == "See you there then" and got[2, 1].text == ""
 
 
+def test_short_rewrapped_and_deeper_quotes_find_their_message(spark):
+    # Made-up chat turns with quotes as mail clients write them.
+    rows = [(1, 0, "user", "Shall we take the early train,\nor the one at noon? I can do both."), (1, 1, "assistant", "Yes."),
+            (1, 2, "user", "> Yes.\nWhich one?"),
+            (1, 3, "assistant", "> Shall we take\n> the early train, or the\n> one at noon?\nThe early one."),
+            (1, 4, "user", "> This message is lost.\n> > The early one.\nFine"), (1, 5, "user", "> 好的。\nno"),
+            (2, 0, "user", "> Yes.\nA new matter")]
+    got = {(r.conv_id, r.turn): r.parent_turn for r in link_quotes(
+        spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")).collect()}
+    assert got == {(1, 0): None, (1, 1): None, (1, 2): 1, (1, 3): 0, (1, 4): 3, (1, 5): None, (2, 0): None}
+
+
 def test_unknown_languages_and_random_letters_are_rejected(spark, docs):
     known = learn_dictionaries(docs.filter(~held_out(docs["doc_id"]) & (docs["lang"] != "es")))
     unknown = identify_language(docs.filter("lang = 'es' and length(text) > 1000"), known)
