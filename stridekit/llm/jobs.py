@@ -7,26 +7,30 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from stridekit.llm.exact_dedup import deduplicate
+from stridekit.llm.infill import digests, fill_in_middle, store_frames
 from stridekit.llm.language_id import held_out, identify_language, learn_dictionaries
 from stridekit.llm.mixing import mix_sources
 from stridekit.llm.near_dedup import near_duplicates
 from stridekit.llm.packing import pack_documents
 from stridekit.llm.page_text import extract_text
 from stridekit.llm.repeats import remove_repeats
+from stridekit.llm.staging import stage
+from stridekit.llm.token_counts import count_tokens
 from stridekit.llm.url_filter import filter_urls
 from stridekit.llm.vector_dedup import near_duplicate_vectors
 from stridekit.sources.tables import table_path
 
 TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def tokenizer_path(folder: str | None = None) -> str:
-    """The tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_path(folder: str | None = None, name: str = TOKENIZER) -> str:
+    """The tokenizer file ``name`` in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
@@ -73,3 +77,13 @@ def languages(spark: SparkSession, root: str) -> DataFrame:
 def similar_texts(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share four fifths of their word pairs."""
     return near_duplicates(read(spark, root, "documents"), words=2)
+
+
+def infilled_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Each document in three parts with the middle last, as digests of the output and of the text it restores to."""
+    return digests(fill_in_middle(stage(store_frames(read(spark, root, "documents")), "frames")))
+
+
+def token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens of each document, and whether it is over the length of a training sequence."""
+    return count_tokens(read(spark, root, "documents"), tokenizer_path(name=PIECE_MODEL))
