@@ -92,10 +92,14 @@ def normalize_comments(raw: DataFrame) -> DataFrame:
                                     "comment_date")
 
 
+def goal_target() -> Column:
+    """Target of a raw goal; NULL if there is none or it doesn't fit."""
+    return F.round(number_prefix("goal"), 2).try_cast("decimal(12,2)")
+
+
 def normalize_goals(raw: DataFrame) -> DataFrame:
     """Goals: goal and activity type, numeric target, start and end dates and period."""
-    rows = raw.select("athlete_id", "goal_type", "activity_type",
-                      F.round(number_prefix("goal"), 2).cast("decimal(12,2)").alias("target_value"),
+    rows = raw.select("athlete_id", "goal_type", "activity_type", goal_target().alias("target_value"),
                       F.to_date(export_date("start_date")).alias("start_date"),
                       F.to_date(export_date("end_date")).alias("end_date"), "time_period")
     return content_ids(rows)

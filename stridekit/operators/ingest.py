@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stridekit.functions.parsing import digits_only, export_date, int_digits, int_prefix, iso_instant, \
     number_literal, number_prefix, tolerant_bool
 from stridekit.functions.units import present
-from stridekit.schemas import column_names, schema
+from stridekit.schemas import schema
 
 # Activity type names of the remote API and the fixed ids they load as.
 TYPE_IDS = {
@@ -104,21 +104,28 @@ def column_types() -> dict[str, str]:
     return {f.name: f.dataType.simpleString() for f in schema("activities").fields}
 
 
-# Exports give these as percentages or fractions; what the column can't hold stays empty.
-WEATHER_SHARES = {"precipitation_intensity", "precipitation_probability", "cloud_cover"}
-FITTED = set(column_names("activities")) - WEATHER_SHARES
+HEART_RATES = ["max_heart_rate", "average_heart_rate"]
+# A load rejects a row whose value for one of these doesn't fit.  Any other number that doesn't fit is left empty.
+REQUIRED = ["elapsed_time", "moving_time", "distance", *HEART_RATES]
 # Columns that take an export cell of another name.
 EXPORT_NAMES = {"description": "activity_description", "weighted_average_watts": "weighted_average_power",
                 "external_id": "filename"}
 
 
-def unfit(values: dict[str, Column], fitted) -> Column:
-    """True for a row with a number that its column, one of ``fitted``, can't hold."""
-    lost = F.lit(False)
-    for name, value in values.items():
-        if name in fitted:
-            lost = lost | (value.isNotNull() & value.try_cast(column_types()[name]).isNull())
-    return lost
+def unfit(values: dict[str, Column]) -> Column:
+    """Names of the columns that can't hold the row's value for them."""
+    return F.array_compact(F.array(*[
+        F.when(value.isNotNull() & value.try_cast(column_types()[name]).isNull(), F.lit(name)) for name, value in values.items()]))
+
+
+def range_errors(required) -> list[Column]:
+    """Errors of a row with ``unfit``: heart rates outside 1 to 299, and other ``required`` values that don't fit."""
+    beyond = F.arrays_overlap("unfit", F.lit(HEART_RATES))
+    for c in HEART_RATES:
+        beyond = beyond | F.coalesce((F.col(c) < 1) | (F.col(c) > 299), F.lit(False))
+    others = [c for c in required if c not in HEART_RATES]
+    return [F.when(beyond, F.lit("heart_rate_range")),
+            F.when(F.arrays_overlap("unfit", F.lit(others)), F.lit("number_out_of_range"))]
 
 
 def export_cells(raw: DataFrame, mapped) -> tuple[dict[str, Column], dict[str, Column]]:
@@ -142,13 +149,13 @@ def export_cells(raw: DataFrame, mapped) -> tuple[dict[str, Column], dict[str, C
 EXPORT_MAPPED = {"id", "athlete_id", "name", "activity_date", "start_time", "has_heartrate", "gear_id"}
 
 
-def normalize_export_activities(raw: DataFrame, fitted=FITTED) -> DataFrame:
+def normalize_export_activities(raw: DataFrame) -> DataFrame:
     """The current export mapping: typed activity columns of every export row, keyless rows included.
 
     ``id`` is NULL for keyless rows; validation turns that into a 'no_id'
     rejection.  ``activity_type`` keeps the raw type name for the type
-    resolution step.  ``out_of_range`` marks rows with a number that its
-    column, one of ``fitted``, can't hold.
+    resolution step.  ``unfit`` names the columns left empty because they
+    can't hold the row's number.
     """
     cells, numbers = export_cells(raw, EXPORT_MAPPED)
     numbers["elapsed_time"] = F.coalesce(int_digits("elapsed_time_1"), int_digits("elapsed_time"), F.lit("0"))
@@ -159,7 +166,7 @@ def normalize_export_activities(raw: DataFrame, fitted=FITTED) -> DataFrame:
         *[value.alias(name) for name, value in cells.items()],
         *[value.try_cast(column_types()[name]).alias(name) for name, value in numbers.items()],
         F.coalesce(start, export_date("activity_date")).alias("start_time"),
-        unfit(numbers, fitted).alias("out_of_range"),
+        unfit(numbers).alias("unfit"),
         "source_file", "line_no",
         export_id().alias("id"),
         F.col("athlete_id"),
@@ -172,18 +179,14 @@ def normalize_export_activities(raw: DataFrame, fitted=FITTED) -> DataFrame:
         F.coalesce(_nonempty("gear"), _nonempty("bike"), _nonempty("activity_gear")).alias("gear_id"))
 
 
-def export_errors() -> Column:
+def export_errors(required=REQUIRED) -> Column:
     """Load errors of a normalised export row, in a fixed order (empty when the row loads)."""
-    hr_bad = F.lit(False)
-    for c in ("max_heart_rate", "average_heart_rate"):
-        hr_bad = hr_bad | F.coalesce((F.col(c) < 1) | (F.col(c) > 299), F.lit(False))
     return F.array_compact(F.array(
         F.when(F.col("id").isNull(), F.lit("no_id")),
         F.when(F.col("activity_date").isNull(), F.lit("bad_date")),
         F.when((F.col("elapsed_time") < 0) | (F.col("moving_time") < 0), F.lit("negative_time")),
         F.when(F.coalesce(F.col("distance") < 0, F.lit(False)), F.lit("negative_distance")),
-        F.when(hr_bad, F.lit("heart_rate_range")),
-        F.when(F.col("out_of_range"), F.lit("number_out_of_range"))))
+        *range_errors(required)))
 
 
 def api_start_time() -> Column:
@@ -200,18 +203,18 @@ def _int_or_null(c: str) -> Column:
     return F.nullif(F.col(c).try_cast("int"), F.lit(0))
 
 
-def normalize_api_activities(payloads: DataFrame, fitted=FITTED) -> DataFrame:
+def normalize_api_activities(payloads: DataFrame) -> DataFrame:
     """API activity objects as activity columns: renamed, flattened, truncated, zero as missing.
 
-    ``out_of_range`` marks rows with a number that its column, one of
-    ``fitted``, can't hold.
+    ``unfit`` names the columns left empty because they can't hold the
+    row's number.
 
     Landing columns (``fetched_at``, ``page``, ``sync_job_id``) are kept
     for ordering and bookkeeping.
     """
     zero = F.lit(0.0)
     return payloads.filter(F.col("id").isNotNull()).select(
-        "id", "athlete_id", "sync_job_id", "page", "fetched_at", unfit(api_numbers(), fitted).alias("out_of_range"),
+        "id", "athlete_id", "sync_job_id", "page", "fetched_at", unfit(api_numbers()).alias("unfit"),
         type_id("type").alias("activity_type_id"),
         F.coalesce(F.when(F.col("name") != "", F.col("name")), F.lit(UNTITLED)).alias("name"),
         F.col("description"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stridekit.functions.parsing import digits_only
 from stridekit.functions.units import present
-from stridekit.operators.ingest import type_id
+from stridekit.operators.ingest import type_id, unfit
 from stridekit.operators.quality import map_backfill_filter
 from stridekit.operators.ranking import latest_payload, top_k_per_group
 
@@ -109,7 +109,7 @@ MAP_COLUMNS = ["map_polyline", "map_summary_polyline", "start_latitude", "start_
 
 def _latlng(arr: str, i: int) -> Column:
     v = F.get(F.col(arr), i)
-    return F.when(present(v), F.round(v, 7)).cast("decimal(10,7)")
+    return F.when(present(v), F.round(v, 7)).try_cast("decimal(10,7)")
 
 
 def backfill_map_data(activities: DataFrame, payloads: DataFrame, as_of) -> tuple[DataFrame, DataFrame]:
@@ -118,10 +118,13 @@ def backfill_map_data(activities: DataFrame, payloads: DataFrame, as_of) -> tupl
     A candidate takes all six map columns from its latest fetched detail
     when that detail has a polyline, a summary polyline or a start latitude
     ('updated'); a detail without map data only touches ``updated_at``
-    ('no_map'); no detail is an 'error'.
+    ('no_map'); no detail is an 'error'.  A coordinate that doesn't fit its
+    column stays empty, and ``unfit`` of the outcome names the column.
     """
+    places = {"start_latitude": F.get("start_latlng", F.lit(0)), "start_longitude": F.get("start_latlng", F.lit(1)),
+              "end_latitude": F.get("end_latlng", F.lit(0)), "end_longitude": F.get("end_latlng", F.lit(1))}
     detail = latest_payload(payloads).select(
-        "id", F.lit(True).alias("_d"),
+        "id", F.lit(True).alias("_d"), unfit(places).alias("unfit"),
         F.nullif(F.col("map.polyline"), F.lit("")).alias("_map_polyline"),
         F.nullif(F.col("map.summary_polyline"), F.lit("")).alias("_map_summary_polyline"),
         _latlng("start_latlng", 0).alias("_start_latitude"), _latlng("start_latlng", 1).alias("_start_longitude"),
@@ -144,9 +147,9 @@ def backfill_map_data(activities: DataFrame, payloads: DataFrame, as_of) -> tupl
         else:
             e = F.col(c)
         repaired_cols.append(e.cast(f.dataType).alias(c))
-    repaired = j.select(*repaired_cols, "outcome")
-    return repaired.drop("outcome"), repaired.filter(F.col("outcome").isNotNull()) \
-        .select("id", "outcome", *MAP_COLUMNS, "updated_at")
+    repaired = j.select(*repaired_cols, "outcome", "unfit")
+    return repaired.drop("outcome", "unfit"), repaired.filter(F.col("outcome").isNotNull()) \
+        .select("id", "outcome", *MAP_COLUMNS, "updated_at", "unfit")
 
 
 def backfill_activity_types(activities: DataFrame, payloads: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -132,7 +132,7 @@ def find_orphans(references: list[tuple[str, DataFrame, str, str, DataFrame, str
 
 
 # Load errors in report order.
-LOAD_ERRORS = ["no_id", "bad_date", "negative_time", "negative_distance", "heart_rate_range"]
+LOAD_ERRORS = ["no_id", "bad_date", "negative_time", "negative_distance", "heart_rate_range", "number_out_of_range"]
 
 
 def load_report(checked: DataFrame, errors: str = "errors") -> DataFrame:

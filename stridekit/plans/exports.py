@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stridekit.functions.parsing import number_prefix
 from stridekit.operators import exports, ingest, merge
 from stridekit.plans.ingest import AS_OF, load_export_activities
 from stridekit.schemas import schema
@@ -46,14 +47,16 @@ def merged(name: str, rows: DataFrame, tables: dict[str, DataFrame]) -> DataFram
     return merge.insert_missing(tables[name], rows, ["id"])
 
 
-def broken_rules() -> dict[str, F.Column]:
-    """Rows that a full load rejects, by table: following oneself; goals without a positive target or with an early end."""
-    return {"follows": F.col("follower_id") == F.col("following_id"),
-            "goals": (F.col("end_date") < F.col("start_date")) | (F.col("target_value") <= 0)}
+def broken_rules() -> dict[str, dict[str, F.Column]]:
+    """Rows that a full load rejects, by table and reason."""
+    return {"follows": {"follows itself": F.col("follower_id") == F.col("following_id")},
+            "goals": {"ends before it starts": F.col("end_date") < F.col("start_date"),
+                      "target not positive": F.col("target_value") <= 0}}
 
 
-def _as_json(name: str, rows: DataFrame) -> DataFrame:
-    return rows.select(F.lit(name).alias("table_name"), F.to_json(F.struct("*")).alias("row"))
+def _as_json(name: str, rows: DataFrame, reason: str | F.Column) -> DataFrame:
+    reason = F.lit(reason) if isinstance(reason, str) else reason
+    return rows.select(F.lit(name).alias("table_name"), reason.alias("reason"), F.to_json(F.struct("*")).alias("row"))
 
 
 def _write(spark: SparkSession, name: str, df: DataFrame) -> str:
@@ -69,22 +72,27 @@ def import_export(spark: SparkSession, raws: dict[str, DataFrame], tables: dict[
 
     ``mode="full"`` rejects export rows without an owner, follows of oneself
     and goals whose target is not positive or whose end precedes their start;
-    the folder ``row_rejects`` holds them as JSON with their table.  All other references hold, since owners
-    and followed athletes without a row get one.
+    the folder ``row_rejects`` holds them as JSON with their table and the
+    reason.  A goal whose target is too large for its column loads without
+    one, and its raw row is listed there too.  All other references hold,
+    since owners and followed athletes without a row get one.
     """
     written: dict[str, str] = {}
     rejects = []
 
     def load(name: str, rows: DataFrame) -> None:
         if mode == "full" and name in broken_rules():
-            broken = F.coalesce(broken_rules()[name], F.lit(False))
-            rejects.append(_as_json(name, rows.filter(broken)))
-            rows = rows.filter(~broken)
+            broken = F.coalesce(*[F.when(rule, F.lit(reason)) for reason, rule in broken_rules()[name].items()])
+            rejects.append(_as_json(name, rows.filter(broken.isNotNull()), broken))
+            rows = rows.filter(broken.isNull())
         written[name] = _write(spark, name, merged(name, rows, tables))
 
     if mode == "full":
-        rejects += [_as_json(kind, r.filter("athlete_id is null")) for kind, r in raws.items()]
+        rejects += [_as_json(kind, r.filter("athlete_id is null"), "no owner") for kind, r in raws.items()]
         raws = {kind: r.filter("athlete_id is not null") for kind, r in raws.items()}
+        if "goals" in raws:
+            lost = raws["goals"].filter(number_prefix("goal").isNotNull() & exports.goal_target().isNull())
+            rejects.append(_as_json("goals", lost, "target left empty, too large"))
     # The owner ids come from every export kind; write them once so the
     # athlete steps below read one small table instead of re-running all
     # export plans inside each join.

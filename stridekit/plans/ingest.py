@@ -93,11 +93,11 @@ EXPORT_LOADED = ["id", "athlete_id", "activity_type_id", "name", "activity_date"
                  "distance", "max_heart_rate", "average_heart_rate", "has_heartrate", "gear_id"]
 
 
-def checked_export_rows(export_rows: DataFrame, types: DataFrame, fitted=ingest.FITTED) -> DataFrame:
+def checked_export_rows(export_rows: DataFrame, types: DataFrame, required=ingest.REQUIRED) -> DataFrame:
     """Normalised export rows with their type id and the list of load errors."""
-    rows = ingest.normalize_export_activities(export_rows, fitted)
+    rows = ingest.normalize_export_activities(export_rows)
     ids = types.select(F.col("name").alias("activity_type"), F.col("id").alias("activity_type_id"))
-    return rows.join(ids, "activity_type", "left").withColumn("errors", ingest.export_errors())
+    return rows.join(ids, "activity_type", "left").withColumn("errors", ingest.export_errors(required))
 
 
 def last_valid_export(checked: DataFrame) -> DataFrame:
@@ -122,8 +122,9 @@ def load_export_activities(spark: SparkSession, export_rows: DataFrame, activiti
 
     Writes, each to a new folder: the extended activity types, the checked
     rows (staging, read back so later steps do not recompute the parse),
-    the quarantine of rejected rows with their errors, the new gear rows,
-    the load report and the merged activities table.
+    the quarantine of rejected rows with their errors, the values left
+    empty because they didn't fit, the new gear rows, the load report and
+    the merged activities table.
     """
     names = export_rows.select(F.col("activity_type").alias("name"))
     types_path = write_parquet(ingest.resolve_types(types, names), new_work_path(spark, "activity_types"))
@@ -131,14 +132,15 @@ def load_export_activities(spark: SparkSession, export_rows: DataFrame, activiti
     staged_path = write_parquet(checked_export_rows(export_rows, new_types), new_work_path(spark, "export_checked"))
     checked = read_parquet(spark, staged_path)
     quarantine = write_parquet(checked.filter(F.size("errors") > 0), new_work_path(spark, "export_rejects"))
+    emptied = write_parquet(emptied_values(checked), new_work_path(spark, "export_emptied"))
     report = write_parquet(quality.load_report(checked), new_work_path(spark, "export_load_report"))
     batch = last_valid_export(checked).select(*_table_columns(checked))
     gear_new = ingest.derive_gear(ingest.export_gear_mentions(export_rows), gear)
     gear_path = write_parquet(gear_new, new_work_path(spark, "gear_appended"), mode="append")
     merged = merge.upsert(activities, batch, ["id"], as_of, fill=_beyond(batch, EXPORT_LOADED))
     acts_path = write_parquet(merged, new_work_path(spark, "activities"))
-    return {"activities": acts_path, "activity_types": types_path, "rejects": quarantine, "report": report,
-            "gear_appended": gear_path, "staged": staged_path}
+    return {"activities": acts_path, "activity_types": types_path, "rejects": quarantine, "emptied": emptied,
+            "report": report, "gear_appended": gear_path, "staged": staged_path}
 
 
 def import_export_activities(spark: SparkSession, root: str) -> DataFrame:
@@ -160,18 +162,17 @@ SYNCED = ["id", "athlete_id", "activity_type_id", "activity_date", "start_time",
           "distance", "max_heart_rate", "average_heart_rate", "gear_id"]
 
 
-def sync_errors() -> F.Column:
-    hr_bad = F.lit(False)
-    for c in ("max_heart_rate", "average_heart_rate"):
-        hr_bad = hr_bad | F.coalesce((F.col(c) < 1) | (F.col(c) > 299), F.lit(False))
-    return F.array_compact(F.array(F.when(F.col("activity_date").isNull(), F.lit("bad_start_date")),
-                                   F.when(hr_bad, F.lit("heart_rate_range")),
-                                   F.when(F.col("out_of_range"), F.lit("number_out_of_range"))))
+def checked_payloads(payloads: DataFrame, required=ingest.REQUIRED) -> DataFrame:
+    """Normalised API rows (NULL ids dropped) with their rejection reasons."""
+    errors = F.array_compact(F.array(F.when(F.col("activity_date").isNull(), F.lit("bad_start_date")),
+                                     *ingest.range_errors(required)))
+    return ingest.normalize_api_activities(payloads).withColumn("errors", errors)
 
 
-def checked_payloads(payloads: DataFrame, fitted=ingest.FITTED) -> DataFrame:
-    """Normalised API rows (NULL ids dropped) with their rejection reasons."""
-    return ingest.normalize_api_activities(payloads, fitted).withColumn("errors", sync_errors())
+def emptied_values(checked: DataFrame) -> DataFrame:
+    """Rows that load although a number didn't fit its column, with the names of the columns left empty."""
+    keys = [c for c in ("source_file", "line_no", "sync_job_id", "page", "athlete_id", "id") if c in checked.columns]
+    return checked.filter((F.size("errors") == 0) & (F.size("unfit") > 0)).select(*keys, "unfit")
 
 
 def latest_valid(checked: DataFrame) -> DataFrame:
@@ -215,14 +216,15 @@ def sync_payloads(spark: SparkSession, payloads: DataFrame, activities: DataFram
     staged = write_parquet(checked_payloads(payloads), new_work_path(spark, "sync_checked"))
     checked = read_parquet(spark, staged)
     rejects = write_parquet(checked.filter(F.size("errors") > 0), new_work_path(spark, "sync_rejects"))
+    emptied = write_parquet(emptied_values(checked), new_work_path(spark, "sync_emptied"))
     counts = write_parquet(run_counts(checked), new_work_path(spark, "sync_run_counts"))
     latest = latest_valid(checked)
     gear_path = write_parquet(synced_gear(latest, gear), new_work_path(spark, "gear_appended"), mode="append")
     acts = write_parquet(merge_synced(activities, latest, as_of), new_work_path(spark, "activities"))
     failed = write_parquet(checked.filter(F.size("errors") > 0).select("sync_job_id", "id"),
                            new_work_path(spark, "sync_failed_ids"))
-    return {"activities": acts, "rejects": rejects, "run_counts": counts, "failed_ids": failed, "gear_appended": gear_path,
-            "staged": staged}
+    return {"activities": acts, "rejects": rejects, "emptied": emptied, "run_counts": counts, "failed_ids": failed,
+            "gear_appended": gear_path, "staged": staged}
 
 
 def sync_api_activities(spark: SparkSession, root: str) -> DataFrame:
@@ -237,23 +239,33 @@ UPSERTED = ["id", "athlete_id", "name", "distance", "moving_time", "elapsed_time
 
 
 def api_upsert_batch(payloads: DataFrame) -> DataFrame:
-    """The columns an API upsert carries, one row per id (latest fetch, then higher page)."""
+    """The columns an API upsert carries, one row per id (latest fetch, then higher page).
+
+    ``unfit`` names those that are left empty because they can't hold the fetched number.
+    """
     latest = latest_payload(payloads)
+    numbers = {c: F.col(c) for c in ("distance", "moving_time", "elapsed_time")}
     return latest.select(
         "id", "athlete_id",
         F.coalesce(F.when(F.col("name") != "", F.col("name")), F.lit(ingest.UNTITLED)).alias("name"),
-        F.round(F.coalesce(F.col("distance"), F.lit(0.0)), 2).cast("decimal(12,2)").alias("distance"),
-        F.coalesce(F.col("moving_time"), F.lit(0.0)).cast("int").alias("moving_time"),
-        F.coalesce(F.col("elapsed_time"), F.lit(0.0)).cast("int").alias("elapsed_time"),
-        F.lit(None).cast("string").alias("filename"))
+        F.round(F.coalesce(F.col("distance"), F.lit(0.0)), 2).try_cast("decimal(12,2)").alias("distance"),
+        F.coalesce(F.col("moving_time"), F.lit(0.0)).try_cast("int").alias("moving_time"),
+        F.coalesce(F.col("elapsed_time"), F.lit(0.0)).try_cast("int").alias("elapsed_time"),
+        F.lit(None).cast("string").alias("filename"), ingest.unfit(numbers).alias("unfit"))
+
+
+def upsert_batch(spark: SparkSession, payloads: DataFrame, activities: DataFrame, as_of: str = AS_OF) -> dict[str, str]:
+    """Merge fetched rows into activities by id; returns the folders of the table and of the values that didn't fit."""
+    batch = read_parquet(spark, write_parquet(api_upsert_batch(payloads), new_work_path(spark, "upsert_batch")))
+    emptied = write_parquet(batch.filter(F.size("unfit") > 0).select("id", "unfit"), new_work_path(spark, "upsert_emptied"))
+    merged = merge.upsert(activities, batch.drop("unfit"), ["id"], as_of)
+    return {"activities": write_parquet(merged, new_work_path(spark, "activities")), "emptied": emptied}
 
 
 def upsert_activities(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
-    """Merge the API batch into activities by id; writes the merged table to a new folder."""
-    merged = merge.upsert(read_table(spark, root, "activities"),
-                          api_upsert_batch(read_table(spark, root, "api_activity_payloads")), ["id"], as_of)
-    out = write_parquet(merged, new_work_path(spark, "activities"))
-    return read_parquet(spark, out, schema("activities")).select(*UPSERTED)
+    """The activities table after merging the API batch by id."""
+    paths = upsert_batch(spark, read_table(spark, root, "api_activity_payloads"), read_table(spark, root, "activities"), as_of)
+    return read_parquet(spark, paths["activities"], schema("activities")).select(*UPSERTED)
 
 
 def export_unsynced_json(spark: SparkSession, root: str) -> DataFrame:

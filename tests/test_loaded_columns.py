@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from stridekit.operators.coaching import exchanges
 from stridekit.operators.memory import merge_memory, with_merged_memory
+from stridekit.operators.merge import backfill_map_data
+from stridekit.operators.quality import load_report
 from stridekit.plans import ingest, retrieval
 from stridekit.schemas import schema
 from stridekit.sources.tables import read_table
@@ -23,23 +25,57 @@ def api_rows(spark, rows):
     return base.select(*[c.cast(f.dataType).alias(f.name) for c, f in zip(columns, schema("api_activity_payloads"))])
 
 
-def test_sync_loads_all_values_and_rejects_what_does_not_fit(spark):
+def test_sync_loads_all_values_and_empties_or_rejects_what_does_not_fit(spark):
     none = spark.createDataFrame([], schema("activities"))
     gear = spark.createDataFrame([], schema("gear"))
-    first = ingest.sync_payloads(spark, api_rows(spark, [(1, 3.25, "easy"), (2, 123456.0, "typo")]), none, gear)
+    rows = api_rows(spark, [(1, 3.25, "easy"), (2, 123456.0, "typo"), (3, 2.0, "too far")]).withColumn(
+        "distance", F.when(F.col("id") == 3, 1e13).otherwise(F.col("distance")))
+    first = ingest.sync_payloads(spark, rows, none, gear)
     table = spark.read.schema(schema("activities")).parquet(first["activities"])
-    row = table.collect()
-    assert [r.id for r in row] == [1]
+    row = table.orderBy("id").collect()
+    assert [r.id for r in row] == [1, 2] and row[1].average_speed is None and row[1].description == "typo"
     assert (row[0].name, float(row[0].average_speed), float(row[0].elevation_gain), row[0].description) == (
         "Dawn run", 3.25, 42.5, "easy")
     rejected = spark.read.parquet(first["rejects"]).select("id", "errors").collect()
-    assert [(r.id, r.errors) for r in rejected] == [(2, ["number_out_of_range"])]
-    assert [tuple(r) for r in spark.read.parquet(first["failed_ids"]).collect()] == [("run", 2)]
-    again = ingest.sync_payloads(spark, api_rows(spark, [(1, 4.0, None)]), table, gear)
+    assert [(r.id, r.errors) for r in rejected] == [(3, ["number_out_of_range"])]
+    assert [(r.id, r.unfit) for r in spark.read.parquet(first["emptied"]).collect()] == [(2, ["average_speed"])]
+    assert [tuple(r) for r in spark.read.parquet(first["failed_ids"]).collect()] == [("run", 3)]
+    again = ingest.sync_payloads(spark, api_rows(spark, [(1, 4.0, None)]), table.filter("id = 1"), gear)
     row = spark.read.schema(schema("activities")).parquet(again["activities"]).first()
     assert (float(row.average_speed), row.description) == (4.0, "easy")
 
 
+def test_one_bad_number_stops_neither_upserts_nor_backfills(spark):
+    rows = api_rows(spark, [(1, 3.0, "a"), (2, 3.0, "b")]).withColumns({
+        "distance": F.when(F.col("id") == 1, 1e13).otherwise(5000.0),
+        "start_latlng": F.when(F.col("id") == 1, F.array(F.lit(100000.0), F.lit(8.5))).otherwise(F.array(F.lit(47.0), F.lit(8.5)))})
+    paths = ingest.upsert_batch(spark, rows, spark.createDataFrame([], schema("activities")))
+    table = spark.read.schema(schema("activities")).parquet(paths["activities"])
+    assert {r.id: r.distance and float(r.distance) for r in table.collect()} == {1: None, 2: 5000.0}
+    assert [tuple(r) for r in spark.read.parquet(paths["emptied"]).collect()] == [(1, ["distance"])]
+    repaired, outcomes = backfill_map_data(table, rows, DAY)
+    assert {r.id: (r.outcome, r.unfit) for r in outcomes.collect()} == {1: ("no_map", ["start_latitude"]), 2: ("updated", [])}
+    assert repaired.count() == 2
+
+
+def test_export_row_with_a_speed_out_of_range_loads_and_the_report_adds_up(spark, root):
+    """Changed cells of one exported row: a speed, then a distance, that no column can hold."""
+    raw = read_table(spark, root, "activity_export_rows")
+    good = checked_export_rows_of(spark, root, raw).filter("size(errors) = 0").select("source_file", "line_no").first()
+    one = raw.filter((F.col("source_file") == good.source_file) & (F.col("line_no") == good.line_no)).limit(1)
+    for column, loads in (("average_speed", True), ("distance_1", False)):
+        checked = checked_export_rows_of(spark, root, one.withColumn(column, F.lit("1e12"))).collect()
+        assert [(r.unfit, r.errors) for r in checked] == [
+            ([column.removesuffix("_1")], [] if loads else ["number_out_of_range"])]
+    report = {r.metric: r.row_count for r in load_report(checked_export_rows_of(
+        spark, root, one.withColumn("distance_1", F.lit("1e12")))).collect()}
+    assert report == {"total": 1, "succeeded": 0, "failed": 1, "number_out_of_range": 1}
+
+
+def checked_export_rows_of(spark, root, raw):
+    return ingest.checked_export_rows(raw, read_table(spark, root, "activity_types"))
+
+
 def test_export_load_carries_the_export_columns(spark, root):
     raw = read_table(spark, root, "activity_export_rows")
     paths = ingest.load_export_activities(spark, raw, read_table(spark, root, "activities"),

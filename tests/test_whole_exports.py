@@ -20,7 +20,7 @@ def exports(spark):
                           "parent_type string, parent_id string, reaction_type string, reaction_date string"),
         "goals": rows([(1, "distance", "Run", "50", "Jan 1, 2024, 1:00:00 PM", "Feb 1, 2024, 1:00:00 PM", "month"),
                        (1, "distance", "Run", "60", "Mar 1, 2024, 1:00:00 PM", "Feb 1, 2024, 1:00:00 PM", "month"),
-                       (1, "distance", "Run", "0", None, None, "month")],
+                       (1, "distance", "Run", "0", None, None, "month"), (2, "distance", "Ride", "1e15", None, None, "year")],
                       "goal_type string, activity_type string, goal string, start_date string, end_date string, time_period string"),
         "challenges": rows([(2, "Climb", None, "true")], "name string, join_date string, completed string"),
         "follows": spark.createDataFrame([(1, "follows/following.csv", 2, "5"), (1, "follows/following.csv", 3, "1")],
@@ -42,8 +42,10 @@ def test_second_import_changes_nothing(spark):
     got = contents(spark, first)
     assert contents(spark, second) == got
     counts = {r.table_name: r.row_count for r in report.collect()}
-    assert counts == {"athletes": 3, "comments": 2, "media": 1, "reactions": 2, "goals": 1, "challenges": 1,
-                      "challenge_participations": 1, "follows": 1, "row_rejects": 4}
-    rejected = spark.read.parquet(first["row_rejects"]).select("table_name").collect()
-    assert sorted(r.table_name for r in rejected) == ["comments", "follows", "goals", "goals"]
-    assert '"target_value":50.00' in got["goals"][0]
+    assert counts == {"athletes": 3, "comments": 2, "media": 1, "reactions": 2, "goals": 2, "challenges": 1,
+                      "challenge_participations": 1, "follows": 1, "row_rejects": 5}
+    rejected = spark.read.parquet(first["row_rejects"]).collect()
+    assert sorted((r.table_name, r.reason) for r in rejected) == [
+        ("comments", "no owner"), ("follows", "follows itself"), ("goals", "ends before it starts"),
+        ("goals", "target left empty, too large"), ("goals", "target not positive")]
+    assert sum('"target_value":50.00' in row for row in got["goals"]) == 1
