@@ -12,7 +12,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridekit.functions.parsing import digits_only
 from stridekit.functions.units import present
 from stridekit.operators.ingest import type_id, unfit
 from stridekit.operators.quality import map_backfill_filter
@@ -182,54 +181,3 @@ def reassign_owner(tables: dict[str, DataFrame], placeholder: int, owner: int) -
             moved = df.filter(F.col("athlete_id") == placeholder)
         counts.append(moved.agg(F.count(F.lit(1)).alias("moved")).select(F.lit(name).alias("table_name"), "moved"))
     return out, reduce(DataFrame.unionByName, counts)
-
-
-OWNED_TABLES = ["activities", "gear", "sync_jobs", "chat_conversations", "training_journal", "ai_profiles"]
-
-
-def purge_athletes(tables: dict[str, DataFrame], ids: list[int]) -> tuple[dict, DataFrame]:
-    """Delete athletes with their rows, cascading to embeddings and clearing references to deleted gear.
-
-    Returns the next state of every table and (table_name, removed, nulled).
-    """
-    ids_lit = [int(i) for i in ids]
-    out, counts = {}, []
-
-    def count(name: str, removed: DataFrame, nulled: DataFrame | None = None) -> None:
-        zero = F.lit(0).cast("bigint")
-        counts.append(removed.agg(F.count(F.lit(1)).alias("removed"))
-                      .select(F.lit(name).alias("table_name"), "removed", zero.alias("nulled")))
-        if nulled is not None:
-            counts.append(nulled.agg(F.count(F.lit(1)).alias("nulled"))
-                          .select(F.lit(name).alias("table_name"), zero.alias("removed"), "nulled"))
-
-    ath = tables["athletes"]
-    out["athletes"] = ath.filter(~F.col("id").isin(ids_lit))
-    count("athletes", ath.filter(F.col("id").isin(ids_lit)))
-    gone_gear = tables["gear"].filter(F.col("athlete_id").isin(ids_lit)).select(F.col("id").alias("_gid"))
-    for name in OWNED_TABLES:
-        df = tables[name]
-        mine = F.coalesce(F.col("athlete_id").isin(ids_lit), F.lit(False))
-        kept = df.filter(~mine)
-        if name == "activities":
-            flagged = kept.join(gone_gear, F.col("gear_id") == F.col("_gid"), "left") \
-                .withColumn("_nulled", F.col("_gid").isNotNull())
-            kept = flagged.withColumn("gear_id", F.when(F.col("_nulled"), None).otherwise(F.col("gear_id")))
-            count(name, df.filter(mine), flagged.filter(F.col("_nulled")))
-            kept = kept.select(*df.columns)
-        else:
-            count(name, df.filter(mine))
-        out[name] = kept
-    follows = tables["follow_export_rows"]
-    other = F.when(digits_only("other_athlete_id"), F.col("other_athlete_id").try_cast("bigint"))
-    hit = F.col("athlete_id").isin(ids_lit) | F.coalesce(other.isin(ids_lit), F.lit(False))
-    out["follow_export_rows"] = follows.filter(~hit)
-    count("follow_export_rows", follows.filter(hit))
-    emb = tables["activity_embeddings"]
-    removed_acts = tables["activities"].filter(F.col("athlete_id").isin(ids_lit)).select(
-        F.col("id").alias("activity_id"))
-    out["activity_embeddings"] = emb.join(removed_acts, "activity_id", "left_anti")
-    count("activity_embeddings", emb.join(removed_acts, "activity_id", "left_semi"))
-    totals = reduce(DataFrame.unionByName, counts).groupBy("table_name").agg(
-        F.sum("removed").cast("bigint").alias("removed"), F.sum("nulled").cast("bigint").alias("nulled"))
-    return out, totals

@@ -160,6 +160,7 @@ def load_report(spark: SparkSession, root: str) -> DataFrame:
 
 SYNCED = ["id", "athlete_id", "activity_type_id", "activity_date", "start_time", "elapsed_time", "moving_time",
           "distance", "max_heart_rate", "average_heart_rate", "gear_id"]
+SYNCED_VALUES = SYNCED[1:]
 
 
 def checked_payloads(payloads: DataFrame, required=ingest.REQUIRED) -> DataFrame:
@@ -400,7 +401,7 @@ WRITE_ACTIVITIES_BY_MONTH_SQL = """
 SELECT id, athlete_id, activity_date, CAST(date_trunc('month', activity_date) AS DATE) AS month FROM activities
 """
 
-_API_NORMALIZED = f"""
+API_NORMALIZED_SQL = f"""
 SELECT p.id, p.athlete_id, p.sync_job_id, p.page, p.fetched_at, CAST(m.tid AS BIGINT) AS activity_type_id,
        TRY_CAST(p.start_date AS TIMESTAMPTZ) AS activity_date,
        coalesce(TRY_CAST(p.start_date_local AS TIMESTAMPTZ), TRY_CAST(p.start_date AS TIMESTAMPTZ)) AS start_time,
@@ -417,7 +418,7 @@ SELECT p.id, p.athlete_id, p.sync_job_id, p.page, p.fetched_at, CAST(m.tid AS BI
 FROM api_activity_payloads p LEFT JOIN {_TYPE_IDS_SQL} ON m.name = p.type
 WHERE p.id IS NOT NULL"""
 
-NORMALIZE_API_ACTIVITIES_SQL = f"SELECT {', '.join(NORMALIZED_API_COLUMNS)} FROM ({_API_NORMALIZED})"
+NORMALIZE_API_ACTIVITIES_SQL = f"SELECT {', '.join(NORMALIZED_API_COLUMNS)} FROM ({API_NORMALIZED_SQL})"
 
 _EXPORT_NORMALIZED = f"""
 SELECT source_file, line_no, athlete_id, activity_type,
@@ -472,16 +473,14 @@ SELECT coalesce(b.id, a.id) AS id,
 FROM activities a FULL JOIN b ON a.id = b.id
 """
 
-_SYNC_COLS = ["athlete_id", "activity_type_id", "activity_date", "start_time", "elapsed_time", "moving_time",
-              "distance", "max_heart_rate", "average_heart_rate", "gear_id"]
+SYNC_VALID_SQL = """activity_date IS NOT NULL AND NOT coalesce(max_heart_rate NOT BETWEEN 1 AND 299, false)
+             AND NOT coalesce(average_heart_rate NOT BETWEEN 1 AND 299, false)"""
 
 SYNC_API_ACTIVITIES_SQL = f"""
-WITH n AS ({_API_NORMALIZED}),
-     b AS (SELECT * FROM n WHERE activity_date IS NOT NULL
-             AND NOT coalesce(max_heart_rate NOT BETWEEN 1 AND 299, false)
-             AND NOT coalesce(average_heart_rate NOT BETWEEN 1 AND 299, false)
+WITH n AS ({API_NORMALIZED_SQL}),
+     b AS (SELECT * FROM n WHERE {SYNC_VALID_SQL}
            QUALIFY row_number() OVER (PARTITION BY id ORDER BY {PAYLOAD_ORDER_SQL}) = 1)
 SELECT coalesce(b.id, a.id) AS id,
-       {", ".join(f"CASE WHEN b.id IS NOT NULL THEN b.{c} ELSE a.{c} END AS {c}" for c in _SYNC_COLS)}
+       {", ".join(f"CASE WHEN b.id IS NOT NULL THEN b.{c} ELSE a.{c} END AS {c}" for c in SYNCED_VALUES)}
 FROM activities a FULL JOIN b ON a.id = b.id
 """

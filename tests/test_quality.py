@@ -1,7 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from stridekit.operators.purge import purge
 from stridekit.plans import quality, repair
+from stridekit.sources.tables import read_table
 from tests.oracle import assert_same
 
 CASES = [
@@ -35,8 +37,9 @@ def test_matches_reference_sql_on_odd_rows(spark, odd_root, duck_odd, job, sql):
 
 
 def test_purge_leaves_no_orphans(spark, root):
-    out = repair.purged_tables(spark, root)
     ids = [20000001, 20000002]
+    tables = {name: read_table(spark, root, name) for name in repair.PURGED}
+    out, _ = purge(tables, {"athletes": spark.createDataFrame([(i,) for i in ids], "id bigint")})
     for name in ["activities", "gear", "sync_jobs", "chat_conversations", "training_journal", "ai_profiles"]:
         assert out[name].filter(F.col("athlete_id").isin(ids)).count() == 0
     gear_ids = out["gear"].select(F.col("id").alias("gear_id"))
