@@ -6,6 +6,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stridekit.functions.parsing import export_date, number_prefix
 from stridekit.operators.ranking import earlier_max
 
 FITNESS_DAYS = 42
@@ -75,3 +76,46 @@ def training_load_curve(activities: DataFrame) -> DataFrame:
         F.sum(F.coalesce("relative_effort", F.lit(0))).alias("load"))
     return days.groupBy("athlete_id").applyInPandas(
         _load_curve, "athlete_id bigint, day date, load bigint, fitness double, fatigue double")
+
+
+# Goal types, in lower case, with what they count of an activity and in which unit.
+MEASURES = {"distance": ("distance", 1000), "time": ("moving_time", 3600), "elevation gain": ("elevation_gain", 1)}
+PERIODS = {"weekly": "week", "monthly": "month", "yearly": "year"}
+
+
+def check_goals(goals: DataFrame) -> DataFrame:
+    """Raw goals with their typed target, dates and period, and the list of errors that make them useless."""
+    kind = F.lower("goal_type")
+    rows = goals.select("*", kind.alias("kind"), number_prefix("goal").alias("target"),
+                        F.to_date(export_date("start_date")).alias("from"), F.to_date(export_date("end_date")).alias("to"),
+                        F.lower("time_period").alias("period"))
+    return rows.withColumn("errors", F.array_compact(F.array(
+        F.when(~F.coalesce(F.col("target") > 0, F.lit(False)), F.lit("no_target")),
+        F.when(F.col("to") < F.col("from"), F.lit("ends_before_start")),
+        F.when(~F.coalesce(F.col("kind").isin(*MEASURES), F.lit(False)), F.lit("unknown_type")))))
+
+
+def goal_progress(checked: DataFrame, activities: DataFrame, types: DataFrame) -> DataFrame:
+    """How much of each valid goal was reached in each of its periods with an activity that counts.
+
+    Goals that are repeated come out each.  Activities are summed by day and
+    type first, so a goal meets at most a few rows per day of its owner.
+    """
+    names = types.select(F.col("id").alias("activity_type_id"), F.col("name").alias("type"))
+    days = activities.join(names, "activity_type_id", "left").groupBy(
+        "athlete_id", "type", F.to_date("activity_date").alias("day")).agg(
+        *[F.sum(c).alias(c) for c in ("distance", "moving_time", "elevation_gain")])
+    goal = ["athlete_id", "source_file", "line_no", "activity_type", "kind", "target", "from", "to", "period"]
+    goals = checked.filter(F.size("errors") == 0).groupBy(*goal).agg(F.count(F.lit(1)).alias("copies"))
+    open_or = lambda rule: F.coalesce(rule, F.lit(True))
+    counted = goals.join(days, "athlete_id").filter(
+        open_or(F.col("day") >= F.col("from")) & open_or(F.col("day") <= F.col("to"))
+        & ((F.coalesce("activity_type", F.lit("")) == "") | (F.col("type") == F.col("activity_type"))))
+    period_start = F.coalesce(*[F.when(F.col("period") == p, F.to_date(F.date_trunc(unit, "day"))) for p, unit in PERIODS.items()])
+    start = F.when(F.col("period").isin(*PERIODS), period_start).otherwise(F.col("from"))
+    sums = counted.groupBy(*goal, "copies", start.alias("period_start")).agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("double").alias(c) for c in ("distance", "moving_time", "elevation_gain")])
+    value = F.coalesce(*[F.when(F.col("kind") == k, F.col(column) / unit) for k, (column, unit) in MEASURES.items()])
+    return sums.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies"))).select(
+        "athlete_id", "source_file", "line_no", "period_start", "target", value.alias("current_value"),
+        (value >= F.col("target")).alias("completed"))

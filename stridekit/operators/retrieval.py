@@ -1,23 +1,25 @@
 """Similarity search over activity embeddings, exact and approximate.
 
 Exact search never emits all pairs of a group.  Each group (an athlete, or
-an LSH bucket) is split into hashed blocks of at most ``block`` vectors;
+a list of near vectors) is split into hashed blocks of at most ``block`` vectors;
 block pairs are cogrouped and a NumPy kernel (Arrow batches, one matrix
 product per tile) emits only the top k of each query in the tile.  A
 partial top-k (``WindowGroupLimit``) then merges the tiles.  A group that
 holds a third of all vectors becomes many independent tiles instead of
 one task.
 
-Approximate global search buckets vectors with random-hyperplane LSH
-(``tables`` bands of ``bits`` signs each); vectors that share a bucket in
-any band are compared exactly with the same kernel.  Similarities are
-always exact cosines; only recall is approximate.
+Approximate global search divides the vectors among trained centres and
+compares a query only with the lists of the nearest ones, with the same
+kernel.  Similarities are always exact cosines; only recall is approximate.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -43,6 +45,9 @@ def valid_vectors(df: DataFrame, vec: str) -> DataFrame:
 
 SMALL_TILE = 4096        # tiles with at most this many pairs are scored together, not one by one
 PAIR_CHUNK = 262_144     # pairs gathered per vectorised pass
+MOST_LISTS = 4096        # centres are sent to every task
+SAMPLE_PER_LIST = 16
+SAMPLE_QUERIES = 256
 
 
 def _unit_rows(vecs) -> np.ndarray:
@@ -61,8 +66,7 @@ def _keep_top(qrow: np.ndarray, cid: np.ndarray, sim: np.ndarray, k: int) -> np.
 def _tile_kernel(group: list[str], k: int, threshold: float, small_tile: int = SMALL_TILE):
     """Pandas function over one slot: the top k pairs per query of every tile in it.
 
-    Large tiles get one matrix product each.  Small tiles (most LSH buckets
-    and most athletes) are scored together: their pairs are enumerated with
+    Large tiles get one matrix product each.  Small tiles (most athletes) are scored together: their pairs are enumerated with
     index arithmetic and their dot products taken in vectorised chunks, so a
     slot of thousands of tiny tiles costs a few NumPy calls, not one each.
     """
@@ -184,57 +188,108 @@ def top_similar(queries: DataFrame, candidates: DataFrame, group: list[str], k:
                            [F.col("similarity").desc(), F.col("activity_id").asc()], k)
 
 
-def lsh_buckets(df: DataFrame, vec: str, key: str, tables: int, bits: int, seed: int = 17) -> DataFrame:
-    """One row per (vector, band): ``key``, the band number and its bucket of ``bits`` hyperplane signs.
+def _by_length(vectors: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions and unit rows of the vectors of each length."""
+    lengths = vectors.map(len).to_numpy()
+    for n in np.unique(lengths):
+        at = np.flatnonzero(lengths == n)
+        yield at, _unit_rows(vectors.iloc[at])
 
-    Only the key leaves the Python pass, never the vector, so the output is
-    a narrow table ``tables`` times the input's row count.  Hyperplanes come
-    from a fixed seed, so every task draws the same ones.
-    """
-    key_field = df.schema[key]
-    schema = StructType([key_field] + StructType.fromDDL("_band int, _bucket bigint").fields)
 
-    def sign_bits(batches):
-        planes = None
-        weights = (1 << np.arange(bits)).astype(np.int64)
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            mat = np.stack(pdf[vec].to_numpy()).astype(np.float64)
-            if planes is None or planes.shape[1] != mat.shape[1]:
-                planes = np.random.default_rng(seed + mat.shape[1]).standard_normal(
-                    (tables * bits, mat.shape[1]))
-            signs = (mat @ planes.T > 0).reshape(len(pdf), tables, bits).astype(np.int64)
-            yield pd.DataFrame({key: np.repeat(pdf[key].to_numpy(), tables),
-                                "_band": np.tile(np.arange(tables, dtype=np.int32), len(pdf)),
-                                "_bucket": (signs @ weights).reshape(-1)})
-    return df.select(key, vec).mapInPandas(sign_bits, schema)
-
-
-def _bucketed(df: DataFrame, vec: str, tables: int, bits: int) -> DataFrame:
-    """Valid vectors with their LSH bands joined back, computing the hash pass only once.
-
-    Vectors are written once to the checkpoint folder with a row id (so copies
-    stay distinct), their (row id, band, bucket) rows are checkpointed too,
-    and the two are joined for the tile shuffle.
+def train_centroids(sample: np.ndarray, lists: int, rounds: int = 8) -> np.ndarray:
+    """Unit centres of ``lists`` groups of the unit rows in ``sample``, by k-means on the sphere."""
+    centres = sample[:lists].copy()
+    for _ in range(rounds):
+        nearest = np.argmax(sample @ centres.T, axis=1)
+        sums = np.zeros_like(centres)
+        np.add.at(sums, nearest, sample)
+        size = np.linalg.norm(sums, axis=1, keepdims=True)
+        centres = np.where(size > 0, sums / np.where(size > 0, size, 1), centres)
+    return centres
+
+
+def _hashed_sample(df: DataFrame, key: str, vec: str, n: int) -> dict[int, np.ndarray]:
+    """Unit rows of the ``n`` vectors of each length that come first by a hash of their key."""
+    rows = top_k_per_group(df, ["_dim"], [F.xxhash64(key), F.col(key)], n).select("_dim", vec).toPandas()
+    found = {int(dim): _unit_rows(part[vec]) for dim, part in rows.groupby("_dim")}
+    return {dim: m[np.isfinite(m).all(axis=1)] for dim, m in found.items()}
+
+
+def nearest_lists(vec: str, centres: Broadcast, probes: int) -> Column:
+    """The ``probes`` lists whose centres are nearest to a vector, nearest first."""
+    def find(vectors: pd.Series) -> pd.Series:
+        out = np.empty(len(vectors), object)
+        for at, units in _by_length(vectors):
+            known = centres.value.get(units.shape[1])
+            near = np.argsort(-(units @ known.T), axis=1)[:, :probes] if known is not None else np.empty((len(at), 0))
+            out[at] = list(near.astype(np.int32))
+        return pd.Series(out)
+
+    find.__annotations__ = {"vectors": pd.Series, "return": pd.Series}
+    return F.pandas_udf(find, "array<int>")(vec)
+
+
+def needed_probes(queries: dict[int, np.ndarray], candidates: DataFrame, centres: Broadcast, k: int, threshold: float,
+                  recall: float) -> int:
+    """How many lists a query must search for ``recall`` of the exact answer, judged by a sample of queries.
+
+    The sample is compared with all ``candidates`` (activity_id, cvec, _list)
+    in one pass.
+    """
+    ranks = {dim: np.argsort(np.argsort(-(q @ centres.value[dim].T), axis=1), axis=1) + 1
+             for dim, q in queries.items() if dim in centres.value}
+
+    def compare(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at, units in _by_length(batch["cvec"]):
+                dim = units.shape[1]
+                if dim in ranks:
+                    sims = queries[dim] @ units.T
+                    q, c = np.nonzero(sims > threshold)
+                    rows = batch.iloc[at[c]]
+                    yield pd.DataFrame({"dim": dim, "q": q, "activity_id": rows["activity_id"].to_numpy(),
+                                        "similarity": sims[q, c], "list_rank": ranks[dim][q, rows["_list"].to_numpy()]})
+
+    hits = candidates.select("activity_id", "cvec", "_list").mapInPandas(
+        compare, "dim int, q int, activity_id bigint, similarity double, list_rank int")
+    best = top_k_per_group(hits, ["dim", "q"], [F.desc("similarity"), F.col("activity_id")], k)
+    counts = sorted(best.groupBy("list_rank").count().collect())
+    total, found = sum(n for _, n in counts), 0
+    for rank, n in counts:
+        found += n
+        if found >= recall * total:
+            return rank
+    return 1
+
+
+def approx_top_similar(queries: DataFrame, candidates: DataFrame, k: int, threshold: float, recall: float = 0.98,
+                       lists: int | None = None) -> DataFrame:
+    """Near top-k by cosine over all candidates (any group), through an inverted file.
+
+    Candidates are divided among lists by the nearest of as many centres as
+    the square root of their number (or ``lists``), and a query is compared
+    with the lists nearest to it only.  Centres are trained on at most
+    ``MOST_LISTS`` times ``SAMPLE_PER_LIST`` vectors.  How many lists are
+    searched follows from the data: enough for ``recall`` of the exact answer
+    of ``SAMPLE_QUERIES`` queries.  Similarities are exact.
     """
-    from stridekit.session import checkpoint_root
-
-    checkpoint_root(df.sparkSession)
-    rows = valid_vectors(df, vec).drop("_dim").withColumn("_rid", F.monotonically_increasing_id()) \
-        .checkpoint(eager=True)
-    bands = lsh_buckets(rows, vec, "_rid", tables, bits).checkpoint(eager=True)
-    return bands.join(rows, "_rid").drop("_rid")
-
-
-def approx_top_similar(queries: DataFrame, candidates: DataFrame, k: int, threshold: float,
-                       tables: int = 48, bits: int = 10, block: int = 512) -> DataFrame:
-    """Near top-k by cosine over all candidates (any group), via LSH buckets and exact tiles."""
-    q = _bucketed(queries, "qvec", tables, bits)
-    c = _bucketed(candidates, "cvec", tables, bits)
-    pairs = top_similar(q, c, ["_band", "_bucket"], k, threshold, block)
-    unique = pairs.drop("rank").groupBy("query_id", "activity_id").agg(F.max("similarity").alias("similarity"))
-    return top_k_per_group(unique, ["query_id"], [F.col("similarity").desc(), F.col("activity_id").asc()], k) \
+    spark = queries.sparkSession
+
+    def stored(df: DataFrame) -> DataFrame:
+        return read_parquet(spark, write_parquet(df, new_work_path(spark, "search")))
+
+    c = stored(valid_vectors(candidates, "cvec"))
+    size = max((n for _, n in c.groupBy("_dim").count().collect()), default=0)
+    lists = min(MOST_LISTS, lists or int(np.ceil(np.sqrt(size))))
+    samples = _hashed_sample(c, "activity_id", "cvec", lists * SAMPLE_PER_LIST)
+    centres = spark.sparkContext.broadcast({dim: train_centroids(m, lists) for dim, m in samples.items() if len(m)})
+    c = stored(c.withColumn("_list", F.get(nearest_lists("cvec", centres, 1), F.lit(0))))
+    q = valid_vectors(queries, "qvec")
+    probes = needed_probes(_hashed_sample(q, "query_id", "qvec", SAMPLE_QUERIES), c, centres, k, threshold, recall)
+    q = stored(q.withColumn("_lists", nearest_lists("qvec", centres, probes)))
+    pairs = top_similar(q.select("query_id", "qvec", F.explode("_lists").alias("_list")),
+                        c.select("activity_id", "cvec", "_list"), ["_list"], k, threshold)
+    return top_k_per_group(pairs.drop("rank", "_list"), ["query_id"], [F.col("similarity").desc(), F.col("activity_id").asc()], k) \
         .drop("rank")
 
 

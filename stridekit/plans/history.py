@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stridekit.functions.sqltext import sql_date, sql_number
 from stridekit.operators import history, ingest
+from stridekit.operators.exports import records
 from stridekit.operators.selection import follow_suggestions as suggest
 from stridekit.plans.ingest import FOLLOW_EDGES_SQL
 from stridekit.session import new_work_path
@@ -34,6 +37,13 @@ def follow_suggestions(spark: SparkSession, root: str) -> DataFrame:
     return suggest(read_parquet(spark, edges))
 
 
+def goal_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Every training goal against the activities done, per week, month or year; writes the rejected goals with reasons."""
+    checked = history.check_goals(records(read_table(spark, root, "account_export_rows"), "goal"))
+    write_parquet(checked.filter(F.size("errors") > 0), new_work_path(spark, "goal_rejects"))
+    return history.goal_progress(checked, read_table(spark, root, "activities"), read_table(spark, root, "activity_types"))
+
+
 PERSONAL_RECORDS_SQL = """
 WITH o AS (SELECT *, max(distance) OVER (PARTITION BY athlete_id, activity_type_id ORDER BY activity_date, id
                                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS best FROM activities)
@@ -74,3 +84,23 @@ SELECT *, CAST(row_number() OVER (PARTITION BY athlete_id ORDER BY shared DESC,
 FROM c WHERE NOT EXISTS (FROM o WHERE o.follower_id = c.athlete_id AND o.following_id = c.suggested_id)
 QUALIFY rank <= 10
 """
+
+GOAL_PROGRESS_SQL = f"""
+WITH raw AS (SELECT athlete_id, source_file, line_no, unnest(goal), row_number() OVER () AS n
+             FROM account_export_rows WHERE goal IS NOT NULL),
+     g AS (SELECT *, {sql_number('goal')} AS target, CAST({sql_date('start_date')} AS DATE) AS first_day,
+                  CAST({sql_date('end_date')} AS DATE) AS last_day, lower(time_period) AS period FROM raw
+           WHERE {sql_number('goal')} > 0 AND lower(goal_type) IN ('distance', 'time', 'elevation gain')),
+     a AS (SELECT a.*, t.name AS type, CAST(activity_date AS DATE) AS day
+           FROM activities a LEFT JOIN activity_types t ON t.id = a.activity_type_id),
+     j AS (SELECT g.*, CASE period WHEN 'weekly' THEN date_trunc('week', day) WHEN 'monthly' THEN date_trunc('month', day)
+                                   WHEN 'yearly' THEN date_trunc('year', day) ELSE first_day END AS period_start,
+                  CASE lower(goal_type) WHEN 'distance' THEN a.distance / 1000.0 WHEN 'time' THEN a.moving_time / 3600.0
+                                        ELSE a.elevation_gain END AS amount
+           FROM g JOIN a USING (athlete_id)
+           WHERE coalesce(first_day <= last_day, true) AND coalesce(day >= first_day, true) AND coalesce(day <= last_day, true)
+             AND (coalesce(activity_type, '') = '' OR a.type = activity_type))
+SELECT athlete_id, source_file, line_no, CAST(period_start AS DATE) AS period_start, target,
+       coalesce(sum(amount), 0) AS current_value, coalesce(sum(amount), 0) >= target AS completed
+FROM j GROUP BY n, athlete_id, source_file, line_no, period_start, target
+"""

@@ -49,13 +49,12 @@ def relevant_activities(spark: SparkSession, root: str) -> DataFrame:
         "question_id", "rank", "similarity", "id", "athlete_id", "activity_date", "name")
 
 
-def match_activities_approx(spark: SparkSession, root: str, threshold: float = THRESHOLD, k: int = TOP_K,
-                            tables: int = 48, bits: int = 10) -> DataFrame:
+def match_activities_approx(spark: SparkSession, root: str, threshold: float = THRESHOLD, k: int = TOP_K) -> DataFrame:
     """Per embedding, near top-k activities of any athlete above the threshold (exact similarities)."""
     emb = read_table(spark, root, "activity_embeddings")
     queries = emb.select(F.col("activity_id").alias("query_id"), F.col("embedding").alias("qvec"))
     cands = owned_embeddings(spark, root).select("activity_id", F.col("embedding").alias("cvec"))
-    return approx_top_similar(queries, cands, k, threshold, tables, bits)
+    return approx_top_similar(queries, cands, k, threshold)
 
 
 _VALID = ("e.embedding IS NOT NULL AND len(e.embedding) > 0 AND "

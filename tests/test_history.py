@@ -8,6 +8,7 @@ CASES = [
     (history.training_sessions, history.TRAINING_SESSIONS_SQL),
     (history.training_load_curve, history.TRAINING_LOAD_CURVE_SQL),
     (history.follow_suggestions, history.FOLLOW_SUGGESTIONS_SQL),
+    (history.goal_progress, history.GOAL_PROGRESS_SQL),
     (coaching.chat_context_activities, coaching.CHAT_CONTEXT_ACTIVITIES_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]

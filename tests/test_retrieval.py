@@ -1,9 +1,11 @@
 import math
 
-from pyspark.sql import functions as F
-
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from stridekit.operators import retrieval as retrieval_operators
+from stridekit.operators.retrieval import approx_top_similar
 from stridekit.plans import retrieval
 from tests.oracle import assert_same
 
@@ -91,3 +93,43 @@ def test_top_similar_matches_brute_force(spark, small_tile):
                 scored.append((-sim, cid))
         want += [(qid, cid, round(-s, 9)) for s, cid in sorted(scored)[:5]]
     assert sorted((r.query_id, r.activity_id, round(r.similarity, 9)) for r in got) == sorted(want)
+
+
+def search_table(spark, vectors):
+    df = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(vectors)], "id bigint, v array<float>")
+    return df.select(F.col("id").alias("query_id"), F.col("v").alias("qvec")), df.select(F.col("id").alias("activity_id"), F.col("v").alias("cvec"))
+
+
+@pytest.mark.parametrize("spread", [0.2, 0.43])
+def test_global_search_finds_matches_near_the_threshold(spark, spread):
+    """Made-up vectors around 40 centres; with the wide spread, matches lie near a cosine of 0.70."""
+    rng = np.random.default_rng(7)
+    centres = rng.standard_normal((40, 64))
+    noise = rng.standard_normal((1600, 64))
+    vectors = np.sqrt(1 - spread ** 2 * 1.6) * centres[np.arange(1600) % 40] + spread * 1.27 * noise
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    sims = units @ units.T
+    exact = {(q, c) for q, row in enumerate(sims) for c in np.argsort(-row, kind="stable")[:10].tolist() if row[c] > 0.7}
+    got = approx_top_similar(*search_table(spark, vectors), 10, 0.7).collect()
+    assert len(exact & {(r.query_id, r.activity_id) for r in got}) >= 0.95 * len(exact) > 1600
+    assert all(abs(r.similarity - sims[r.query_id, r.activity_id]) < 1e-6 for r in got)
+
+
+def test_queries_search_few_lists_of_clustered_vectors(spark, monkeypatch):
+    """The share of lists that is searched falls as the table grows."""
+    found = []
+    monkeypatch.setattr(retrieval_operators, "needed_probes",
+                        lambda *a, real=retrieval_operators.needed_probes: found.append(real(*a)) or found[-1])
+    rng = np.random.default_rng(3)
+    centres = rng.standard_normal((50, 32))
+    for n in (400, 4000):
+        vectors = centres[rng.integers(0, 50, n)] + 0.3 * rng.standard_normal((n, 32))
+        approx_top_similar(*search_table(spark, vectors), 10, 0.7)
+    assert found[1] / np.sqrt(4000) < found[0] / np.sqrt(400) and found[1] < 16
+
+
+def test_global_search_of_odd_vectors(spark):
+    q, c = search_table(spark, [[1, 0], [1, 0.1], [0, 0], [1, 0, 0], [float("nan"), 1]])
+    got = {(r.query_id, r.activity_id) for r in approx_top_similar(q, c, 10, 0.7).collect()}
+    assert got == {(0, 0), (0, 1), (1, 0), (1, 1), (3, 3)}
+    assert approx_top_similar(q, c.limit(0), 10, 0.7).count() == 0 == approx_top_similar(q.limit(0), c, 10, 0.7).count()
