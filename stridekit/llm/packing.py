@@ -13,10 +13,12 @@ of text with NumPy; packing sees only lengths.
 from __future__ import annotations
 
 import os
+import re
 import unicodedata
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +57,19 @@ def _char_classes() -> np.ndarray:
     return classes
 
 
+@cache
+def _changeable() -> np.ndarray:
+    """Code points that another version of Unicode can class differently.
+
+    These are unassigned ones, and letters and numbers that Unicode 3.2 lacked.
+    """
+    old, changeable = unicodedata.ucd_3_2_0, np.zeros(0x110000, bool)
+    for code in range(0x80, 0x110000):
+        kind = unicodedata.category(chr(code))
+        changeable[code] = kind == "Cn" or kind[0] in "LN" and old.category(chr(code))[0] != kind[0]
+    return changeable
+
+
 def word_spans(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the words in lower-case code points.
 
@@ -87,7 +102,9 @@ class WordTokenizer:
     """Token ids of texts for a tokenizer that lower-cases and splits texts into words (see :func:`word_spans`).
 
     The ids of a word don't depend on its neighbours, so each word is encoded
-    once and then found by a 64-bit hash.
+    once and then found by a 64-bit hash.  Special tokens inside a text keep
+    their id.  A text with characters that the tokenizer may class or lower
+    in its own way is left to it.
     """
 
     def __init__(self, path: str):
@@ -95,6 +112,8 @@ class WordTokenizer:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
+        self.special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        self.border = re.compile(f"({'|'.join(map(re.escape, self.special))})") if self.special else None
         self._forget()
 
     def _forget(self) -> None:
@@ -116,7 +135,29 @@ class WordTokenizer:
             self.used += len(ids)
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        """Ids of each text, without special tokens."""
+        """Ids of each text, with none added."""
+        parts = [self.border.split(t) if any(s in t for s in self.special) else [t] for t in texts]
+        known = [p not in self.special and self._knows(p) for part in parts for p in part]
+        words = self._encode_words([p if k else "" for p, k in zip((p for part in parts for p in part), known)])
+        found = (ids if k else p for ids, k, p in zip(words, known, (p for part in parts for p in part)))
+        for part in parts:
+            ids = [x if isinstance(x, np.ndarray) else self._encode_plainly(x) for x in islice(found, len(part))]
+            yield ids[0] if len(ids) == 1 else np.concatenate(ids)
+
+    @staticmethod
+    def _knows(text: str) -> bool:
+        return text.isascii() or not _changeable()[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")].any()
+
+    def _encode_plainly(self, text: str) -> np.ndarray:
+        """Ids of a special token, or of any text by the tokenizer itself, a run without spaces at a time."""
+        if text in self.special:
+            return np.array([self.special[text]], "<u4")
+        runs, ids = text.split(" "), []
+        for start in range(0, len(runs), 4096):
+            ids += [i for e in self.tokenizer.encode_batch(runs[start:start + 4096], add_special_tokens=False) for i in e.ids]
+        return np.array(ids, "<u4")
+
+    def _encode_words(self, texts: list[str]) -> Iterator[np.ndarray]:
         lowered = [unicodedata.normalize("NFC", t).replace("Σ", "σ").lower() for t in texts]
         joined = "\n".join(lowered)
         codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), "<u4")

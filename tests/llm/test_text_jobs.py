@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stridekit.llm.language_id import held_out, identify_language, keep_identified, learn_dictionaries
 from stridekit.llm.mixing import mix_sources, mixed_documents
-from stridekit.llm.packing import pack_documents
+from stridekit.llm.packing import WordTokenizer, pack_documents
 from stridekit.llm.page_text import extract_text, main_text
 from stridekit.llm.quote_links import link_quotes
 from stridekit.llm.url_filter import filter_urls
@@ -61,15 +61,28 @@ def test_packed_tokens_match_the_tokenizer(spark, docs):
     assert len(sequences) <= 1.02 * sum(r.length for r in rows) / 4096 + 1
 
 
+def test_ids_match_the_tokenizer_for_every_character():
+    """Each character alone and between letters, and special tokens inside texts."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    words = WordTokenizer(path)
+    texts = ["a<|endoftext|>B c<|startoftext|>", "<|endoftext|>", "<|endoftext|><|endoftext|> x", " <|END|> <|endoftext |>"]
+    chars = [chr(c) for c in range(1, 0x32000) if not 0xD800 <= c < 0xE000]
+    texts += [f"{c} x{c}y {c}" for c in chars]
+    for start in range(0, len(texts), 20_000):
+        part = texts[start:start + 20_000]
+        want = words.tokenizer.encode_batch(part, add_special_tokens=False)
+        assert [t for t, ids, e in zip(part, words.encode(part), want) if ids.tolist() != e.ids] == []
+
+
 def test_held_out_documents_get_their_language(spark, docs):
     dictionaries = learn_dictionaries(docs.filter(~held_out(docs["doc_id"])))
     got = identify_language(docs, dictionaries).filter("held_out").join(docs.select("doc_id", "lang"), "doc_id")
     assert got.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.93
-    odd = spark.createDataFrame([(1, None), (2, ""), (3, "123 !?")], "doc_id bigint, text string")
+    odd = spark.createDataFrame([(1, None), (2, ""), (3, "123 !?"), (4, "½ ² Ⅷ ⑨ ٣")], "doc_id bigint, text string")
     assert {(r.lang_pred, r.score, r.rejected) for r in identify_language(odd, dictionaries).collect()} == {("und", 0.0, True)}
     assert keep_identified(odd, dictionaries).count() == 0
     assert keep_identified(docs, dictionaries).count() > 0.98 * docs.count()
-    assert identify_language(odd, {}).filter("rejected").count() == 3
+    assert identify_language(odd, {}).filter("rejected").count() == 4
 
 
 def test_page_text_is_the_article(spark):
