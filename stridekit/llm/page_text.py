@@ -1,33 +1,41 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host share templates.  The trees of all its pages are aligned by
-path: the tags and names from the root to a block.  A text that four fifths of
-the pages with a path have there, and at least three, is template; all else
-there is a slot, and slots are content.  Since the path has the names, each layout of a host is judged by
-its own pages.
+Pages of one host share templates.  Their trees are merged into a wrapper by
+tree matching (see ``tree_matching``), and every text of a page gets its slot
+there.  A text that four fifths of the pages with a slot have in it, and at
+least three, is constant; what varies is content.  Constant text is template
+unless it stands between content, as a heading inside an article does.
 
 Menus, adverts, comments and the like vary too.  Their tags and class names
 are hints: such an element is left out unless it holds most of the varying
-text of the pages that have it.
+text of the pages that have it.  A sentence is never cut, whatever its parts
+are called.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from hashlib import blake2b
 from html import unescape
+from typing import NamedTuple
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from stridekit.llm.blocks import slices
 from stridekit.llm.staging import stage
+from stridekit.llm.tree_matching import TEXT, Tree, from_numbers, merge_all, text_slots, to_numbers, tree
 from stridekit.llm.url_filter import url_host
 
 DEEPEST = 256
+TREES_PER_TASK = 512
+BLOCK = "struct<slot:bigint,said:bigint,text:string,hints:array<bigint>>"
 RAW = "script|style|textarea|title|noscript|template|svg|iframe"
 TOKEN = re.compile(
     rf"<!--.*?(?:-->|$)|<({RAW})\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</\1\s*>|$)"
@@ -38,6 +46,7 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
           "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time",
           "tt", "u", "var", "wbr"}
 BOILERPLATE_TAGS = {"nav", "footer", "aside", "head", "button", "select", "dialog", "menu"}
+QUOTING_TAGS = {"blockquote", "figure", "td"}  # whose header or footer belongs to what they hold
 HINT_TAGS = {"header", "form"}
 BOILERPLATE_NAMES = {
     "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
@@ -51,14 +60,16 @@ CLOSES_P = {"p", "div", "ul", "ol", "dl", "table", "section", "article", "main",
 class Node:
     """An element and its children (elements and texts) in order.
 
-    ``path`` stands for the tags and names from the root, ``hints`` for the
-    paths of the elements around it, itself included, that look like boilerplate.
+    ``label`` stands for its tag and names, ``path`` for those from the root,
+    and ``hints`` for the paths of the elements around it, itself included,
+    that look like boilerplate.  ``quoted`` tells whether it is in a quotation,
+    a figure or a table cell.
     """
 
-    __slots__ = ("tag", "path", "hints", "parts")
+    __slots__ = ("tag", "label", "path", "hints", "quoted", "parts")
 
-    def __init__(self, tag: str, path: int = 0, hints: tuple[int, ...] = ()):
-        self.tag, self.path, self.hints, self.parts = tag, path, hints, []
+    def __init__(self, tag: str, label: int = 1, path: int = 0, hints: tuple[int, ...] = (), quoted: bool = False):
+        self.tag, self.label, self.path, self.hints, self.quoted, self.parts = tag, label, path, hints, quoted, []
 
 
 def path_hash(above: int, name: str) -> int:
@@ -71,9 +82,12 @@ element_path = lru_cache(1 << 16)(path_hash)
 def _child(parent: Node, tag: str, attributes: str) -> Node:
     names = " ".join(m.strip("\"'") for m in NAMES.findall(attributes)) if "=" in attributes else ""
     words = [w for w in re.split(r"[^a-z]+", names.lower()) if w]
-    path = element_path(parent.path, " ".join([tag, *words]))
-    hinted = tag in HINT_TAGS or tag not in ("main", "article") and not BOILERPLATE_NAMES.isdisjoint(words)
-    return Node(tag, path, (*parent.hints, path) if hinted else parent.hints)
+    name = " ".join([tag, *words])
+    path = element_path(parent.path, name)
+    own = parent.quoted and tag in ("header", "footer")
+    hinted = (tag in HINT_TAGS and not own) or tag not in ("main", "article") and not BOILERPLATE_NAMES.isdisjoint(words)
+    return Node("div" if own else tag, element_path(1, name), path, (*parent.hints, path) if hinted else parent.hints,
+                parent.quoted or tag in QUOTING_TAGS)
 
 
 def parse(html: str) -> Node:
@@ -117,89 +131,150 @@ def parse(html: str) -> Node:
     return top
 
 
-def blocks(top: Node) -> list[tuple[str, Node]]:
-    """Texts below ``top`` in page order, each with the element it stands in; white space inside a block is one space.
+class Block(NamedTuple):
+    """A text without inner blocks, and the paths around it that look like boilerplate."""
 
-    Elements that never hold content, such as menus, are left out, as are
-    inline ones that look like boilerplate and hold no blocks.
+    text: str
+    hints: tuple[int, ...]
+
+
+def blocks(top: Node) -> tuple[Tree, list[Block]]:
+    """The tree of blocks below ``top``, and their texts in page order; white space inside a block is one space.
+
+    Elements that never hold content, such as menus, are left out.  A block
+    all of whose words stand in inline elements that look like boilerplate
+    looks like it too.
     """
-    out: list[tuple[str, Node]] = []
+    out: list[Block] = []
     run: list[str] = []
-    inside = top
+    hinted: list[tuple[int, ...]] = []  # for each word of the run, the hints around it
+    inside, children = top, []
+    open_: list[tuple[Node, list[Tree]]] = []
 
     def close() -> None:
         text = " ".join(unescape("".join(run)).split())
-        run.clear()
         if text:
-            out.append((text, inside))
+            out.append(Block(text, min(hinted, key=len, default=inside.hints)))
+            children.append(tree(TEXT))
+        run.clear()
+        hinted.clear()
 
-    stack: list = [top]
+    stack: list = [(p, top.hints) for p in reversed(top.parts)]
     while stack:
-        part = stack.pop()
-        if isinstance(part, tuple):
+        part, hints = stack.pop()
+        if part is None:
             close()
-            inside, = part
+            done = tree(inside.label, children)
+            inside, children = open_.pop()
+            children.append(done)
         elif isinstance(part, str):
             run.append(part)
+            if not part.isspace():
+                hinted.append(hints)
         elif part.tag == "br":
             run.append(" ")
         elif part.tag not in BOILERPLATE_TAGS:
-            hinted = part.hints != inside.hints
-            if part.tag not in INLINE or hinted and any(isinstance(p, Node) and p.tag not in INLINE for p in part.parts):
+            if part.tag not in INLINE or any(isinstance(p, Node) and p.tag not in INLINE for p in part.parts):
                 close()
-                stack.append((inside,))
-                inside = part
-            elif hinted:
-                continue
-            stack.extend(reversed(part.parts))
+                open_.append((inside, children))
+                stack.append((None, ()))
+                inside, children = part, []
+            stack.extend((p, part.hints) for p in reversed(part.parts))
     close()
-    return out
+    return tree(top.label, children), out
 
 
-def main_text(html: str | None, template: set[int] = frozenset(), content: set[int] = frozenset()) -> str:
-    """Text of a page without its host's template.
+def chosen(found: list[Block], constant: list[bool], content: set[int]) -> str:
+    """The content among the blocks of a page, one per line.
 
-    ``template`` has the texts (``path_hash`` of path and text) that are
-    constant, ``content`` the paths that hold content though they look like
-    boilerplate.  Where nothing is left, the template stays, and then what
-    looks like boilerplate.
+    ``content`` has the paths that hold content though they look like
+    boilerplate.  Where nothing varies, the constant text stays, and where
+    everything looks like boilerplate, that.
     """
-    found = blocks(parse(html or ""))
-    likely = [(text, node) for text, node in found if content.issuperset(node.hints)]
-    slots = [(text, node) for text, node in likely if path_hash(node.path, text) not in template]
-    return "\n".join(text for text, _ in slots or likely or found)
+    likely = [i for i, b in enumerate(found) if content.issuperset(b.hints)]
+    varying = [i for i in likely if not constant[i]]
+    if varying:
+        likely = [i for i in likely if varying[0] <= i <= varying[-1]]
+    return "\n".join(found[i].text for i in likely or range(len(found)))
+
 
+def main_text(html: str | None) -> str:
+    """Text of a page by itself, without what looks like boilerplate."""
+    found = blocks(parse(html or ""))[1]
+    return chosen(found, [False] * len(found), set())
 
-def page_blocks(pages: DataFrame) -> DataFrame:
-    """The distinct blocks of each distinct page: host, page, path, said, n_chars and hints."""
-    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            rows = []
-            for host, page, html in zip(*(batch.column(c).to_pylist() for c in ("host", "page", "html"))):
-                found = {path_hash(node.path, text): (node.path, len(text), node.hints) for text, node in blocks(parse(html))}
-                rows += [(host, page, path, said, n, hints) for said, (path, n, hints) in found.items()]
-            kinds = [pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
-            columns = zip(*rows) if rows else [[]] * 6
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                             ["host", "page", "path", "said", "n_chars", "hints"])
 
-    rows = pages.filter("html is not null").select(url_host(F.col("url")).alias("host"), F.xxhash64("html").alias("page"), "html")
-    return rows.mapInArrow(read, "host string, page bigint, path bigint, said bigint, n_chars bigint, hints array<bigint>").distinct()
+def _map_rows(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """Apply ``function`` to each row, few pages at a time."""
+    types = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 128):
+            out = [function(*row) for row in zip(*(c.to_pylist() for c in batch.columns))]
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), types)], schema=types)
+
+    return rows.mapInArrow(run, schema)
 
 
 def host_wrappers(pages: DataFrame) -> DataFrame:
-    """What ``main_text`` needs to know of each host, from all of its pages: host, template and content."""
-    found = stage(page_blocks(pages), "page-blocks")
-    having = found.groupBy("host", "path").agg(F.count_distinct("page").alias("pages"))
-    constant = stage(found.groupBy("host", "path", "said").count().filter("count > 2").join(having, ["host", "path"])
-                     .filter("5 * count >= 4 * pages").select("host", "said"), "template")
-    varying = found.join(constant, ["host", "said"], "left_anti")
+    """The merged tree of all pages of each host of ``pages`` (host, html): host and tree.
+
+    Different trees are merged in groups, and the results again, so the work
+    on a large host is shared.
+    """
+    trees = _map_rows(pages, lambda host, html: (host, to_numbers(blocks(parse(html))[0])), "host string, tree array<bigint>")
+    trees = stage(trees.distinct(), "page-trees")
+    while True:
+        sizes = trees.groupBy("host").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+        if sizes.isEmpty():
+            return trees
+        party = F.pmod(F.xxhash64("tree"), F.ceil(F.col("n") / TREES_PER_TASK)).alias("party")
+        shared = trees.join(sizes, "host").select("host", "tree", party)
+        merged = shared.groupBy("host", "party").applyInPandas(_merged, "host string, tree array<bigint>")
+        trees = stage(trees.join(sizes, "host", "left_anti").union(merged), "page-trees")
+
+
+def _merged(group: pd.DataFrame) -> pd.DataFrame:
+    whole = merge_all(from_numbers(list(map(int, numbers))) for numbers in group["tree"])
+    return pd.DataFrame({"host": group["host"].iloc[:1], "tree": [to_numbers(whole)]})
+
+
+_wrapper = lru_cache(256)(from_numbers)
+
+
+@lru_cache(1 << 12)
+def _slots(wrapper: tuple[int, ...], page: Tree) -> list[int | None]:
+    return text_slots(_wrapper(wrapper), page)
+
+
+def page_slots(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """The blocks of every page of ``pages`` (page_id, url, html, host), each with its slot in the host's wrapper."""
+    def read(page_id: int | None, url: str | None, host: str | None, html: str | None, numbers: list[int] | None) -> tuple:
+        page, found = blocks(parse(html or ""))
+        slots = _slots(tuple(numbers), page) if numbers else [None] * len(found)
+        return page_id, url, host, [{"slot": s, "said": path_hash(0, b.text), "text": b.text, "hints": b.hints}
+                                    for s, b in zip(slots, found)]
+
+    rows = pages.join(wrappers, "host", "left").select("page_id", "url", "host", "html", "tree")
+    return _map_rows(rows, read, f"page_id bigint, url string, host string, blocks array<{BLOCK}>")
+
+
+def host_rules(found: DataFrame) -> DataFrame:
+    """What is constant on each host, as slot and text, and which paths hold content though they look like boilerplate."""
+    block = (found.select("host", F.xxhash64("blocks.said", "blocks.slot").alias("page"), "blocks").dropDuplicates(["host", "page"])
+             .select("host", "page", F.explode("blocks").alias("b")).select("host", "page", "b.slot", "b.said", "b.hints",
+                                                                            F.length("b.text").alias("n_chars")))
+    block = stage(block, "page-blocks")
+    having = block.groupBy("host", "slot").agg(F.count_distinct("page").alias("pages")).filter("pages > 2 and slot is not null")
+    constant = stage(block.groupBy("host", "slot", "said").count().filter("count > 2").join(having, ["host", "slot"])
+                     .filter("5 * count >= 4 * pages").select("host", "slot", "said"), "template")
+    varying = block.join(constant, ["host", "slot", "said"], "left_anti")
     whole = varying.groupBy("host", "page").agg(F.sum("n_chars").alias("whole"))
     held = (varying.select("host", "page", "n_chars", F.explode("hints").alias("hint"))
             .groupBy("host", "page", "hint").agg(F.sum("n_chars").alias("part")))
     content = (held.join(whole, ["host", "page"]).groupBy("host", "hint")
                .agg(F.sum("part").alias("part"), F.sum("whole").alias("whole")).filter("2 * part > whole"))
-    return (constant.groupBy("host").agg(F.collect_set("said").alias("template"))
+    return (constant.groupBy("host").agg(F.collect_set(F.struct("slot", "said")).alias("template"))
             .join(content.groupBy("host").agg(F.collect_set("hint").alias("content")), "host", "full"))
 
 
@@ -211,16 +286,15 @@ def extract_text(pages: DataFrame) -> DataFrame:
     no template is read as a whole, without boilerplate.  Repeated rows are
     read each; other columns are ignored; an empty table gives an empty result.
     """
-    wrappers = stage(host_wrappers(pages), "wrappers")
-
-    def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            html, template, content = (batch.column(c).to_pylist() for c in ("html", "template", "content"))
-            texts = [main_text(h, set(t or ()), set(c or ())) for h, t, c in zip(html, template, content)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()),
-                 pa.array(map(len, texts), pa.int64())], ["page_id", "url", "text", "n_chars"])
-
-    rows = pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host")).join(wrappers, "host", "left")
-    return rows.select("page_id", "url", "html", "template", "content").mapInArrow(
-        extract, "page_id bigint, url string, text string, n_chars bigint")
+    rows = pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host"))
+    wrappers = host_wrappers(rows.filter("html is not null and host is not null").select("host", "html"))
+    found = stage(page_slots(rows, wrappers), "page-slots")
+
+    def choose(page_id: int | None, url: str | None, given: list[dict], template: list[dict] | None, content: list[int] | None) -> tuple:
+        constant = {(t["slot"], t["said"]) for t in template or ()}
+        text = chosen([Block(b["text"], b["hints"]) for b in given], [(b["slot"], b["said"]) in constant for b in given], set(content or ()))
+        return page_id, url, text, len(text)
+
+    judged = found.join(stage(host_rules(found), "wrappers"), "host", "left")
+    return _map_rows(judged.select("page_id", "url", "blocks", "template", "content"), choose,
+                     "page_id bigint, url string, text string, n_chars bigint")
