@@ -20,6 +20,8 @@ from stridekit.operators.memory import current_memory
 from stridekit.operators.ranking import top_k_per_group
 from stridekit.operators.text import detailed_text, is_user, summary_text
 from stridekit.operators.training import lifetime_totals, weekly_report, weekly_stats
+from stridekit.session import new_work_path
+from stridekit.sources.files import read_parquet, write_parquet
 
 RECENT_DAYS = 14
 RECENT_K = 20
@@ -175,12 +177,13 @@ def chat_prompts(questions: DataFrame, log: DataFrame, activities: DataFrame, pr
 def exchanges(log: DataFrame) -> DataFrame:
     """User turns paired with the next reply of the same thread (if any); rows without a thread id are one thread.
 
-    Of equal times the question comes first.
+    Of equal times the question comes first.  Threads are read backwards, so
+    that the next reply is carried along and each message is looked at once.
     """
     is_reply = F.lower("role") == "assistant"
-    later = Window.partitionBy("athlete_id", "conversation_id").orderBy("timestamp", is_reply, "id").rowsBetween(
-        1, Window.unboundedFollowing)
-    answer = F.first(F.when(is_reply, F.col("message")), ignorenulls=True).over(later)
+    later = Window.partitionBy("athlete_id", "conversation_id").orderBy(F.desc("timestamp"), F.desc(is_reply), F.desc("id")) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    answer = F.last(F.when(is_reply, F.col("message")), ignorenulls=True).over(later)
     return log.withColumn("answer", answer).filter(is_user()).select(
         "id", "athlete_id", "conversation_id", "timestamp", F.col("message").alias("question"), "context_used", "answer")
 
@@ -240,6 +243,34 @@ def generate_text(prompts: DataFrame, model: Callable[[list[str]], list[str]], t
     return prompts.repartition(n).mapInPandas(call, out)
 
 
+ANSWERS = "key string, response string, error string, at timestamp"
+
+
+def generate_once(prompts: DataFrame, model: Callable[[list[str]], list[str]], store: str, model_name: str,
+                  text: str = "prompt", parts: int = 1, partitions: int | None = None) -> DataFrame:
+    """:func:`generate_text`, but the model sees each prompt once, however often it occurs or the job is run.
+
+    Answers are kept in the folder ``store`` under a hash of the model's name
+    and the prompt.  New prompts go to the model in ``parts``, and each part
+    is stored when it is done, so a run that was cut off repeats at most one.
+    Prompts that failed are tried again by the next run.
+    """
+    spark = prompts.sparkSession
+    spark.createDataFrame([], ANSWERS).write.mode("ignore").parquet(store)
+    answers = lambda: spark.read.schema(ANSWERS).parquet(store)
+    key = F.sha2(F.concat(F.lit(f"{model_name}\n"), F.coalesce(F.col(text), F.lit(""))), 256)
+    keyed = read_parquet(spark, write_parquet(prompts.withColumn("key", key), new_work_path(spark, "prompts")))
+    new = keyed.select("key", text).dropDuplicates(["key"]).join(answers().filter("error is null"), "key", "left_anti")
+    new = read_parquet(spark, write_parquet(new, new_work_path(spark, "new_prompts")))
+    for part in range(parts):
+        mine = new.filter(F.pmod(F.xxhash64("key"), F.lit(parts)) == part)
+        generate_text(mine, model, text, partitions).select("key", "response", "error", F.current_timestamp().alias("at")) \
+            .write.mode("append").parquet(store)
+    best = F.max(F.struct(F.col("error").isNull().alias("good"), "at", "response", "error")).alias("best")
+    found = answers().join(keyed.select("key").distinct(), "key", "left_semi").groupBy("key").agg(best)
+    return keyed.join(found, "key").select(*prompts.columns, "best.response", "best.error")
+
+
 def journal_weeks(as_of, weeks: int = 4, start_day: str = "monday") -> tuple[Column, Column]:
     """First and last week start of the ``weeks`` weeks ending with the week holding ``as_of``."""
     from stridekit.operators.training import week_start

@@ -232,6 +232,31 @@ def reconcile_ids(payloads: DataFrame, activities: DataFrame) -> DataFrame:
     return both.select("id", status.alias("status"))
 
 
+def table_differences(left: DataFrame, right: DataFrame, date: str, columns: list[str], buckets: int = 64) -> DataFrame:
+    """Ids whose ``columns`` differ between two tables, or that only one has: id and status.
+
+    Each table is first summed up by month of ``date`` and hash range of the
+    id: the number of rows and a checksum.  Only the rows of ranges that
+    differ are joined.  Equal tables are compared at the cost of one scan each.
+    """
+    def sides(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+        rows = df.select("id", F.trunc(F.to_date(date), "month").alias("month"), F.pmod(F.xxhash64("id"), F.lit(buckets)).alias("bucket"),
+                         F.to_json(F.struct(date, *columns)).alias("row"))
+        checksum = F.sum(F.xxhash64("id", "row").cast("decimal(38,0)"))
+        return rows, rows.groupBy("month", "bucket").agg(F.struct(F.count(F.lit(1)), checksum).alias("sum"))
+
+    (a, a_sums), (b, b_sums) = sides(left), sides(right)
+    same_range = lambda x, y: x["month"].eqNullSafe(y["month"]) & (x["bucket"] == y["bucket"])
+    x, y = a_sums.alias("x"), b_sums.alias("y")
+    on = F.col("x.month").eqNullSafe(F.col("y.month")) & (F.col("x.bucket") == F.col("y.bucket"))
+    ranges = x.join(y, on, "full").filter(~F.col("x.sum").eqNullSafe(F.col("y.sum"))).select(
+        F.coalesce("x.month", "y.month").alias("month"), F.coalesce("x.bucket", "y.bucket").alias("bucket"))
+    a, b = (rows.join(ranges, same_range(rows, ranges), "left_semi").select("id", "row") for rows in (a, b))
+    both = a.withColumnRenamed("row", "left_row").join(b.withColumnRenamed("row", "right_row"), "id", "full")
+    status = F.when(F.col("right_row").isNull(), "left_only").when(F.col("left_row").isNull(), "right_only").otherwise("differs")
+    return both.filter(~F.col("left_row").eqNullSafe(F.col("right_row"))).select("id", status.alias("status"))
+
+
 def compare_fields(payloads: DataFrame, activities: DataFrame) -> DataFrame:
     """API and table distance (km), elapsed and moving time side by side for common ids."""
     api = latest_payload(payloads).select(

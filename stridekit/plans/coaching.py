@@ -80,18 +80,22 @@ PLAN_COLUMNS = ["athlete_id", "week_start_date", "week_end_date", "activities",
 
 def write_weekly_journals(spark: SparkSession, activities: DataFrame, profiles: DataFrame, journal: DataFrame,
                           model: Callable[[list[str]], list[str]], as_of=JOURNAL_AS_OF, weeks: int = JOURNAL_WEEKS,
-                          model_name: str = "supplied") -> dict[str, str]:
+                          model_name: str = "supplied", answers: str | None = None) -> dict[str, str]:
     """Plan, prompt, generate, parse and insert journal entries for recent weeks.
 
-    Generated text is written before it is parsed, so a retried task never
-    calls the model twice for stored rows.  Weeks whose generation failed
+    Generated text is kept in the folder ``answers``, by default a new one;
+    with the folder of an earlier run, the model sees only new prompts.  Weeks whose generation failed
     are reported and left out; existing entries are never replaced.
     """
     plan_path = write_parquet(coaching.plan_journal_weeks(activities, journal, as_of, weeks),
                               new_work_path(spark, "journal_plan"))
     plan = read_parquet(spark, plan_path)
-    prompts = coaching.journal_prompts(activities, profiles, plan)
-    generated_path = write_parquet(coaching.generate_text(prompts, model), new_work_path(spark, "journal_generated"))
+    first, last = coaching.journal_weeks(as_of, weeks + 1)
+    near = (F.col("activity_date") >= F.to_timestamp(first)) & (F.col("activity_date") < F.to_timestamp(F.date_add(last, 7)))
+    prompts = coaching.journal_prompts(activities.filter(near), profiles, plan)
+    answers = answers or new_work_path(spark, "model_answers")
+    generated_path = write_parquet(coaching.generate_once(prompts, model, answers, model_name),
+                                   new_work_path(spark, "journal_generated"))
     generated = read_parquet(spark, generated_path)
     parsed = parse_journal_responses(generated.filter(F.col("error").isNull()).select(
         "athlete_id", "week_start_date", "response"))

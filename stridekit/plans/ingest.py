@@ -10,7 +10,7 @@ from stridekit.functions.sqltext import sql_date, sql_int, sql_number
 from stridekit.operators import ingest, merge, quality
 from stridekit.operators.ranking import PAYLOAD_ORDER_SQL, latest_payload, latest_per_key, payload_order, \
     smallest_values
-from stridekit.schemas import schema
+from stridekit.schemas import column_names, schema
 from stridekit.session import new_work_path
 from stridekit.sources.files import read_api_json, read_by_month, read_parquet, write_api_json, write_by_month, \
     write_parquet
@@ -93,6 +93,13 @@ EXPORT_LOADED = ["id", "athlete_id", "activity_type_id", "name", "activity_date"
                  "distance", "max_heart_rate", "average_heart_rate", "has_heartrate", "gear_id"]
 
 
+# Columns that a load can be limited to; a full load takes every column the table has.
+MINIMAL = EXPORT_LOADED
+STANDARD = MINIMAL + ["description", "start_time", "elevation_gain", "max_speed", "average_speed", "average_watts",
+                      "average_cadence", "calories", "average_temperature", "commute", "trainer", "manual", "private", "filename"]
+PROFILES = {"minimal": MINIMAL, "standard": STANDARD, "full": column_names("activities")}
+
+
 def checked_export_rows(export_rows: DataFrame, types: DataFrame, required=ingest.REQUIRED) -> DataFrame:
     """Normalised export rows with their type id and the list of load errors."""
     rows = ingest.normalize_export_activities(export_rows)
@@ -117,9 +124,11 @@ def _beyond(rows: DataFrame, always: list[str]) -> tuple[str, ...]:
 
 
 def load_export_activities(spark: SparkSession, export_rows: DataFrame, activities: DataFrame, types: DataFrame,
-                           gear: DataFrame, as_of=AS_OF) -> dict[str, str]:
+                           gear: DataFrame, as_of=AS_OF, profile: str = "full") -> dict[str, str]:
     """Load export activity rows into the activities table; returns the folders it wrote.
 
+    ``profile`` names the columns to load (see ``PROFILES``); others keep what is stored.
+
     Writes, each to a new folder: the extended activity types, the checked
     rows (staging, read back so later steps do not recompute the parse),
     the quarantine of rejected rows with their errors, the values left
@@ -134,7 +143,7 @@ def load_export_activities(spark: SparkSession, export_rows: DataFrame, activiti
     quarantine = write_parquet(checked.filter(F.size("errors") > 0), new_work_path(spark, "export_rejects"))
     emptied = write_parquet(emptied_values(checked), new_work_path(spark, "export_emptied"))
     report = write_parquet(quality.load_report(checked), new_work_path(spark, "export_load_report"))
-    batch = last_valid_export(checked).select(*_table_columns(checked))
+    batch = last_valid_export(checked).select(*[c for c in _table_columns(checked) if c in PROFILES[profile]])
     gear_new = ingest.derive_gear(ingest.export_gear_mentions(export_rows), gear)
     gear_path = write_parquet(gear_new, new_work_path(spark, "gear_appended"), mode="append")
     merged = merge.upsert(activities, batch, ["id"], as_of, fill=_beyond(batch, EXPORT_LOADED))

@@ -87,6 +87,18 @@ def test_export_load_carries_the_export_columns(spark, root):
     assert row.n > 0 and row.start == row.n and min(row.speed, row.gain, row.calories) > 0
 
 
+def test_a_profile_limits_the_columns_of_a_load(spark, root):
+    tables = [read_table(spark, root, t) for t in ("activity_types", "gear")]
+    raw, none = read_table(spark, root, "activity_export_rows"), spark.createDataFrame([], schema("activities"))
+    filled = {}
+    for profile in ingest.PROFILES:
+        loaded = spark.read.parquet(ingest.load_export_activities(spark, raw, none, *tables, profile=profile)["activities"])
+        counts = loaded.select([F.count(c).alias(c) for c in loaded.columns]).first().asDict()
+        filled[profile] = {c for c, n in counts.items() if n} - {"created_at", "updated_at"}
+    assert filled["minimal"] == set(ingest.MINIMAL) and filled["standard"] <= set(ingest.STANDARD)
+    assert filled["minimal"] < filled["standard"] < filled["full"]
+
+
 def test_memory_values_survive_two_merges(spark):
     profiles = spark.createDataFrame([(1, '{"goals":{"old":[1,"a"]},"n":1}', '{"tone":"dry"}')],
                                      "athlete_id bigint, core_memory string, preferences string")
