@@ -6,10 +6,11 @@ The rest of its target is drawn without replacement: each document gets the
 key -ln(u) / quality, where u is a fixed pseudo-random number of its id, and
 documents are taken in the order of their keys until the target is met.
 
-Prefix sums over a source run in two levels.  Keys fall into a fixed number
-of bins per source; a window over the bin totals gives each bin its start,
-and a second window runs inside one bin.  A source with a third of all rows
-is thus sorted in thousands of pieces.
+Prefix sums over a source run in two levels.  Keys fall into bins; a window
+over the bin totals gives each bin its start, and a second window runs inside
+one bin.  Bins are even steps of the key's logarithm.  Quality only shifts
+that, so whatever the qualities are, no bin expects more than a part in
+``2.7 * BINS`` of a source, and a large source is sorted in many pieces.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from stridekit.llm.staging import stage
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (3.0, 1.0, 2.0)
-BINS = 4096
+BINS = 1024  # for each factor of e between keys
 
 
 def text_quality(text: Column) -> Column:
@@ -73,8 +74,7 @@ def mix_sources(docs: DataFrame, budget_share: float = 1.5, max_epochs: float =
                                  (-F.log(u) / text_quality(text)).alias("key")), "mix-sizes")
     targets = source_targets(measured.groupBy("source").agg(F.sum("size").alias("source_size")),
                              budget_share, max_epochs, weights)
-    # 1 - exp(-key) spreads the keys evenly over the bins and keeps their order.
-    binned = measured.withColumn("bin", F.floor((1 - F.exp(-F.col("key"))) * BINS))
+    binned = measured.withColumn("bin", F.floor(F.log("key") * BINS))
     bins = binned.groupBy("source", "bin").agg(F.sum("size").alias("bin_size"))
     start = F.coalesce(F.sum("bin_size").over(
         Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stridekit.llm.language_id import held_out, identify_language, keep_identified, learn_dictionaries
-from stridekit.llm.mixing import mix_sources, mixed_documents
+from stridekit.llm.mixing import BINS, mix_sources, mixed_documents
 from stridekit.llm.packing import WordTokenizer, pack_documents
 from stridekit.llm.page_text import extract_text, main_text
 from stridekit.llm.quote_links import link_quotes
@@ -37,6 +37,32 @@ def test_mix_meets_its_targets(spark):
     assert mix_sources(table.limit(0)).count() == 0
 
 
+def brute_targets(rows):
+    """Target of each source: weights 3, 1, 2 in turn share one and a half epochs, but none gets more than two of its own."""
+    sizes = {}
+    for _, text, source in rows:
+        sizes[source] = sizes.get(source, 0) + len((text or "").split(" ")) * bool(text)
+    weight = {s: (3, 1, 2)[i % 3] for i, s in enumerate(sorted(sizes, key=lambda s: (s is None, s or "")))}
+    budget, target, open_ = 1.5 * sum(sizes.values()), {}, set(sizes)
+    while open_:
+        level = (budget - sum(target.values())) / sum(weight[s] for s in open_)
+        full = {s for s in open_ if level * weight[s] > 2 * sizes[s]}
+        target |= {s: 2 * sizes[s] for s in full} if full else {s: level * weight[s] for s in open_}
+        open_ = open_ - full if full else set()
+    return target
+
+
+def test_targets_follow_the_weights_and_no_bin_is_hot(spark):
+    """Made-up sources of very different size; nearly all texts are digits, whose quality is the lowest."""
+    rows = [(i, " ".join(["12345"] * (i % 5 + 1)), "abcd"[min(i.bit_length() // 3, 3)]) for i in range(4000)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    got = mix_sources(table).collect()
+    source = {i: s for i, _, s in rows}
+    assert {source[r.doc_id]: round(r.target, 6) for r in got} == {s: round(t, 6) for s, t in brute_targets(rows).items()}
+    keys = -np.log(np.random.default_rng(1).random(100_000)) / 0.05
+    assert np.unique(np.floor(np.log(keys) * BINS), return_counts=True)[1].max() < 100
+
+
 def test_packed_tokens_match_the_tokenizer(spark, docs):
     from tokenizers import Tokenizer
 
@@ -142,6 +168,15 @@ def test_quotes_name_what_is_answered(spark):
     assert got[1, 2].text == "See you there then" and got[2, 1].text == ""
 
 
+def test_only_quotes_are_dropped(spark):
+    # Made-up chat turns: a prompt in code, a quote with its announcement, and a marked line that nobody said.
+    rows = [(1, 0, "user", "Try this:\n>>> print(1)\n1"), (1, 1, "assistant", "On Tue, Ann wrote:\n> Try this:\n\nIt works."),
+            (1, 2, "user", "She wrote:\n> an unknown line\nand then\n>It works.\nGood")]
+    got = {r.turn: r.text for r in link_quotes(
+        spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")).collect()}
+    assert got == {0: "Try this:\n>>> print(1)\n1", 1: "It works.", 2: "She wrote:\n> an unknown line\nand then\nGood"}
+
+
 def test_short_rewrapped_and_deeper_quotes_find_their_message(spark):
     # Made-up chat turns with quotes as mail clients write them.
     rows = [(1, 0, "user", "Shall we take the early train,\nor the one at noon? I can do both."), (1, 1, "assistant", "Yes."),
