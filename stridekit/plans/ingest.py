@@ -3,6 +3,8 @@ load exports and API syncs into the activities table, and lay tables out on disk
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from stridekit.schemas import column_names, schema
 from stridekit.session import new_work_path
 from stridekit.sources.files import read_api_json, read_by_month, read_parquet, write_api_json, write_by_month, \
     write_parquet
+from stridekit.sources.range_layout import read_range, write_for_ranges
 from stridekit.sources.tables import read_table
 
 # Reference time of the merge jobs: the time stamped on rows they insert or change.
@@ -292,6 +295,21 @@ def write_activities_by_month(spark: SparkSession, root: str) -> DataFrame:
     return read_by_month(spark, out, schema("activities")).select("id", "athlete_id", "activity_date", "month")
 
 
+RANGE = datetime(2024, 6, 1), datetime(2024, 7, 1)
+
+
+def activities_of_range(spark: SparkSession, root: str, dates: tuple[datetime, datetime] = RANGE, files: int = 64) -> DataFrame:
+    """Lay activities out for range reads and read those of ``dates``, of all athletes."""
+    path = write_for_ranges(read_table(spark, root, "activities"), new_work_path(spark, "activity_ranges"), files)
+    return read_range(spark, path, dates=dates).select("id", "athlete_id", "activity_date")
+
+
+def sync_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Activities that a sync of all landed API pages adds or changes, found by checksums of month and id ranges."""
+    before = read_table(spark, root, "activities").select(*SYNCED)
+    return quality.table_differences(before, sync_api_activities(spark, root), "activity_date", SYNCED_VALUES)
+
+
 def conform_schema(frames: list[DataFrame], target: DataFrame | None = None, defaults: dict | None = None) -> DataFrame:
     """Read older and newer rows as one table: missing columns get their defaults (else NULL).
 
@@ -493,3 +511,14 @@ SELECT coalesce(b.id, a.id) AS id,
        {", ".join(f"CASE WHEN b.id IS NOT NULL THEN b.{c} ELSE a.{c} END AS {c}" for c in SYNCED_VALUES)}
 FROM activities a FULL JOIN b ON a.id = b.id
 """
+
+ACTIVITIES_OF_RANGE_SQL = f"""
+SELECT id, athlete_id, activity_date FROM activities
+WHERE activity_date >= TIMESTAMPTZ '{RANGE[0]}+00' AND activity_date < TIMESTAMPTZ '{RANGE[1]}+00'
+"""
+
+SYNC_CHANGES_SQL = f"""
+SELECT s.id, CASE WHEN a.id IS NULL THEN 'right_only' ELSE 'differs' END AS status
+FROM ({SYNC_API_ACTIVITIES_SQL}) s LEFT JOIN activities a USING (id)
+WHERE a.id IS NULL OR {' OR '.join(f's.{c} IS DISTINCT FROM a.{c}' for c in SYNCED_VALUES)}
+"""

@@ -20,6 +20,8 @@ CASES = [
     (ingest.load_report, ingest.LOAD_REPORT_SQL),
     (ingest.import_export_activities, ingest.IMPORT_EXPORT_ACTIVITIES_SQL),
     (ingest.sync_api_activities, ingest.SYNC_API_ACTIVITIES_SQL),
+    (ingest.activities_of_range, ingest.ACTIVITIES_OF_RANGE_SQL),
+    (ingest.sync_changes, ingest.SYNC_CHANGES_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
