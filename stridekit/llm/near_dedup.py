@@ -6,8 +6,8 @@
    agree in at least ``MATCHES`` of ``COORDINATES`` values must share one of
    the ``PREFIX`` rarest values of each, so only those are posted; the
    frequent values, with their long lists, are skipped.  How rare a value is
-   comes from a count sketch of fixed size.  Any order would do for the
-   result; a good one keeps the lists short.
+   comes from a count sketch that grows with the input, up to 32 MB.  Any
+   order would do for the result; a good one keeps the lists short.
 3. All classes of a list are compared with each other.  Those that agree in
    enough coordinates form families, far wider than the links.
 4. Within a family the links are confirmed on the full sets.  Families are
@@ -37,7 +37,7 @@ from stridekit.llm.vector_dedup import connecting_links
 COORDINATES = 32
 MATCHES = 13
 PREFIX = COORDINATES - MATCHES + 1
-SKETCH_BITS = 18
+SKETCH_BITS = 18, 22  # at least and at most
 LIST_ROWS = 2048
 BLOCK_CHARS = 1 << 20
 FAMILY_BLOCK_CHARS = 1 << 22
@@ -127,18 +127,26 @@ def _coordinate_keys(signatures: list[bytes]) -> np.ndarray:
     return mix(values + (np.arange(COORDINATES, dtype=np.uint64) << np.uint64(32)))
 
 
+def sketch_slots(keys: np.ndarray, counters: int) -> np.ndarray:
+    """Counter of each key; ``counters`` is a power of two."""
+    return (keys >> np.uint64(65 - counters.bit_length())).astype(np.int64)
+
+
 def value_counts(classes: DataFrame) -> np.ndarray:
-    """Count sketch of all coordinate-value pairs: 2**SKETCH_BITS counters, whatever the input."""
+    """Count sketch of all coordinate-value pairs, with about four counters for each class."""
+    least, most = SKETCH_BITS
+    counters = 1 << min(most, max(least, (4 * classes.count()).bit_length()))
+
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << SKETCH_BITS, np.int64)
+        total = np.zeros(counters, np.int64)
         for batch in batches:
             keys = _coordinate_keys(batch.column("signature").to_pylist())
-            total += np.bincount((keys >> np.uint64(64 - SKETCH_BITS)).ravel().astype(np.int64), minlength=len(total))
+            total += np.bincount(sketch_slots(keys, counters).ravel(), minlength=counters)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["slot", "n"])
 
     rows = classes.select("signature").mapInArrow(count, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n"))
-    out = np.zeros(1 << SKETCH_BITS, np.int64)
+    out = np.zeros(counters, np.int64)
     found = rows.toArrow()
     out[found["slot"].to_numpy()] = found["n"].to_numpy()
     return out
@@ -154,7 +162,7 @@ def postings(classes: DataFrame, counts: np.ndarray) -> DataFrame:
                 part = batch.slice(at, 4096)
                 signatures = part.column("signature").to_pylist()
                 keys = _coordinate_keys(signatures)
-                often = sketch.value[(keys >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]
+                often = sketch.value[sketch_slots(keys, len(sketch.value))]
                 rarest = np.lexsort((keys, often), axis=1)[:, :PREFIX]
                 short = np.ascontiguousarray(np.frombuffer(b"".join(signatures), np.uint8).reshape(-1, COORDINATES, 4)[:, :, 0])
                 rows = np.repeat(np.arange(len(keys)), PREFIX)

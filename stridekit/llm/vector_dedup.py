@@ -20,7 +20,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridekit.llm.blocks import sorted_groups, visits
@@ -32,6 +32,7 @@ HASHES = 2
 PROBES = 4
 ROUNDS = 3
 BLOCK_ROWS = 2048
+PILOTS = 8
 
 
 def hadamard(rows: np.ndarray) -> np.ndarray:
@@ -134,35 +135,63 @@ def connecting_links(linked: np.ndarray) -> np.ndarray:
         labels = np.minimum(labels, labels[near])
 
 
+def _linked(one: np.ndarray, two: np.ndarray, cosine: float) -> np.ndarray:
+    return one @ two.T >= cosine
+
+
 def found_links(classes: DataFrame, dtype: str, cosine: float) -> DataFrame:
     """Links (a, b) that hold and connect the classes which meet in a bucket.
 
-    A bucket of more than ``BLOCK_ROWS`` is cut into blocks, and each pair of blocks meets in a task of its own.
+    A bucket of more than ``BLOCK_ROWS`` is cut into blocks that share a few
+    pilots, so a large group of close vectors is connected after one pass over
+    it.  Only what stays apart from the bucket's largest group visits all
+    blocks.
     """
-    posts = stage(bucket_posts(classes, dtype).withColumn("width", F.octet_length("vector")), "bucket-posts")
-    large = stage(posts.groupBy("bucket", "width").count().filter(F.col("count") > BLOCK_ROWS)
-                  .select("bucket", "width", F.ceil(F.col("count") / BLOCK_ROWS).alias("blocks")), "large-buckets")
-    blocks = F.coalesce("blocks", F.lit(1).cast("bigint"))
-    own = F.pmod(F.xxhash64("rep"), blocks)
-    dealt = (posts.join(large, ["bucket", "width"], "left")
-             .select("bucket", "width", "rep", "vector", own.alias("own"),
-                     F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)).alias("other"))
-             .select(F.xxhash64("bucket", "width", F.least("own", "other"), F.greatest("own", "other")).alias("tile"),
-                     "rep", "vector"))
+    posts = bucket_posts(classes, dtype).select(F.xxhash64("bucket", F.octet_length("vector")).alias("key"), "rep", "vector")
+    posts = stage(posts, "bucket-posts")
+    large = stage(posts.groupBy("key").count().filter(F.col("count") > BLOCK_ROWS)
+                  .select("key", F.ceil(F.col("count") / BLOCK_ROWS).alias("blocks")), "large-buckets")
+    dealt = posts.join(large, "key", "left").withColumn("block", F.pmod(F.xxhash64("rep"), F.coalesce("blocks", F.lit(1).cast("bigint"))))
+    order = Window.partitionBy("key").orderBy(F.xxhash64("rep", F.lit(1)), "rep")
+    pilots = (dealt.filter("blocks is not null").withColumn("n", F.row_number().over(order)).filter(F.col("n") <= PILOTS)
+              .withColumn("at", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))).filter("at != block"))
+    tiles = dealt.select("key", F.col("block").alias("at"), "rep", "vector").union(pilots.select("key", "at", "rep", "vector"))
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in sorted_groups(batches, "tile"):
             vectors, reps = tile.column("vector").to_pylist(), tile.column("rep").to_numpy()
             for rows in by_width(vectors):
                 unit = unit_rows([vectors[i] for i in rows], dtype)
-                linked = unit @ unit.T >= cosine
+                linked = _linked(unit, unit, cosine)
                 some = np.flatnonzero(linked.sum(axis=1) > 1)
                 if len(some):
                     links = reps[rows[some[connecting_links(linked[np.ix_(some, some)])]]]
                     yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
 
-    return (dealt.repartition("tile").sortWithinPartitions("tile").mapInArrow(compare, "a bigint, b bigint")
-            .distinct())
+    def across(met: pd.DataFrame) -> pd.DataFrame:
+        """Links between the groups of visitors and the other groups of a block."""
+        out = []
+        for _, same in met.groupby(met.vector.map(len)):
+            guests, hosts = same[same.visits], same[~same.visits]
+            if len(guests) and len(hosts):
+                one, two = guests.label.to_numpy(), hosts.label.to_numpy()
+                linked = _linked(unit_rows(guests.vector.tolist(), dtype), unit_rows(hosts.vector.tolist(), dtype), cosine)
+                a, b = (linked & (one[:, None] != two)).nonzero()
+                out.append(pd.DataFrame({"a": one[a], "b": two[b]}).drop_duplicates())
+        return pd.concat(out) if out else pd.DataFrame({"a": [], "b": []}, dtype="int64")
+
+    links = (tiles.select(F.xxhash64("key", "at").alias("tile"), "rep", "vector").repartition("tile").sortWithinPartitions("tile")
+             .mapInArrow(compare, "a bigint, b bigint").distinct())
+    if large.isEmpty():
+        return links
+    links = stage(links, "bucket-links")
+    labels = connected_components(links).withColumnRenamed("component", "label")
+    rows = stage(dealt.filter("blocks is not null").join(labels, F.col("rep") == F.col("id"), "left")
+                 .select("key", "vector", "block", "blocks", F.coalesce("label", "rep").alias("label")), "large-bucket-members")
+    main = (rows.groupBy("key", "label").count().groupBy("key")
+            .agg(F.max(F.struct("count", "label")).alias("main")).select("key", F.col("main.label").alias("main")))
+    met = visits(rows.join(main, "key").withColumn("visits", F.col("label") != F.col("main")).drop("main"), "key")
+    return links.union(met.groupBy("key", "at", "party").applyInPandas(across, "a bigint, b bigint"))
 
 
 def count_links(members: DataFrame, dtype: str, cosine: float) -> DataFrame:

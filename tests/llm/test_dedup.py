@@ -135,6 +135,20 @@ def test_vectors_match_all_pairs(spark, monkeypatch, block_rows):
     assert got == {i: (count[i], of[i], of[i] == i) for i in range(len(rows))}
 
 
+def test_a_large_group_of_close_vectors_costs_work_in_proportion(spark, monkeypatch):
+    """Rows that meet in blocks, for a group of close vectors and for one twice as large."""
+    monkeypatch.setattr(vector_dedup, "BLOCK_ROWS", 64)
+    seen = []
+    monkeypatch.setattr(vector_dedup, "visits", lambda rows, key, real=vector_dedup.visits: seen.append(
+        (met := real(rows, key)).count()) or met)
+    draw = np.random.default_rng(4)
+    for n in (1000, 2000):
+        rows = [(i, (np.ones(16) + 0.02 * draw.normal(size=16)).tolist()) for i in range(n)]
+        got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")).collect()
+        assert {(r.component_id, r.n_links) for r in got} == {(0, n - 1)}
+    assert sum(seen) == 0
+
+
 def test_vectors_of_two_widths_keep_their_links(spark):
     """Axis vectors of both widths fall into the same buckets."""
     rows = [[float(k == i // 2) + 0.01 * (i % 2) * (k == 9) for k in range(width)] for width in (64, 128) for i in range(8)]
