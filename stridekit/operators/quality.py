@@ -200,20 +200,24 @@ def integrity_report(activities: DataFrame, athletes: DataFrame, types: DataFram
                      expected_rows: int = 669, placeholder: int = 1, golf_type: int = 123) -> DataFrame:
     """Six checks over all activities, one row each: value and whether it passed.
 
-    Owners and types are attached by left joins against their key sets and
-    every count comes out of one aggregate.
+    Activities are counted by owner and type first, and only these counts
+    are joined with the known owners and types.
     """
     owners = athletes.select(F.col("id").alias("athlete_id"), F.lit(True).alias("_owner")).distinct()
     known = types.select(F.col("id").alias("activity_type_id"), F.lit(True).alias("_type")).distinct()
-    rows = activities.select("athlete_id", "activity_type_id").join(owners, "athlete_id", "left") \
-        .join(known, "activity_type_id", "left")
+    rows = activities.groupBy("athlete_id", "activity_type_id").agg(F.count(F.lit(1)).alias("n")) \
+        .join(owners, "athlete_id", "left").join(known, "activity_type_id", "left")
+
+    def rows_with(rule: Column) -> Column:
+        return F.coalesce(F.sum(F.when(rule, F.col("n"))), F.lit(0))
+
     agg = rows.agg(
-        F.count_if(F.col("_owner").isNull()).alias("orphan_athletes"),
-        F.count_if(F.col("activity_type_id").isNotNull() & F.col("_type").isNull()).alias("orphan_types"),
-        F.count(F.lit(1)).alias("row_count"),
-        F.count_if(F.col("_owner")).alias("joined_rows"),
-        F.count_if(F.col("activity_type_id") == golf_type).alias("golf_activities"),
-        F.count_if(F.col("athlete_id") == placeholder).alias("placeholder_rows"))
+        rows_with(F.col("_owner").isNull()).alias("orphan_athletes"),
+        rows_with(F.col("activity_type_id").isNotNull() & F.col("_type").isNull()).alias("orphan_types"),
+        rows_with(F.lit(True)).alias("row_count"),
+        rows_with(F.col("_owner")).alias("joined_rows"),
+        rows_with(F.col("activity_type_id") == golf_type).alias("golf_activities"),
+        rows_with(F.col("athlete_id") == placeholder).alias("placeholder_rows"))
     names = ["orphan_athletes", "orphan_types", "row_count", "joined_rows", "golf_activities", "placeholder_rows"]
     long = agg.unpivot([], names, "check_name", "value")
     v, n = F.col("value"), F.col("check_name")

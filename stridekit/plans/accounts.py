@@ -11,6 +11,7 @@ from stridekit.operators.quality import ACCOUNT_RULES, validate_rows
 from stridekit.operators.ranking import latest_per_key
 from stridekit.plans.exports import import_export as load_exports
 from stridekit.plans.ingest import AS_OF
+from stridekit.session import new_work_path
 from stridekit.sources.tables import read_table
 
 # Kinds of records by the name under which whole-export loads take them.
@@ -27,6 +28,17 @@ def account_records(spark: SparkSession, root: str) -> dict[str, DataFrame]:
         name: preferences.filter(F.col("source_file").endswith(f"{name}.csv")) for name in PREFERENCE_FILES}
 
 
+def records_by_kind(spark: SparkSession, rows: DataFrame) -> dict[str, DataFrame]:
+    """:func:`account_records` for a job that reads them all: the rows are stored by kind, and each is read by itself."""
+    kind = F.coalesce(*[F.when(F.col(k).isNotNull(), F.lit(k)) for k in [*KINDS.values(), "preference"]])
+    path = new_work_path(spark, "account_records")
+    rows.withColumn("kind", kind).filter("kind is not null").write.partitionBy("kind").parquet(path)
+    stored = spark.read.schema(rows.schema.add("kind", "string")).parquet(path)
+    part = lambda k: exports.records(stored.filter(F.col("kind") == k), k)
+    return {name: part(k) for name, k in KINDS.items()} | {
+        name: part("preference").filter(F.col("source_file").endswith(f"{name}.csv")) for name in PREFERENCE_FILES}
+
+
 def normalize_profiles(spark: SparkSession, root: str) -> DataFrame:
     """One athlete row per export owner, from its first profile row or a placeholder."""
     owners = read_table(spark, root, "account_export_rows").select("athlete_id")
@@ -110,7 +122,7 @@ def _activity_exports(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 def import_export(spark: SparkSession, root: str) -> DataFrame:
     """Load every file of the exports into the current tables; returns the rows per table."""
-    raws = _activity_exports(spark, root) | account_records(spark, root)
+    raws = _activity_exports(spark, root) | records_by_kind(spark, read_table(spark, root, "account_export_rows"))
     return load_exports(spark, raws, _current(spark, root), "full")[1]
 
 

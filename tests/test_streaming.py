@@ -2,10 +2,12 @@
 
 import json
 import os
+import random
 
 from pyspark.sql import functions as F
 
 from stridekit.operators.ingest import normalize_api_athletes
+from stridekit.operators.memory import merge_memory, with_merged_memory
 from stridekit.operators.retrieval import embed_activities
 from stridekit.schemas import schema
 from stridekit.session import new_work_path
@@ -52,22 +54,26 @@ def test_stream_resumes_from_its_checkpoint(spark):
     assert spark.read.parquet(f"{out}/batches").agg(F.sum("processed")).first()[0] == 2
 
 
-def test_late_memory_updates_are_folded_in_time_order(spark):
-    out = new_work_path(spark, "memory")
-    profiles = spark.createDataFrame([(1, "{}", '{"tone":"dry"}')],
+def test_late_memory_updates_take_their_place_in_time(spark):
+    """Made-up updates in any order and with repeats, against one fold over all of them."""
+    profiles = spark.createDataFrame([(1, '{"goals":{"race":"none","old":[1]},"n":1}', '{"tone":"dry"}'), (3, "{}", None)],
                                      "athlete_id bigint, core_memory string, preferences string")
-    def update(day, goal):
-        text = json.dumps({"goals": {"race": goal}, "key_conversation": {"day": day}})
-        return spark.createDataFrame([(1, f"2025-01-0{day} 00:00:00", day, text)],
-                                     "athlete_id bigint, timestamp string, id bigint, update string") \
-            .withColumn("timestamp", F.col("timestamp").cast("timestamp"))
-    memory.apply_updates(update(3, "marathon"), 0, out)
-    for _ in range(2):
-        memory.apply_updates(update(2, "10 km"), 1, out)
-        row = memory.current_profiles(spark, out, profiles, DAY).first()
-        doc = json.loads(row.core_memory)
-        assert doc["goals"] == {"race": "marathon"} and doc["key_conversations"] == [{"day": 3}, {"day": 2}]
-        assert row.preferences == '{"tone":"dry"}'
+    draw = random.Random(2)
+    said = [{"goals": {"race": "marathon"}}, {"goals": {"race": None, "weeks": 16.50}}, {"goals": "rest"}, {"goals": {}},
+            {"personal": {"name": "Zoë \"Z\""}}, {"key_conversation": {"topic": "shoes"}}, {}]
+    rows = [(draw.randint(1, 2), day, json.dumps(draw.choice(said) | {"key_conversation": {"day": day}} if day % 3 else draw.choice(said)))
+            for day in range(90)] + [(1, 95, "no JSON"), (2, 96, "[1]")]
+    table = lambda part: spark.createDataFrame(part, "athlete_id bigint, id bigint, update string").withColumn(
+        "timestamp", F.timestamp_seconds(F.col("id") * 86400))
+    landing, out, checkpoint = (new_work_path(spark, n) for n in ("landing", "memory", "checkpoint"))
+    order = draw.sample(rows, len(rows))
+    for part in (order[:30], order[20:60], order[60:]):
+        table(part).coalesce(2).write.mode("append").json(landing)
+        memory.stream_memory(spark, landing, out, checkpoint, profiles, DAY, files_per_trigger=1).awaitTermination()
+    got = {r.athlete_id: (json.loads(r.core_memory), r.preferences) for r in memory.current_profiles(spark, out, profiles).collect()}
+    whole = with_merged_memory(profiles, merge_memory(profiles, table(rows), DAY, ["timestamp", "id"]))
+    assert got == {r.athlete_id: (json.loads(r.core_memory), r.preferences) for r in whole.collect()}
+    assert set(got) == {1, 2, 3} and len(got[1][0]["key_conversations"]) == 20
 
 
 def test_repeated_api_athletes_give_one_row(spark):
