@@ -9,9 +9,7 @@ capitals, digits and markup have no say.
 from __future__ import annotations
 
 import re
-import sys
 from collections.abc import Iterable, Iterator
-from functools import cache
 
 import pandas as pd
 import pyarrow as pa
@@ -26,6 +24,7 @@ SHORT_BYTES = 400
 # Of labelled documents that were neither held out nor in the dictionaries, 98% have a larger margin; of documents in a
 # language without a dictionary, 27%, and hardly any of those over 4,000 characters.
 MIN_MARGIN = 0.01
+NOT_WORDS = re.compile(r"[\W\d_]+")
 
 
 def held_out(doc_id: Column) -> Column:
@@ -33,15 +32,13 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
 
 
-@cache
-def _not_letters() -> re.Pattern:
-    """All but letters; some word characters, such as fractions and Roman numeral signs, are numbers."""
-    numbers = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-    return re.compile(rf"[\W\d_{numbers}]+")
-
-
 def letters_only(text: str) -> str:
-    return _not_letters().sub(" ", text.lower()).strip()
+    """Lower-case letters with one space between words."""
+    words = NOT_WORDS.sub(" ", text.lower())
+    if not words.isascii() and not words.replace(" ", "").isalpha():
+        # Some word characters, such as fractions and Roman numeral signs, are numbers.
+        words = " ".join("".join(c if c.isalpha() else " " for c in words).split())
+    return words.strip()
 
 
 def learn_dictionaries(docs: DataFrame, excerpts: int = EXCERPTS) -> dict[str, bytes]:

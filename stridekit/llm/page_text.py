@@ -239,19 +239,19 @@ def _merged(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"host": group["host"].iloc[:1], "tree": [to_numbers(whole)]})
 
 
-_wrapper = lru_cache(256)(from_numbers)
+_wrapper = lru_cache(1024)(from_numbers)
 
 
 @lru_cache(1 << 12)
-def _slots(wrapper: tuple[int, ...], page: Tree) -> list[int | None]:
-    return text_slots(_wrapper(wrapper), page)
+def _slots(wrapper: tuple[int, ...], page: tuple[int, ...]) -> list[int | None]:
+    return text_slots(_wrapper(wrapper), from_numbers(page))
 
 
 def page_slots(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     """The blocks of every page of ``pages`` (page_id, url, html, host), each with its slot in the host's wrapper."""
     def read(page_id: int | None, url: str | None, host: str | None, html: str | None, numbers: list[int] | None) -> tuple:
         page, found = blocks(parse(html or ""))
-        slots = _slots(tuple(numbers), page) if numbers else [None] * len(found)
+        slots = _slots(tuple(numbers), tuple(to_numbers(page))) if numbers else [None] * len(found)
         return page_id, url, host, [{"slot": s, "said": path_hash(0, b.text), "text": b.text, "hints": b.hints}
                                     for s, b in zip(slots, found)]
 
@@ -261,9 +261,10 @@ def page_slots(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
 
 def host_rules(found: DataFrame) -> DataFrame:
     """What is constant on each host, as slot and text, and which paths hold content though they look like boilerplate."""
-    block = (found.select("host", F.xxhash64("blocks.said", "blocks.slot").alias("page"), "blocks").dropDuplicates(["host", "page"])
-             .select("host", "page", F.explode("blocks").alias("b")).select("host", "page", "b.slot", "b.said", "b.hints",
-                                                                            F.length("b.text").alias("n_chars")))
+    marks = F.transform("blocks", lambda b: F.struct(b["slot"].alias("slot"), b["said"].alias("said"), b["hints"].alias("hints"),
+                                                     F.length(b["text"]).alias("n_chars")))
+    block = (found.select("host", F.xxhash64("blocks.said", "blocks.slot").alias("page"), marks.alias("marks"))
+             .dropDuplicates(["host", "page"]).select("host", "page", F.inline("marks")))
     block = stage(block, "page-blocks")
     having = block.groupBy("host", "slot").agg(F.count_distinct("page").alias("pages")).filter("pages > 2 and slot is not null")
     constant = stage(block.groupBy("host", "slot", "said").count().filter("count > 2").join(having, ["host", "slot"])
