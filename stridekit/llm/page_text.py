@@ -30,7 +30,7 @@ from pyspark.sql.types import StructType
 
 from stridekit.llm.blocks import slices
 from stridekit.llm.staging import stage
-from stridekit.llm.tree_matching import TEXT, Tree, from_numbers, merge_all, text_slots, to_numbers, tree
+from stridekit.llm.tree_matching import TEXT, Tree, from_bytes, merge_all, text_slots, to_bytes, tree
 from stridekit.llm.url_filter import url_host
 
 DEEPEST = 256
@@ -222,7 +222,7 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
     Different trees are merged in groups, and the results again, so the work
     on a large host is shared.
     """
-    trees = _map_rows(pages, lambda host, html: (host, to_numbers(blocks(parse(html))[0])), "host string, tree array<bigint>")
+    trees = _map_rows(pages, lambda host, html: (host, to_bytes(blocks(parse(html))[0])), "host string, tree binary")
     trees = stage(trees.distinct(), "page-trees")
     while True:
         sizes = trees.groupBy("host").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
@@ -230,28 +230,34 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
             return trees
         party = F.pmod(F.xxhash64("tree"), F.ceil(F.col("n") / TREES_PER_TASK)).alias("party")
         shared = trees.join(sizes, "host").select("host", "tree", party)
-        merged = shared.groupBy("host", "party").applyInPandas(_merged, "host string, tree array<bigint>")
+        merged = shared.groupBy("host", "party").applyInPandas(_merged, "host string, tree binary")
         trees = stage(trees.join(sizes, "host", "left_anti").union(merged), "page-trees")
 
 
 def _merged(group: pd.DataFrame) -> pd.DataFrame:
-    whole = merge_all(from_numbers(list(map(int, numbers))) for numbers in group["tree"])
-    return pd.DataFrame({"host": group["host"].iloc[:1], "tree": [to_numbers(whole)]})
+    whole = merge_all(map(from_bytes, group["tree"]))
+    return pd.DataFrame({"host": group["host"].iloc[:1], "tree": [to_bytes(whole)]})
 
 
-_wrapper = lru_cache(1024)(from_numbers)
+_wrapper = lru_cache(1024)(from_bytes)
+_known_slots: dict[tuple[int, int], list[int | None]] = {}
 
 
-@lru_cache(1 << 12)
-def _slots(wrapper: tuple[int, ...], page: tuple[int, ...]) -> list[int | None]:
-    return text_slots(_wrapper(wrapper), from_numbers(page))
+def _slots(wrapper: Tree, page: Tree) -> list[int | None]:
+    """:func:`text_slots`, remembered for pages of the same tree."""
+    key = (wrapper.shape, page.shape)
+    if key not in _known_slots:
+        if len(_known_slots) > 1 << 14:
+            _known_slots.clear()
+        _known_slots[key] = text_slots(wrapper, page)
+    return _known_slots[key]
 
 
 def page_slots(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     """The blocks of every page of ``pages`` (page_id, url, html, host), each with its slot in the host's wrapper."""
-    def read(page_id: int | None, url: str | None, host: str | None, html: str | None, numbers: list[int] | None) -> tuple:
+    def read(page_id: int | None, url: str | None, host: str | None, html: str | None, wrapper: bytes | None) -> tuple:
         page, found = blocks(parse(html or ""))
-        slots = _slots(tuple(numbers), tuple(to_numbers(page))) if numbers else [None] * len(found)
+        slots = _slots(_wrapper(wrapper), page) if wrapper else [None] * len(found)
         return page_id, url, host, [{"slot": s, "said": path_hash(0, b.text), "text": b.text, "hints": b.hints}
                                     for s, b in zip(slots, found)]
 

@@ -9,7 +9,8 @@ scores are remembered, so pages of one template cost little.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from array import array
+from collections.abc import Iterable
 from functools import reduce
 from typing import NamedTuple
 
@@ -33,17 +34,18 @@ def tree(label: int, children: Iterable[Tree] = ()) -> Tree:
                 sum(c.texts for c in children) + (label == TEXT))
 
 
-def to_numbers(top: Tree) -> list[int]:
+def to_bytes(top: Tree) -> bytes:
     """The tree as label and number of children of each node, parents first."""
-    out, stack = [], [top]
+    out, stack = array("q"), [top]
     while stack:
         node = stack.pop()
-        out += (node.label, len(node.children))
+        out.extend((node.label, len(node.children)))
         stack.extend(reversed(node.children))
-    return out
+    return out.tobytes()
 
 
-def from_numbers(numbers: Sequence[int]) -> Tree:
+def from_bytes(data: bytes) -> Tree:
+    numbers = array("q", data)
     done: list[Tree] = []
     for i in range(len(numbers) - 2, -1, -2):
         n = numbers[i + 1]

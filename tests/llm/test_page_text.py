@@ -4,7 +4,7 @@ import random
 
 from stridekit.llm import page_text
 from stridekit.llm.page_text import extract_text, main_text
-from stridekit.llm.tree_matching import TEXT, from_numbers, merge_all, score, text_slots, to_numbers, tree
+from stridekit.llm.tree_matching import TEXT, from_bytes, merge_all, score, text_slots, to_bytes, tree
 
 
 def brute_score(a, b):
@@ -26,7 +26,7 @@ def test_scores_are_the_best_of_all_matchings():
     trees = [made_up(3) for _ in range(60)]
     for a, b in zip(trees, trees[1:]):
         assert score(a, b) == score(b, a) == brute_score(a, b)
-        assert from_numbers(to_numbers(a)) == a
+        assert from_bytes(to_bytes(a)) == a
     for root in (0, 1, 2):
         same = [t for t in trees if t.label == root]
         whole = merge_all(same)
