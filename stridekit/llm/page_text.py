@@ -239,7 +239,11 @@ def _merged(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"host": group["host"].iloc[:1], "tree": [to_bytes(whole)]})
 
 
-_wrapper = lru_cache(1024)(from_bytes)
+@lru_cache(1024)
+def _wrapper(data: bytes) -> Tree:
+    return from_bytes(data)
+
+
 _known_slots: dict[tuple[int, int], list[int | None]] = {}
 
 
