@@ -4,18 +4,19 @@ Exports land as ``<base>/.../athlete_id=<owner>/<file>.csv``.  The
 activities file repeats five header names; the reader ignores the header
 text and applies our own column names by position, so the second copies
 arrive as ``distance_1``, ``elapsed_time_1`` and so on.  Multi-line quoted
-cells are read whole (one file per task, which also keeps file order), and
-each record gets its line number in its file (header = 1).
+cells are read whole, large files by many tasks, and each record gets its
+number in its file (header = 1).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from stridekit.schemas import column_names, schema
 from stridekit.session import use_utc
+from stridekit.sources.csv_records import read_records
 from stridekit.sources.files import owner_from_path
 
 LANDING_COLUMNS = ["athlete_id", "source_file", "line_no"]
@@ -36,20 +37,17 @@ def export_header(columns: list[str]) -> list[str]:
 def _read_cells(spark: SparkSession, base: str, names: list[str], columns: list[str]) -> DataFrame:
     """Records of all files below ``base`` with one of the ``names``, cells by position; none if there is no such file."""
     use_utc(spark)
-    csv_schema = StructType([StructField(c, StringType()) for c in columns])
-    raw = (spark.read.schema(csv_schema)
-           .option("header", True).option("multiLine", True).option("escape", '"')
-           .option("enforceSchema", True).option("mode", "PERMISSIVE").option("emptyValue", EMPTY_MARKER)
-           .option("recursiveFileLookup", True).option("pathGlobFilter", "{" + ",".join(names) + "}")
-           .csv(base))
-    with_file = raw.withColumn("_path", F.input_file_name()).withColumn("_mid", F.monotonically_increasing_id())
-    line = F.row_number().over(Window.partitionBy("_path").orderBy("_mid")) + 1
-    return with_file.select(
-        owner_from_path(F.col("_path")).alias("athlete_id"),
-        F.regexp_replace(F.col("_path"), r"^(.*?)" + _escape(base.rstrip("/").lstrip("/")) + "/", "")
+    cells = StructType([StructField(c, StringType()) for c in columns])
+    options = {"escape": '"', "multiLine": "true", "mode": "PERMISSIVE", "emptyValue": EMPTY_MARKER}
+    rows = read_records(spark, base, names).filter("number > 1").select(
+        "path", F.col("number").cast("int").alias("line_no"),
+        F.from_csv(F.regexp_replace("record", r"\r\z", ""), cells.simpleString(), options).alias("cell"))
+    return rows.select(
+        owner_from_path(F.col("path")).alias("athlete_id"),
+        F.regexp_replace(F.col("path"), r"^(.*?)" + _escape(base.rstrip("/").lstrip("/")) + "/", "")
         .alias("source_file"),
-        line.cast("int").alias("line_no"),
-        *[F.when(F.col(c) == EMPTY_MARKER, F.lit("")).otherwise(F.col(c)).alias(c) for c in columns])
+        "line_no",
+        *[F.when(F.col("cell")[c] == EMPTY_MARKER, F.lit("")).otherwise(F.col("cell")[c]).alias(c) for c in columns])
 
 
 def read_export_csv(spark: SparkSession, base: str, name: str = "activities.csv",
