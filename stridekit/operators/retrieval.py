@@ -44,7 +44,8 @@ def valid_vectors(df: DataFrame, vec: str) -> DataFrame:
 
 
 SMALL_TILE = 4096        # tiles with at most this many pairs are scored together, not one by one
-PAIR_CHUNK = 262_144     # pairs gathered per vectorised pass
+PAIR_CHUNK = 65_536      # pairs gathered per vectorised pass
+ROUNDING = 1e-9          # a matrix product and a cosine taken pair by pair differ by far less
 MOST_LISTS = 4096        # centres are sent to every task
 SAMPLE_PER_LIST = 16
 SAMPLE_QUERIES = 256
@@ -55,6 +56,15 @@ def _unit_rows(vecs) -> np.ndarray:
     return m / np.linalg.norm(m, axis=1, keepdims=True)
 
 
+def _pair_cosines(qm: np.ndarray, cm: np.ndarray, qi: np.ndarray, ci: np.ndarray) -> np.ndarray:
+    """Cosines of the given pairs of unit rows; a pair's value does not depend on the pairs beside it."""
+    sims = np.empty(qi.size)
+    for lo in range(0, qi.size, PAIR_CHUNK):
+        part = slice(lo, lo + PAIR_CHUNK)
+        sims[part] = np.einsum("ij,ij->i", qm[qi[part]], cm[ci[part]])
+    return sims
+
+
 def _keep_top(qrow: np.ndarray, cid: np.ndarray, sim: np.ndarray, k: int) -> np.ndarray:
     """Positions of the k best pairs of each query row: highest similarity, ties to the smaller id."""
     order = np.lexsort((cid, -sim, qrow))
@@ -66,7 +76,7 @@ def _keep_top(qrow: np.ndarray, cid: np.ndarray, sim: np.ndarray, k: int) -> np.
 def _tile_kernel(group: list[str], k: int, threshold: float, small_tile: int = SMALL_TILE):
     """Pandas function over one slot: the top k pairs per query of every tile in it.
 
-    Large tiles get one matrix product each.  Small tiles (most athletes) are scored together: their pairs are enumerated with
+    Large tiles get one matrix product each, which picks the pairs to score.  Small tiles (most athletes) are scored together: their pairs are enumerated with
     index arithmetic and their dot products taken in vectorised chunks, so a
     slot of thousands of tiny tiles costs a few NumPy calls, not one each.
     """
@@ -84,13 +94,18 @@ def _tile_kernel(group: list[str], k: int, threshold: float, small_tile: int = S
         return res
 
     def big_tile(q: pd.DataFrame, c: pd.DataFrame):
-        sims = _unit_rows(q["_vec"].to_numpy()) @ _unit_rows(c["_vec"].to_numpy()).T
-        rows, cols = np.nonzero(sims > threshold)
+        qm, cm = _unit_rows(q["_vec"].to_numpy()), _unit_rows(c["_vec"].to_numpy())
+        near = qm @ cm.T
+        least = np.partition(near, -k, axis=1)[:, -k:].min(axis=1, keepdims=True) if k < len(c) else threshold
+        rows, cols = np.nonzero(near > np.maximum(threshold, least) - ROUNDING)
+        sims = _pair_cosines(qm, cm, rows, cols)
+        hit = sims > threshold
+        rows, cols, sims = rows[hit], cols[hit], sims[hit]
         if rows.size == 0:
             return None
         cids = c["_id"].to_numpy()
-        keep = _keep_top(rows, cids[cols], sims[rows, cols], k)
-        return emit(q.iloc[rows[keep]], q["_id"].to_numpy()[rows[keep]], cids[cols[keep]], sims[rows[keep], cols[keep]])
+        keep = _keep_top(rows, cids[cols], sims, k)
+        return emit(q.iloc[rows[keep]], q["_id"].to_numpy()[rows[keep]], cids[cols[keep]], sims[keep])
 
     def small_tiles(q: pd.DataFrame, c: pd.DataFrame, q_tile: np.ndarray, c_start: np.ndarray,
                     c_count: np.ndarray):
@@ -103,10 +118,7 @@ def _tile_kernel(group: list[str], k: int, threshold: float, small_tile: int = S
         qi = np.repeat(np.arange(len(q)), per_q)
         within = np.arange(total) - np.repeat(np.cumsum(per_q) - per_q, per_q)
         ci = np.repeat(c_start[q_tile], per_q) + within
-        sims = np.empty(total)
-        for lo in range(0, total, PAIR_CHUNK):
-            hi = min(total, lo + PAIR_CHUNK)
-            sims[lo:hi] = np.einsum("ij,ij->i", qm[qi[lo:hi]], cm[ci[lo:hi]])
+        sims = _pair_cosines(qm, cm, qi, ci)
         hit = sims > threshold
         qi, ci, sims = qi[hit], ci[hit], sims[hit]
         if qi.size == 0:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridekit.functions.parsing import digits_only
@@ -85,19 +85,57 @@ def table_counts(tables: dict[str, DataFrame], athletes: list[int] | None = None
     return reduce(DataFrame.unionByName, parts)
 
 
-def follow_suggestions(edges: DataFrame, k: int = 10) -> DataFrame:
+BUSY_PATHS = 1_000_000
+
+
+def _best_first() -> list[Column]:
+    return [F.col("shared").desc(), F.col("suggested_id").asc()]
+
+
+def _through_busy(followed: DataFrame, reached: DataFrame, known: DataFrame, quiet: DataFrame, k: int) -> DataFrame:
+    """Suggestions that also count busy accounts: athlete_id, suggested_id, shared.
+
+    Athletes who follow the same busy accounts share one ranking of whom
+    these follow.  Of that ranking an athlete needs only so many places that
+    k are left without itself, those it knows and those in ``quiet``, whose
+    counts are added up one by one.
+    """
+    circles = followed.groupBy("athlete_id").agg(F.array_sort(F.collect_set("via")).alias("circle"))
+    ranking = (circles.select("circle").distinct().select("circle", F.explode("circle").alias("via")).join(reached, "via")
+               .groupBy("circle", "suggested_id").agg(F.count(F.lit(1)).alias("shared")))
+    placed = ranking.withColumn("place", F.row_number().over(Window.partitionBy("circle").orderBy(*_best_first())))
+    skipped = known.select("athlete_id").unionAll(quiet.select("athlete_id")).groupBy("athlete_id").agg(F.count(F.lit(1)).alias("skipped"))
+    places = circles.join(skipped, "athlete_id", "left").select(
+        "athlete_id", "circle", F.explode(F.sequence(F.lit(1), (F.coalesce("skipped", F.lit(0)) + k + 1).cast("int"))).alias("place"))
+    from_ranking = places.join(placed, ["circle", "place"]).select("athlete_id", "suggested_id", "shared")
+    more = quiet.join(circles, "athlete_id").join(ranking.withColumnRenamed("shared", "more"), ["circle", "suggested_id"]) \
+        .select("athlete_id", "suggested_id", (F.col("shared") + F.col("more")).alias("shared"))
+    return from_ranking.unionByName(more)
+
+
+def follow_suggestions(edges: DataFrame, k: int = 10, busy_paths: int = BUSY_PATHS) -> DataFrame:
     """Per athlete, the k athletes whom most of the athletes that they follow follow too.
 
     ``edges`` has one row per (follower_id, following_id).  Only accepted
     edges lead to a suggestion; an edge of any status rules one out.
+
+    An account with F followers that follows G athletes lies on F x G paths.
+    Those on more than ``busy_paths`` are counted once for all athletes who
+    follow the same ones.  The result is the same for any ``busy_paths``.
     """
     others = edges.filter(F.col("follower_id") != F.col("following_id"))
     accepted = others.filter(F.lower("follow_status") == "accepted")
+    followers = accepted.groupBy(F.col("following_id").alias("via")).agg(F.count(F.lit(1)).alias("followers"))
+    follows = accepted.groupBy(F.col("follower_id").alias("via")).agg(F.count(F.lit(1)).alias("follows"))
+    busy = followers.join(follows, "via").filter(F.col("followers") * F.col("follows") > busy_paths).select("via")
     followed = accepted.select(F.col("follower_id").alias("athlete_id"), F.col("following_id").alias("via"))
     reached = accepted.select(F.col("follower_id").alias("via"), F.col("following_id").alias("suggested_id"))
-    counted = followed.join(reached, "via").filter(F.col("athlete_id") != F.col("suggested_id")) \
-        .groupBy("athlete_id", "suggested_id").agg(F.count(F.lit(1)).alias("shared"))
     known = others.select(F.col("follower_id").alias("athlete_id"), F.col("following_id").alias("suggested_id"))
-    new = counted.join(known, ["athlete_id", "suggested_id"], "left_anti")
-    return top_k_per_group(new, ["athlete_id"], [F.col("shared").desc(), F.col("suggested_id").asc()], k) \
-        .withColumn("rank", F.col("rank").cast("int"))
+    quiet = followed.join(busy, "via", "left_anti").join(reached, "via").groupBy("athlete_id", "suggested_id") \
+        .agg(F.count(F.lit(1)).alias("shared"))
+    counted = quiet
+    if not busy.isEmpty():
+        through = _through_busy(followed.join(busy, "via", "left_semi"), reached.join(busy, "via", "left_semi"), known, quiet, k)
+        counted = quiet.unionByName(through).groupBy("athlete_id", "suggested_id").agg(F.max("shared").alias("shared"))
+    new = counted.filter(F.col("athlete_id") != F.col("suggested_id")).join(known, ["athlete_id", "suggested_id"], "left_anti")
+    return top_k_per_group(new, ["athlete_id"], _best_first(), k).withColumn("rank", F.col("rank").cast("int"))

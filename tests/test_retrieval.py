@@ -133,3 +133,18 @@ def test_global_search_of_odd_vectors(spark):
     got = {(r.query_id, r.activity_id) for r in approx_top_similar(q, c, 10, 0.7).collect()}
     assert got == {(0, 0), (0, 1), (1, 0), (1, 1), (3, 3)}
     assert approx_top_similar(q, c.limit(0), 10, 0.7).count() == 0 == approx_top_similar(q.limit(0), c, 10, 0.7).count()
+
+
+def test_a_pair_scores_alike_in_small_and_large_tiles(spark):
+    """Repeated vectors and a threshold that equals some cosines: rounding would show in ties and at the edge."""
+    rng = np.random.default_rng(3)
+    base = rng.normal(size=(12, 48))
+    vectors = [base[i % 12].tolist() for i in range(60)]
+    rows = [(1, i, v) for i, v in enumerate(vectors)]
+    q = spark.createDataFrame(rows, "g int, query_id bigint, qvec array<double>")
+    c = spark.createDataFrame(rows, "g int, activity_id bigint, cvec array<double>")
+    unit = base / np.linalg.norm(base, axis=1, keepdims=True)
+    edge = float(np.einsum("ij,ij->i", unit[:1], unit[1:2])[0])
+    one, other = ({tuple(r) for r in retrieval_operators.top_similar(q, c, ["g"], 7, edge, small_tile=size).collect()}
+                  for size in (0, 1 << 20))
+    assert one == other and len(one) > 300
