@@ -49,6 +49,7 @@ ROUNDING = 1e-9          # a matrix product and a cosine taken pair by pair diff
 MOST_LISTS = 4096        # centres are sent to every task
 SAMPLE_PER_LIST = 16
 SAMPLE_QUERIES = 256
+CALL_ROWS = 256          # texts given to a model at once
 
 
 def _unit_rows(vecs) -> np.ndarray:
@@ -317,7 +318,8 @@ def cosine(a: Column, b: Column) -> Column:
 def embed_texts(rows: DataFrame, embedder, text: str = "text", partitions: int | None = None) -> DataFrame:
     """Add ``embedding`` (array<float>) and ``error`` per row by calling ``embedder`` on Arrow batches.
 
-    ``embedder`` maps a list of texts to a list of vectors.  A failing batch
+    ``embedder`` maps a list of at most ``CALL_ROWS`` texts to a list of
+    vectors, so a task holds few vectors at a time.  A failing call
     is retried row by row, so one bad text only fails its own row.  Rows are
     first spread round-robin over ``partitions`` tasks (default
     ``spark.sql.shuffle.partitions``), which bounds concurrent calls: a model
@@ -328,7 +330,7 @@ def embed_texts(rows: DataFrame, embedder, text: str = "text", partitions: int |
     spread = rows.repartition(partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def call(batches):
-        for pdf in batches:
+        for pdf in (b.iloc[i:i + CALL_ROWS] for b in batches for i in range(0, len(b), CALL_ROWS)):
             texts = pdf[text].fillna("").tolist()
             try:
                 vecs, errs = [np.asarray(v, dtype=np.float32) for v in embedder(texts)], [None] * len(texts)
@@ -344,8 +346,8 @@ def embed_texts(rows: DataFrame, embedder, text: str = "text", partitions: int |
                         vecs.append(None)
                         errs.append(f"{type(exc).__name__}: {exc}")
             res = pdf.copy()
-            res["embedding"] = pd.Series(vecs, dtype="object")
-            res["error"] = pd.Series(errs, dtype="object")
+            res["embedding"] = pd.Series(vecs, dtype="object", index=res.index)
+            res["error"] = pd.Series(errs, dtype="object", index=res.index)
             yield res
     return spread.mapInPandas(call, out)
 

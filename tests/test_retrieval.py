@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stridekit.operators import retrieval as retrieval_operators
-from stridekit.operators.retrieval import approx_top_similar
+from stridekit.operators.retrieval import approx_top_similar, embed_texts
 from stridekit.plans import retrieval
 from tests.oracle import assert_same
 
@@ -148,3 +148,11 @@ def test_a_pair_scores_alike_in_small_and_large_tiles(spark):
     one, other = ({tuple(r) for r in retrieval_operators.top_similar(q, c, ["g"], 7, edge, small_tile=size).collect()}
                   for size in (0, 1 << 20))
     assert one == other and len(one) > 300
+
+
+def test_a_model_gets_few_texts_at_once(spark):
+    """A made-up model whose vectors tell how many texts it was given."""
+    rows = spark.range(1000).select("id", F.col("id").cast("string").alias("text"))
+    got = embed_texts(rows, lambda texts: [[float(len(texts)), float(t)] for t in texts], partitions=1).collect()
+    assert max(r.embedding[0] for r in got) <= 256
+    assert sorted((r.id, r.embedding[1], r.error) for r in got) == [(i, float(i), None) for i in range(1000)]
