@@ -46,7 +46,7 @@ def valid_vectors(df: DataFrame, vec: str) -> DataFrame:
 SMALL_TILE = 4096        # tiles with at most this many pairs are scored together, not one by one
 PAIR_CHUNK = 65_536      # pairs gathered per vectorised pass
 ROUNDING = 1e-9          # a matrix product and a cosine taken pair by pair differ by far less
-MOST_LISTS = 4096        # centres are sent to every task
+MOST_LISTS = 64          # a query is copied to each list that it searches, and smaller lists mean more of them
 SAMPLE_PER_LIST = 16
 SAMPLE_QUERIES = 256
 CALL_ROWS = 256          # texts given to a model at once
@@ -159,7 +159,7 @@ def _tile_kernel(group: list[str], k: int, threshold: float, small_tile: int = S
 
 
 def top_similar(queries: DataFrame, candidates: DataFrame, group: list[str], k: int, threshold: float,
-                block: int = 512, rows_per_slot: int = 20_000, small_tile: int = SMALL_TILE) -> DataFrame:
+                block: int = 2048, rows_per_slot: int = 20_000, small_tile: int = SMALL_TILE) -> DataFrame:
     """Per query, the k candidates of the same group with the highest cosine strictly above ``threshold``.
 
     ``queries`` has (group..., query_id, qvec); ``candidates`` has
@@ -167,8 +167,9 @@ def top_similar(queries: DataFrame, candidates: DataFrame, group: list[str], k:
     NULL vectors never match.  Ties go to the smaller activity id.
     Returns (group..., query_id, activity_id, similarity, rank).
 
-    Each group is cut into ``nb`` hashed blocks (nb = ceil(size / block)),
-    and every query block meets every candidate block of its group in a
+    The queries and the candidates of a group are each cut into hashed blocks
+    of about ``block`` vectors, so a vector is copied only once for every
+    block on the other side.  Every query block meets every candidate block of its group in a
     tile.  Tiles are hashed into slots of about ``rows_per_slot`` rows, and
     one pandas call handles a slot, so small groups do not cost a Python
     call each and a big group spreads over many slots.
@@ -178,18 +179,21 @@ def top_similar(queries: DataFrame, candidates: DataFrame, group: list[str], k:
     keys = group + ["_dim"]
     sizes = (q.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nq"))
              .join(c.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nc")), keys, "inner")
-             .withColumn("_nb", F.greatest(F.ceil(F.greatest("_nq", "_nc") / F.lit(block)), F.lit(1)).cast("int")))
-    replicated = sizes.agg(F.sum(F.col("_nb") * (F.col("_nq") + F.col("_nc")))).first()[0] or 0
+             .withColumns({n: F.ceil(F.col(of) / F.lit(block)).cast("int") for n, of in (("_nqb", "_nq"), ("_ncb", "_nc"))}))
+    replicated = sizes.agg(F.sum(F.col("_ncb") * F.col("_nq") + F.col("_nqb") * F.col("_nc"))).first()[0] or 0
     default = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slots = max(default, int(replicated // rows_per_slot) + 1)
-    sizes = sizes.select(*keys, "_nb")
-    every_block = F.explode(F.sequence(F.lit(0), F.col("_nb") - 1))
-    qb = (q.join(sizes, keys).withColumn("_qb", F.pmod(F.xxhash64("query_id"), F.col("_nb")).cast("int"))
-          .withColumn("_cb", every_block)
+    sizes = sizes.select(*keys, "_nqb", "_ncb")
+
+    def every_block(n: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+
+    qb = (q.join(sizes, keys).withColumn("_qb", F.pmod(F.xxhash64("query_id"), F.col("_nqb")).cast("int"))
+          .withColumn("_cb", every_block("_ncb"))
           .select(*keys, "_qb", "_cb", F.lit(0).alias("_role"), F.col("query_id").alias("_id"),
                   F.col("qvec").alias("_vec")))
-    cb = (c.join(sizes, keys).withColumn("_cb", F.pmod(F.xxhash64("activity_id"), F.col("_nb")).cast("int"))
-          .withColumn("_qb", every_block)
+    cb = (c.join(sizes, keys).withColumn("_cb", F.pmod(F.xxhash64("activity_id"), F.col("_ncb")).cast("int"))
+          .withColumn("_qb", every_block("_nqb"))
           .select(*keys, "_qb", "_cb", F.lit(1).alias("_role"), F.col("activity_id").alias("_id"),
                   F.col("cvec").alias("_vec")))
     tile = keys + ["_qb", "_cb"]
@@ -280,8 +284,8 @@ def approx_top_similar(queries: DataFrame, candidates: DataFrame, k: int, thresh
     """Near top-k by cosine over all candidates (any group), through an inverted file.
 
     Candidates are divided among lists by the nearest of as many centres as
-    the square root of their number (or ``lists``), and a query is compared
-    with the lists nearest to it only.  Centres are trained on at most
+    the square root of their number (or ``lists``), ``MOST_LISTS`` at most, and
+    a query is compared with the lists nearest to it only.  Centres are trained on at most
     ``MOST_LISTS`` times ``SAMPLE_PER_LIST`` vectors.  How many lists are
     searched follows from the data: enough for ``recall`` of the exact answer
     of ``SAMPLE_QUERIES`` queries.  Similarities are exact.

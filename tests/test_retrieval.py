@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stridekit.operators import retrieval as retrieval_operators
-from stridekit.operators.retrieval import approx_top_similar, embed_texts
+from stridekit.operators.retrieval import approx_top_similar, embed_texts, top_similar
 from stridekit.plans import retrieval
 from tests.oracle import assert_same
 
@@ -156,3 +156,19 @@ def test_a_model_gets_few_texts_at_once(spark):
     got = embed_texts(rows, lambda texts: [[float(len(texts)), float(t)] for t in texts], partitions=1).collect()
     assert max(r.embedding[0] for r in got) <= 256
     assert sorted((r.id, r.embedding[1], r.error) for r in got) == [(i, float(i), None) for i in range(1000)]
+
+
+def test_a_vector_is_copied_once_per_block_of_the_other_side(spark, monkeypatch):
+    """Made-up vectors: 200 queries against 10 candidates, in blocks of 10."""
+    compared, kernel = spark.sparkContext.accumulator(0), retrieval_operators._tile_kernel
+
+    def counted(*args):
+        run = kernel(*args)
+        return lambda pdf: compared.add(len(pdf)) or run(pdf)
+
+    monkeypatch.setattr(retrieval_operators, "_tile_kernel", counted)
+    vector = F.array(F.lit(1.0), F.col("id").cast("double")).cast("array<float>")
+    queries = spark.range(200).select(F.lit(1).alias("g"), F.col("id").alias("query_id"), vector.alias("qvec"))
+    candidates = spark.range(10).select(F.lit(1).alias("g"), F.col("id").alias("activity_id"), vector.alias("cvec"))
+    assert len(top_similar(queries, candidates, ["g"], 3, -1.0, block=10).collect()) == 600
+    assert compared.value == 200 + 10 * 20
