@@ -20,6 +20,7 @@ from stridekit.session import new_work_path
 from stridekit.sources.files import read_parquet, write_by_month, write_parquet
 
 RECORD = "batch string, at bigint, month date, folder string, rows bigint, added bigint, changed bigint, arrived bigint, departed bigint"
+SMALL_MERGE = 200_000    # rows that every task can hold
 COUNTS = ["added", "changed", "arrived", "departed"]
 
 
@@ -60,10 +61,18 @@ class MonthStore:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def _publish(self, rows: DataFrame, batch: str, changes: list[tuple]) -> None:
-        """Write all ``rows`` of the changed months, then the record that makes them current."""
+    def _publish(self, rows: DataFrame, batch: str, changes: list[tuple], in_place: bool = False) -> None:
+        """Write all ``rows`` of the changed months, then the record that makes them current.
+
+        Rows that come month by month, as they were stored, are written ``in_place``: by the tasks that hold them.
+        """
         at = 1 + max((r.at for r in self.current.values()), default=0)
-        folder = write_by_month(rows, f"{self.path}/{uuid.uuid4().hex}")
+        folder = f"{self.path}/{uuid.uuid4().hex}"
+        if in_place:
+            rows.withColumn("month", month_of("activity_date")).sortWithinPartitions("month", "athlete_id", "activity_date") \
+                .write.partitionBy("month").parquet(folder)
+        else:
+            write_by_month(rows, folder)
         record = self.spark.createDataFrame([(batch, at, month, folder, *counts) for month, *counts in changes], RECORD)
         record.coalesce(1).write.mode("append").parquet(f"{self.path}/records")
         self.current |= {r.month: r for r in record.collect()}
@@ -77,6 +86,8 @@ class MonthStore:
         """
         carried = rows.columns
         stored = self.read().select(F.col("id"), month_of("activity_date").alias("was"), F.struct(*carried).alias("old"))
+        # Only known ids of the batch leave the tasks that read the table.
+        stored = stored.join(rows.select("id"), "id", "left_semi")
         month = month_of("activity_date").alias("month")
         found = rows.select("*", month, F.struct(*carried).alias("new")).join(stored, "id", "left")
         moved = found.filter(F.col("old").isNull() | ~F.col("new").eqNullSafe(F.col("old"))).drop("old", "new")
@@ -87,5 +98,8 @@ class MonthStore:
             *[F.count_if(F.col("kind") == c).alias(c) for c in COUNTS]).collect()
         if counts:
             before = {month: r.rows for month, r in self.current.items()}
-            whole = upsert(self.read({c.month for c in counts}), moved.select(*carried), ["id"], as_of)
-            self._publish(whole, batch, [(c.month, before.get(c.month, 0) + c.added + c.arrived - c.departed, *c[1:]) for c in counts])
+            small = sum(c.added + c.changed + c.arrived for c in counts) <= SMALL_MERGE
+            changes = F.broadcast(moved.select(*carried)) if small else moved.select(*carried)
+            whole = upsert(self.read({c.month for c in counts}), changes, ["id"], as_of)
+            self._publish(whole, batch, [(c.month, before.get(c.month, 0) + c.added + c.arrived - c.departed, *c[1:]) for c in counts],
+                          in_place=small)

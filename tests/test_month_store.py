@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from stridekit.plans import months
 from stridekit.plans.ingest import SYNCED, sync_api_activities
 from stridekit.session import new_work_path
+from stridekit.sources import month_store
 from stridekit.sources.month_store import MonthStore
 from stridekit.sources.tables import read_table
 from tests.oracle import assert_same, rows_of
@@ -62,3 +63,11 @@ def test_batches_equal_one_sync_and_the_reference(spark, root, odd_root, duck_sf
     assert_same(store.records().filter("batch != ''").select(F.to_date("batch").alias("batch_month"), "month", *months.COUNTS),
                 duck_sf, months.MERGE_ACTIVITIES_BY_MONTH_SQL)
     assert_same(months.merge_activities_by_month(spark, odd_root), duck_odd, months.MERGE_ACTIVITIES_BY_MONTH_SQL)
+
+
+def test_a_small_merge_reads_the_table_without_dealing_it_anew(spark, monkeypatch):
+    """Made-up activities: a merge of one row keeps the others in the tasks that read them."""
+    store = MonthStore.create(activities(spark, [(i, f"2024-0{1 + i % 3}-05", "a") for i in range(60)]), new_work_path(spark, "store"))
+    monkeypatch.setattr(month_store, "write_by_month", None)
+    store.merge(activities(spark, [(3, "2024-02-07", "moved")]), "x")
+    assert len(contents(store)) == 60 and contents(store)[3] == ("2024-02-07", "moved", "note 3")
