@@ -6,7 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from stridekit.session import new_work_path
-from stridekit.streaming.weekly import stream_weekly_totals, weekly_totals
+from stridekit.streaming.weekly import Corrections, stream_weekly_totals, weekly_totals
 from tests.test_loaded_columns import api_rows
 
 MONDAY = dt.date(2024, 4, 29)
@@ -41,3 +41,33 @@ def test_corrections_move_between_weeks_and_athletes(spark):
         stream_weekly_totals(spark, landing, out, files_per_trigger=3)
     got = {(r.athlete_id, r.week_start): (r.activities, int(r.distance)) for r in weekly_totals(spark, out).collect()}
     assert got == brute_totals(fetches)
+
+
+class HeldFetches(dict):
+    """State in memory that counts how often it is asked."""
+
+    asked = 0
+
+    def getMapState(self, *_):
+        return self
+
+    def getValue(self, key):
+        self.asked += 1
+        return self.get(key)
+
+    updateValue = dict.__setitem__
+
+
+def test_one_call_corrects_many_activities():
+    """Made-up fetches: 500 activities, each fetched three times in any order, then one of them moved to another athlete."""
+    held = HeldFetches()
+    corrections = Corrections()
+    corrections.init(held)
+    rows = [(day, 1, 7, "", 2800, 100 * day, 60, id_, 0) for day in (2, 3, 1) for id_ in range(500)]
+    added = list(corrections.handleInputRows((0,), iter(rows), None))
+    assert [tuple(r) for r in added] == [(7, 2800, 1, 300, 60)] * 500
+    assert held.asked == 500
+    moved = (4, 1, 8, "", 2800, 300, 60, 5, 0)
+    signed = [tuple(r) for r in corrections.handleInputRows((0,), iter([moved, rows[0]]), None)]
+    assert sorted(signed) == [(7, 2800, -1, -300, -60), (8, 2800, 1, 300, 60)]
+    assert not list(corrections.handleInputRows((0,), iter([moved, *rows]), None))
